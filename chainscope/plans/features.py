@@ -152,3 +152,73 @@ __all__ = [
     "daily_features", "training_table", "feature_gaps", "external_series_features",
     "daily_price",
 ]
+
+
+def affected_days(transactions: DataFrame, new_transactions: DataFrame,
+                  new_vout: DataFrame, new_blocks: DataFrame) -> DataFrame:
+    """Days whose features new rows can change: their own days, plus the days
+    of every transaction row that a new output pairs with."""
+    tx_days = new_transactions.where(F.col("time").isNotNull()).select(act.utc_day("time").alias("date"))
+    block_days = new_blocks.where(F.col("time").isNotNull()).select(act.utc_day("time").alias("date"))
+    paired = (transactions.where(F.col("time").isNotNull())
+              .join(new_vout.select(F.col("hash").alias("tx_hash")).distinct(), "tx_hash", "left_semi")
+              .select(act.utc_day("time").alias("date")))
+    return tx_days.unionByName(block_days).unionByName(paired).distinct()
+
+
+def upsert_daily_features(table, transactions: DataFrame, vout: DataFrame, blocks: DataFrame,
+                          new_transactions: DataFrame, new_vout: DataFrame,
+                          new_blocks: DataFrame) -> bool:
+    """Bring a stored feature table (a ``DailyTable``) up to date after new
+    rows were added to the ledger (``transactions``/``vout``/``blocks`` hold
+    all rows, new ones included).
+
+    Only affected days are recomputed, from the ledger rows of those days,
+    and only they are written.  The merge id is a fingerprint of the new rows,
+    so running the same merge twice changes nothing.
+    """
+    from chainscope.sources.daytable import content_id
+
+    merge_id = content_id(new_transactions, new_vout, new_blocks)
+    if table.has_merge(merge_id):
+        return False
+    days = affected_days(transactions, new_transactions, new_vout, new_blocks).cache()
+    tx = (transactions.where(F.col("time").isNotNull())
+          .withColumn("date", act.utc_day("time")).join(days, "date", "left_semi").drop("date"))
+    bl = (blocks.where(F.col("time").isNotNull())
+          .withColumn("date", act.utc_day("time")).join(days, "date", "left_semi").drop("date"))
+    out = vout.join(tx.select(F.col("tx_hash").alias("hash")).distinct(), "hash", "left_semi")
+    rows = feat.build_daily_features(tx, out, bl)
+    return table.merge(rows, days, merge_id)
+
+
+def daily_features_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2013-09-30",
+                          output_dir: str | None = None) -> DataFrame:
+    """Store features of the ledger before ``cutoff``, then merge the rest in.
+
+    Rows at or after the cutoff (by transaction and block time; outputs go
+    with their transaction) arrive as new rows.  The merge is applied twice
+    to show that a rerun is a no-op; the result equals a full rebuild.
+    """
+    from chainscope.functions.time import day_start_epoch
+    from chainscope.sources.daytable import DailyTable
+
+    ledger = Ledger(spark, tables_dir)
+    edge = day_start_epoch(cutoff)
+    tx, vout, blocks = ledger.transactions, ledger.vout, ledger.blocks
+    old_tx = tx.where(F.col("time").isNull() | (F.col("time") < edge))
+    new_tx = tx.where(F.col("time") >= edge)
+    old_blocks = blocks.where(F.col("time").isNull() | (F.col("time") < edge))
+    new_blocks = blocks.where(F.col("time") >= edge)
+    old_hashes = old_tx.select(F.col("tx_hash").alias("hash")).distinct()
+    old_vout = vout.join(old_hashes, "hash", "left_semi")
+    new_vout = vout.join(old_hashes, "hash", "left_anti")
+    table = DailyTable(spark, output_dir or new_output_dir(spark, "daily_features_store"),
+                       feat.FEATURE_COLUMNS)
+    table.create(feat.build_daily_features(old_tx, old_vout, old_blocks))
+    for _ in range(2):
+        upsert_daily_features(table, tx, vout, blocks, new_tx, new_vout, new_blocks)
+    return table.current()
+
+
+DAILY_FEATURES_UPSERT_SQL = DAILY_FEATURES_SQL
