@@ -15,11 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-class DailyTable:
-    def __init__(self, spark: SparkSession, root: str, columns: list[str]):
+class KeyedTable:
+    """Versioned rows keyed by ``key`` columns; see the module description."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: list[str],
+                 key: tuple[str, ...] = ("date",)):
         self.spark = spark
         self.root = root
         self.columns = columns
+        self.key = list(key)
+
+    def exists(self) -> bool:
+        try:
+            self._read()
+            return True
+        except Exception:
+            return False
 
     def _read(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
@@ -38,24 +49,34 @@ class DailyTable:
 
         Returns False when this merge was applied before.
         """
-        if self.has_merge(merge_id):
+        if self.exists() and self.has_merge(merge_id):
             return False
-        seq = self._read().agg(F.max("seq")).first()[0] + 1
-        days = affected_days.select("date").distinct()
+        seq = (self._read().agg(F.max("seq")).first()[0] + 1) if self.exists() else 1
+        days = affected_days.select(*self.key).distinct()
         versions = (days.join(rows.select(*self.columns).withColumn("present", F.lit(True)),
-                              "date", "left")
+                              self.key, "left")
                     .withColumn("present", F.coalesce(F.col("present"), F.lit(False)))
                     .withColumn("merge_id", F.lit(merge_id)).withColumn("seq", F.lit(seq)))
         versions.write.mode("append").partitionBy("seq").parquet(self.root)
         return True
 
-    def current(self) -> DataFrame:
-        """The latest row of every day that has one."""
-        latest = Window.partitionBy("date").orderBy(F.col("seq").desc())
-        return (self._read().withColumn("_r", F.row_number().over(latest))
+    def current(self, exclude_merge: str | None = None) -> DataFrame:
+        """The latest row of every key that has one (optionally ignoring one merge)."""
+        latest = Window.partitionBy(*self.key).orderBy(F.col("seq").desc())
+        rows = self._read()
+        if exclude_merge is not None:
+            rows = rows.where(F.col("merge_id") != exclude_merge)
+        return (rows.withColumn("_r", F.row_number().over(latest))
                 .where((F.col("_r") == 1) & F.col("present")).select(*self.columns))
 
 
+class DailyTable(KeyedTable):
+    """A ``KeyedTable`` keyed by ``date``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: list[str]):
+        super().__init__(spark, root, columns, ("date",))
+
+
 def content_id(*frames: DataFrame) -> str:
     """A fingerprint of the rows of some DataFrames, independent of row order."""
     parts = []
