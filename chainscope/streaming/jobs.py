@@ -143,7 +143,11 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
             if not store.has(batch_id):
                 store.append(rows, batch_id)
         changed = change.select("date")
-        totals = (deltas.rows().join(changed, "date", "left_semi").groupBy("date")
+        stored = deltas.rows()
+        if stored is None:
+            batch.unpersist()
+            return
+        totals = (stored.join(changed, "date", "left_semi").groupBy("date")
                   .agg(F.sum("n_tx").alias("n_tx"), F.sum("n_pairs").alias("n_pairs"),
                        F.sum("volume").alias("volume"), F.sum("n_blocks").alias("n_blocks"),
                        F.sum("difficulty").alias("difficulty")))
@@ -217,7 +221,11 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
         for store, rows in ((vout_store, new_v), (vin_store, new_i), (deltas, change)):
             if not store.has(batch_id):
                 store.append(rows, batch_id)
-        totals = (deltas.rows().join(change.select("address"), "address", "left_semi")
+        stored = deltas.rows()
+        if stored is None:
+            batch.unpersist()
+            return
+        totals = (stored.join(change.select("address"), "address", "left_semi")
                   .groupBy("address")
                   .agg(F.coalesce(F.sum("btc"), F.lit(0)).cast("decimal(30,8)").alias("total_btc")))
         out.merge(totals, change.select("address"), f"batch-{batch_id}")
