@@ -108,8 +108,11 @@ def daily_volume(vout: DataFrame, transactions: DataFrame) -> DataFrame:
     same hash and summing per day, but both sides are pre-aggregated by hash so
     the join moves one row per transaction instead of one per output.
     """
-    per_tx = output_sums_by_hash(vout)
-    days = transaction_day_counts(transactions)
+    return volume_by_day(output_sums_by_hash(vout), transaction_day_counts(transactions))
+
+
+def volume_by_day(per_tx: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily volume from per-transaction output sums and per-transaction day counts."""
     joined = per_tx.join(days, per_tx["hash"] == days["tx_hash"])
     return (joined.groupBy("date")
             .agg(F.sum(_times(F.col("value_sum"), F.col("copies"))).cast(SUM_TYPE)

@@ -234,8 +234,8 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
 
     Each hop is a semi-join of outputs on the frontier's addresses, a join to
     the inputs of those transactions and a join to the outputs they spend.
-    Every frontier is checkpointed to the shared folder, so later hops start
-    from stored data rather than re-running the earlier joins.
+    Every new frontier is checkpointed to the shared folder, so later hops and
+    the final union read stored data rather than re-running earlier joins.
     """
     ledger = Ledger(spark, tables_dir)
     start = braced(_target(ledger, target))
@@ -252,7 +252,7 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
         fresh = spent.join(seen.select("address"), "address", "left_anti").checkpoint()
         if fresh.isEmpty():
             break
-        seen = seen.unionByName(fresh.withColumn("hop", F.lit(hop))).checkpoint()
+        seen = seen.unionByName(fresh.withColumn("hop", F.lit(hop)))
         frontier = fresh
     return seen.where(F.col("hop") >= 1).select("address", F.col("hop").cast("int"))
 
