@@ -71,9 +71,10 @@ def contains_address(address_field: Column | str, target: str) -> Column:
     """Address field contains ``{target}``: case-sensitive substring test.
 
     A multi-signature field ``{X,T}`` does not contain ``{T}``; ``{TT}`` does
-    not contain ``{T}`` either.  Null fields never match.
+    not contain ``{T}`` either.  Null fields give null, which a filter drops.
+    Kept as a bare ``contains`` so Parquet can skip row groups on it.
     """
-    return F.coalesce(_col(address_field).contains(braced(target)), F.lit(False))
+    return _col(address_field).contains(braced(target))
 
 
 def strip_braces(address: Column | str) -> Column:

@@ -80,8 +80,15 @@ def transaction_day_counts(transactions: DataFrame) -> DataFrame:
 
     Outputs pair with every transaction row of their hash, so a copy count is
     all a join needs; it keeps the join one-to-few even when rows repeat.
+
+    Rows are clustered by ``tx_hash`` before the aggregation, so the result
+    is already hash-partitioned the way a join on the transaction hash needs
+    it: at scale the join with per-transaction output sums (also partitioned
+    by hash) adds no further exchange.  Copies are rare, so a map-side partial
+    aggregate would save almost nothing here.
     """
-    return (transactions.where(F.col("time").isNotNull())
+    return (transactions.where(F.col("time").isNotNull() & F.col("tx_hash").isNotNull())
+            .repartition("tx_hash")
             .groupBy("tx_hash", utc_day("time").alias("date"))
             .agg(F.count(F.lit(1)).alias("copies")))
 
