@@ -70,11 +70,28 @@ def daily_block_stats(blocks: DataFrame) -> DataFrame:
     return (blocks.where(F.col("time").isNotNull())
             .groupBy(utc_day("time").alias("date"))
             .agg(F.count(F.lit(1)).alias("number_blocks"),
-                 F.sum("difficulty").alias("combined_block_difficulty_per_day"))
+                 exact_double_sum("difficulty").alias("combined_block_difficulty_per_day"))
             .withColumn("blocks_average_difficulty_per_day",
                         F.col("combined_block_difficulty_per_day") / F.col("number_blocks")))
 
 
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_double_sum(name: str) -> F.Column:
+    """Sum of a double column that does not depend on summation order.
+
+    Values are added as decimals (exact for values written with up to ten
+    decimal places, like difficulties and prices) and the total is rounded to
+    a double once, so every partitioning gives the same bits.  A value too
+    large for the decimal falls back to the plain double sum for that group.
+    """
+    c = F.col(name)
+    as_decimal = c.try_cast(EXACT_SUM_TYPE)
+    overflow = F.count(F.when(c.isNotNull() & as_decimal.isNull(), F.lit(1)))
+    return F.when(overflow > 0, F.sum(c)).otherwise(F.sum(as_decimal).cast("double"))
+
+
 def transaction_day_counts(transactions: DataFrame) -> DataFrame:
     """(tx_hash, date, copies): how many dated transaction rows share a hash and day.
 
@@ -87,9 +104,14 @@ def transaction_day_counts(transactions: DataFrame) -> DataFrame:
     by hash) adds no further exchange.  Copies are rare, so a map-side partial
     aggregate would save almost nothing here.
     """
+    return transaction_period_counts(transactions, utc_day("time"), "date")
+
+
+def transaction_period_counts(transactions: DataFrame, period, name: str) -> DataFrame:
+    """(tx_hash, <name>, copies) for any period expression of ``time``, clustered by hash."""
     return (transactions.where(F.col("time").isNotNull() & F.col("tx_hash").isNotNull())
             .repartition("tx_hash")
-            .groupBy("tx_hash", utc_day("time").alias("date"))
+            .groupBy("tx_hash", period.alias(name))
             .agg(F.count(F.lit(1)).alias("copies")))
 
 

@@ -115,8 +115,7 @@ def monthly_volume(spark: SparkSession, tables_dir: str,
     tx = act.filter_months(ledger.transactions.select("tx_hash", "time"), start, end)
     counts = act.count_by_month(tx, start, end)
     per_tx = act.output_sums_by_hash(ledger.vout)
-    tx_months = (tx.groupBy("tx_hash", utc_month("time").alias("month"))
-                 .agg(F.count(F.lit(1)).alias("copies")))
+    tx_months = act.transaction_period_counts(tx, utc_month("time"), "month")
     vol = (per_tx.join(tx_months, per_tx["hash"] == tx_months["tx_hash"])
            .groupBy("month")
            .agg(F.sum(F.col("value_sum") * F.col("copies").cast("decimal(10,0)"))

@@ -258,8 +258,12 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def distinct_outputs(vout: DataFrame) -> DataFrame:
-    """One row per (hash, n); rows sharing both are copies of each other."""
-    return vout.dropDuplicates(["hash", "n"])
+    """One row per (hash, n); rows sharing both are copies of each other.
+
+    Clustering by (hash, n) first lets the row-level distinct and the later
+    join on (hash, n) share one exchange.
+    """
+    return vout.repartition("hash", "n").distinct()
 
 
 def spent_keys(vin: DataFrame) -> DataFrame:

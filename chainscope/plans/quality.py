@@ -161,6 +161,9 @@ def tx_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = Ledger(spark, tables_dir)
     t = ledger.transactions.groupBy("tx_hash").agg(
         F.max("tx_in_count").alias("reported_in"), F.max("tx_out_count").alias("reported_out"))
+    # Distinct inputs first shuffle on the whole row and are then counted per
+    # transaction: a transaction holding a huge share of all inputs is spread
+    # over many tasks and reaches the count as one partial row per task.
     i = (ledger.vin.select("txid", "tx_hash", "vout").distinct()
          .groupBy(F.col("txid")).agg(F.count(F.lit(1)).alias("actual_in")))
     o = (ledger.vout.select("hash", "n").distinct()
@@ -195,8 +198,7 @@ def category_monthly_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ledger = Ledger(spark, tables_dir)
     tx = act.filter_months(ledger.transactions.select("tx_hash", "time"))
-    months = (tx.groupBy("tx_hash", F.date_format(act.utc_day("time"), "yyyy-MM").alias("month"))
-              .agg(F.count(F.lit(1)).alias("copies")))
+    months = act.transaction_period_counts(tx, act.utc_month("time"), "month")
     vout = ledger.vout.select("hash", "address", "value")
     per_addr = (vout.join(months, vout["hash"] == months["tx_hash"])
                 .groupBy("address", "month")

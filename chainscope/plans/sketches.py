@@ -14,8 +14,8 @@ from chainscope.sources.tables import Ledger
 def _output_months(ledger: Ledger) -> DataFrame:
     """(hash, month, copies): dated transaction rows in the report range."""
     tx = act.filter_months(ledger.transactions.select("tx_hash", "time"))
-    return (tx.groupBy(F.col("tx_hash").alias("hash"), utc_month("time").alias("month"))
-            .agg(F.count(F.lit(1)).alias("copies")))
+    return (act.transaction_period_counts(tx, utc_month("time"), "month")
+            .withColumnRenamed("tx_hash", "hash"))
 
 
 def approx_monthly_active_addresses(spark: SparkSession, tables_dir: str,

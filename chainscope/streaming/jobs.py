@@ -75,7 +75,7 @@ def _delta(date: DataFrame, **values) -> DataFrame:
     for c in _DELTA_COLUMNS[1:]:
         v = values.get(c)
         default = F.lit(None).cast("decimal(38,8)") if c == "volume" else (
-            F.lit(None).cast("double") if c == "difficulty" else F.lit(0).cast("bigint"))
+            F.lit(None).cast(act.EXACT_SUM_TYPE) if c == "difficulty" else F.lit(0).cast("bigint"))
         sel.append((v if v is not None else default).alias(c))
     return date.select(*sel)
 
@@ -130,9 +130,11 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
                 "number_transactions", "n_tx"), n_tx=F.col("n_tx")),
             _delta(_pair_volume(all_tx, new_vout), n_pairs=F.col("n_pairs"), volume=F.col("volume")),
             _delta(_pair_volume(dated_new_tx, old_vout), n_pairs=F.col("n_pairs"), volume=F.col("volume")),
-            _delta(act.daily_block_stats(new_blocks).select(
-                "date", "number_blocks", "combined_block_difficulty_per_day"),
-                n_blocks=F.col("number_blocks"), difficulty=F.col("combined_block_difficulty_per_day")),
+            _delta(new_blocks.where(F.col("time").isNotNull())
+                   .groupBy(act.utc_day("time").alias("date"))
+                   .agg(F.count(F.lit(1)).alias("number_blocks"),
+                        F.sum(F.col("difficulty").cast(act.EXACT_SUM_TYPE)).alias("difficulty")),
+                   n_blocks=F.col("number_blocks"), difficulty=F.col("difficulty")),
         ]
         change = reduce(DataFrame.unionByName, parts).groupBy("date").agg(
             F.sum("n_tx").alias("n_tx"), F.sum("n_pairs").alias("n_pairs"),
@@ -154,9 +156,9 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
         rows = totals.where((F.col("n_tx") > 0) & (F.col("n_pairs") > 0) & (F.col("n_blocks") > 0)).select(
             "date", F.col("n_tx").alias("number_transactions"),
             F.col("volume").cast("decimal(30,8)").alias("volume_transacted_btc"),
-            (F.col("difficulty") / F.col("n_blocks")).alias("blocks_average_difficulty_per_day"),
+            (F.col("difficulty").cast("double") / F.col("n_blocks")).alias("blocks_average_difficulty_per_day"),
             F.col("n_blocks").alias("number_blocks"),
-            F.col("difficulty").alias("combined_block_difficulty_per_day"))
+            F.col("difficulty").cast("double").alias("combined_block_difficulty_per_day"))
         table.merge(rows, changed, f"batch-{batch_id}")
         batch.unpersist()
 
