@@ -38,8 +38,8 @@ def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAILY_BLOCK_STATS_SQL = f"""
 SELECT {sql_day('time')} AS date, count(*) AS number_blocks,
-       CAST(sum(CAST(difficulty AS DECIMAL(38,10))) AS DOUBLE) AS combined_block_difficulty_per_day,
-       CAST(sum(CAST(difficulty AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS blocks_average_difficulty_per_day
+       CAST(sum(CAST(CAST(difficulty AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS combined_block_difficulty_per_day,
+       CAST(sum(CAST(CAST(difficulty AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS blocks_average_difficulty_per_day
 FROM blocks WHERE time IS NOT NULL GROUP BY 1
 """
 

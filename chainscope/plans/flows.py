@@ -411,12 +411,15 @@ r AS (SELECT f.txid, s.address, s.value FROM f JOIN vout s ON s.hash = f.tx_hash
       WHERE s.address IS NOT NULL),
 dated AS (SELECT r.address, r.value, DATE '1970-01-01' + CAST(floor(x.time / 86400) AS INTEGER) AS date
           FROM r JOIN transactions x ON x.tx_hash = r.txid WHERE x.time IS NOT NULL),
-{_ASOF_SQL.format(days='dated')}
-SELECT address, CAST(coalesce(sum(value), 0) AS DECIMAL(30,8)) AS total_btc,
-       coalesce(sum(CAST(value AS DOUBLE) * price_usd * gbp_per_usd), 0) AS total_gbp
-FROM dated JOIN pd ON pd.date = dated.date
-WHERE price_usd IS NOT NULL AND gbp_per_usd IS NOT NULL
-GROUP BY address ORDER BY total_gbp DESC, address ASC LIMIT 10
+{_ASOF_SQL.format(days='dated')},
+per_day AS (SELECT address, dated.date, CAST(sum(value) AS DECIMAL(30,8)) AS btc,
+                   CAST(sum(value) AS DOUBLE) * price_usd * gbp_per_usd AS gbp
+            FROM dated JOIN pd ON pd.date = dated.date
+            WHERE price_usd IS NOT NULL AND gbp_per_usd IS NOT NULL
+            GROUP BY address, dated.date, price_usd, gbp_per_usd)
+SELECT address, CAST(coalesce(sum(btc), 0) AS DECIMAL(30,8)) AS total_btc,
+       coalesce(CAST(sum(CAST(CAST(gbp AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE), 0) AS total_gbp
+FROM per_day GROUP BY address ORDER BY total_gbp DESC, address ASC LIMIT 10
 """
 
 
@@ -436,9 +439,11 @@ def donor_totals_gbp(spark: SparkSession, tables_dir: str, target: str | None =
                   .cast(SUM_TYPE).alias("btc")))
     quotes = price_and_rate_as_of(ledger, dated).where(
         F.col("price_usd").isNotNull() & F.col("gbp_per_usd").isNotNull())
-    valued = dated.join(quotes, "date")
+    # Each (donor, day) is valued once; the daily values are then summed
+    # exactly, so the total does not depend on the order days arrive in.
+    valued = dated.join(quotes, "date").withColumn(
+        "gbp", F.col("btc").cast("double") * F.col("price_usd") * F.col("gbp_per_usd"))
     totals = valued.groupBy("address").agg(
         F.coalesce(F.sum("btc"), F.lit(0)).cast(SUM_TYPE).alias("total_btc"),
-        F.coalesce(F.sum(F.col("btc").cast("double") * F.col("price_usd") * F.col("gbp_per_usd")),
-                   F.lit(0.0)).alias("total_gbp"))
+        F.coalesce(act.exact_double_sum("gbp"), F.lit(0.0)).alias("total_gbp"))
     return fl.top_k(totals, "total_gbp", k)

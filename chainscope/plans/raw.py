@@ -263,7 +263,7 @@ c AS (SELECT {_DAY.format(t='time')} AS date, count(*) AS number_transactions FR
 vol AS (SELECT {_DAY.format(t='tx.time')} AS date, CAST(sum(v.value) AS DECIMAL(30,8)) AS volume_transacted_btc
         FROM v JOIN tx ON v.hash = tx.tx_hash GROUP BY 1),
 bs AS (SELECT {_DAY.format(t='time')} AS date, count(*) AS number_blocks,
-              CAST(sum(CAST(difficulty AS DECIMAL(38,10))) AS DOUBLE) AS combined_block_difficulty_per_day FROM b GROUP BY 1)
+              CAST(sum(CAST(CAST(difficulty AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS combined_block_difficulty_per_day FROM b GROUP BY 1)
 SELECT c.date, c.number_transactions, vol.volume_transacted_btc,
        bs.combined_block_difficulty_per_day / bs.number_blocks AS blocks_average_difficulty_per_day,
        bs.number_blocks, bs.combined_block_difficulty_per_day

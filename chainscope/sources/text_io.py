@@ -69,8 +69,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     no quoting is added, and doubles keep full precision.
     """
     header = ",".join(df.columns)
+    # A null is an empty field; concat_ws would otherwise drop it and shift
+    # every later field.
     body = df.select(F.concat_ws(",", *[
-        (double_text(F.col(n)) if t == "double" else F.col(n).cast("string"))
+        F.coalesce(double_text(F.col(n)) if t == "double" else F.col(n).cast("string"), F.lit(""))
         for n, t in df.dtypes]).alias("line"))
     spark = df.sparkSession
     head = spark.createDataFrame([(header,)], "line string")

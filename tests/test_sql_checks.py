@@ -39,14 +39,19 @@ def test_matches_sql(spark, sf01, module, name):
     assert compare(df, sf01, getattr(module, name.upper() + "_SQL")) == []
 
 
-ODD = ["monthly_transactions", "top_donors", "donor_totals", "address_balances",
-       "daily_features", "training_table", "tx_count_mismatches", "duplicate_rows_report",
-       "ledger_line_validation", "wallet_label_conflicts", "orphan_outputs", "stale_blocks"]
+EXACT = [(features, "daily_block_stats"), (features, "daily_features"), (features, "training_table"),
+         (raw, "daily_features_from_lines"), (flows, "donor_totals_gbp")]
 
 
-@pytest.mark.parametrize("name", ODD)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
+@pytest.mark.parametrize("module,name", EXACT, ids=[n for _, n in EXACT])
+def test_float_sums_are_bit_exact(spark, sf01, module, name):
+    """Sums of doubles are order-independent, so they match to the last bit."""
+    df = getattr(module, name)(spark, sf01)
+    assert compare(df, sf01, getattr(module, name.upper() + "_SQL"), digits=17) == []
+
+
+@pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
+def test_matches_sql_on_odd_rows(spark, odd_dir, module, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
-    module = next(m for m, n in CHECKED if n == name)
     df = getattr(module, name)(spark, odd_dir)
     assert compare(df, odd_dir, getattr(module, name.upper() + "_SQL")) == []
