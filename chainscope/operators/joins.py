@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check before broadcasting.
+
+Spark's adaptive execution already broadcasts a side whose measured size is
+small, but only after that side and the other side have been shuffled.  When
+a side comes from a small dimension (labels) or a stored frontier, counting
+it first is cheap, and a proven-small side can be broadcast so the large side
+is never shuffled.  Past the bound the ordinary shuffle join is kept, with
+adaptive skew splitting for hot keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the bound is exceeded.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chainscope.functions.text import add_braces, braced, strip_braces, trim_space
 from chainscope.operators import activity as act
 from chainscope.operators import flows as fl
+from chainscope.operators.joins import broadcast_if_small
 from chainscope.operators.prices import as_of, daily_price
 from chainscope.session import new_output_dir, shared_root
 from chainscope.sources.tables import Ledger
@@ -189,11 +190,14 @@ def top_donors_per_labelled_address(spark: SparkSession, tables_dir: str, k: int
     A field contains ``{T}`` exactly when one of its brace groups equals
     ``{T}`` (for targets without braces), so target outputs are found with an
     equi-join on extracted brace groups instead of a pattern-per-row scan.
+    The target list comes from the label table and is broadcast when it is
+    proven small, so the outputs are not shuffled to find target payments.
     """
     ledger = Ledger(spark, tables_dir)
-    targets = (ledger.wallet_labels.where(F.col("category") == category)
-               .select(strip_braces("address").alias("target")).distinct()
-               .withColumn("key", F.concat(F.lit("{"), F.col("target"), F.lit("}"))))
+    targets = broadcast_if_small(
+        ledger.wallet_labels.where(F.col("category") == category)
+        .select(strip_braces("address").alias("target")).distinct()
+        .withColumn("key", F.concat(F.lit("{"), F.col("target"), F.lit("}"))).cache())
     groups = ledger.vout.select(
         "hash", F.explode(F.array_distinct(F.regexp_extract_all(
             F.col("address"), F.lit(r"(\{[^{}]*\})"), 1))).alias("key"))
@@ -245,7 +249,8 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
     frontier = spark.createDataFrame([(start,)], "address string")
     seen = frontier.withColumn("hop", F.lit(0))
     for hop in range(1, max_hops + 1):
-        paying = vout.join(frontier, "address", "left_semi").select(F.col("hash").alias("pay_hash"))
+        paying = (vout.join(broadcast_if_small(frontier), "address", "left_semi")
+                  .select(F.col("hash").alias("pay_hash")))
         inputs = vin.join(paying, vin["txid"] == paying["pay_hash"], "left_semi")
         spent = (fl.resolve_inputs(inputs, vout).where(F.col("address").isNotNull())
                  .select("address").distinct())
