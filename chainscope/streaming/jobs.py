@@ -15,7 +15,7 @@ from chainscope.operators import activity as act
 from chainscope.operators import features as feat
 from chainscope.sources import lines as ln
 from chainscope.sources.daytable import DailyTable, KeyedTable
-from chainscope.streaming.store import BatchStore
+from chainscope.streaming.store import DEFAULT_BUCKETS, BatchStore
 
 TRANSACTIONS_SCHEMA = ("tx_hash string, block_hash string, time bigint, "
                        "tx_in_count int, tx_out_count int")
@@ -92,14 +92,16 @@ def _pair_volume(tx: DataFrame, vout: DataFrame) -> DataFrame:
 
 
 def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str, blocks: str,
-                              root: str, files_per_batch: int = 1) -> DataFrame:
+                              root: str, files_per_batch: int = 1,
+                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the daily feature table current while all three tables stream in.
 
     A batch's change to each day is: its new transactions and blocks, plus
     the output pairs it creates - new outputs with all transactions so far,
-    and new transactions with outputs stored before the batch.  Per-day
-    changes are stored per batch; the changed days are re-summed from those
-    small per-day rows and merged into the feature table.
+    and new transactions with outputs stored before the batch.  Stored rows
+    are bucketed by transaction hash, so those pairings read only the buckets
+    of the batch's hashes.  Per-day changes are stored per batch (bucketed by
+    day); the changed days are re-summed from them and merged into the table.
     """
     streams = [
         _tagged(_stream(spark, transactions, TRANSACTIONS_SCHEMA, files_per_batch),
@@ -108,10 +110,9 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
         _tagged(_stream(spark, blocks, BLOCKS_SCHEMA, files_per_batch), "blocks", ["time", "difficulty"]),
     ]
     arrivals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-    tx_store = BatchStore(spark, f"{root}/rows/transactions")
-    vout_store = BatchStore(spark, f"{root}/rows/vout")
-    block_store = BatchStore(spark, f"{root}/rows/blocks")
-    deltas = BatchStore(spark, f"{root}/deltas")
+    tx_store = BatchStore(spark, f"{root}/rows/transactions", ["tx_hash"], buckets)
+    vout_store = BatchStore(spark, f"{root}/rows/vout", ["hash"], buckets)
+    deltas = BatchStore(spark, f"{root}/deltas", ["date"], buckets)
     table = DailyTable(spark, f"{root}/daily_features", feat.FEATURE_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -121,9 +122,9 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
         new_tx = batch.where(F.col("table") == "transactions").select("transactions.*")
         new_vout = batch.where(F.col("table") == "vout").select("vout.*")
         new_blocks = batch.where(F.col("table") == "blocks").select("blocks.*")
-        old_tx = tx_store.before(batch_id, new_tx)
-        old_vout = vout_store.before(batch_id, new_vout)
         dated_new_tx = new_tx.where(F.col("time").isNotNull())
+        old_vout = vout_store.before(batch_id, new_vout, keys=dated_new_tx.select("tx_hash"))
+        old_tx = tx_store.before(batch_id, new_tx, keys=new_vout.select("hash"))
         all_tx = old_tx.unionByName(new_tx).where(F.col("time").isNotNull())
         parts = [
             _delta(act.daily_transaction_count(dated_new_tx).withColumnRenamed(
@@ -139,27 +140,29 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
         change = reduce(DataFrame.unionByName, parts).groupBy("date").agg(
             F.sum("n_tx").alias("n_tx"), F.sum("n_pairs").alias("n_pairs"),
             F.sum("volume").alias("volume"), F.sum("n_blocks").alias("n_blocks"),
-            F.sum("difficulty").alias("difficulty"))
-        for store, rows in ((tx_store, new_tx), (vout_store, new_vout), (block_store, new_blocks),
-                            (deltas, change)):
+            F.sum("difficulty").alias("difficulty")).persist()
+        for store, rows in ((tx_store, new_tx.select("tx_hash", "time")),
+                            (vout_store, new_vout.select("hash", "value")), (deltas, change)):
             if not store.has(batch_id):
                 store.append(rows, batch_id)
         changed = change.select("date")
         stored = deltas.rows()
-        if stored is None:
-            batch.unpersist()
-            return
-        totals = (stored.join(changed, "date", "left_semi").groupBy("date")
-                  .agg(F.sum("n_tx").alias("n_tx"), F.sum("n_pairs").alias("n_pairs"),
-                       F.sum("volume").alias("volume"), F.sum("n_blocks").alias("n_blocks"),
-                       F.sum("difficulty").alias("difficulty")))
-        rows = totals.where((F.col("n_tx") > 0) & (F.col("n_pairs") > 0) & (F.col("n_blocks") > 0)).select(
-            "date", F.col("n_tx").alias("number_transactions"),
-            F.col("volume").cast("decimal(30,8)").alias("volume_transacted_btc"),
-            (F.col("difficulty").cast("double") / F.col("n_blocks")).alias("blocks_average_difficulty_per_day"),
-            F.col("n_blocks").alias("number_blocks"),
-            F.col("difficulty").cast("double").alias("combined_block_difficulty_per_day"))
-        table.merge(rows, changed, f"batch-{batch_id}")
+        if stored is not None:
+            history = deltas.before(batch_id + 1, change, keys=changed)
+            totals = (history.join(changed, "date", "left_semi").groupBy("date")
+                      .agg(F.sum("n_tx").alias("n_tx"), F.sum("n_pairs").alias("n_pairs"),
+                           F.sum("volume").alias("volume"), F.sum("n_blocks").alias("n_blocks"),
+                           F.sum("difficulty").alias("difficulty")))
+            rows = totals.where((F.col("n_tx") > 0) & (F.col("n_pairs") > 0)
+                                & (F.col("n_blocks") > 0)).select(
+                "date", F.col("n_tx").alias("number_transactions"),
+                F.col("volume").cast("decimal(30,8)").alias("volume_transacted_btc"),
+                (F.col("difficulty").cast("double") / F.col("n_blocks"))
+                .alias("blocks_average_difficulty_per_day"),
+                F.col("n_blocks").alias("number_blocks"),
+                F.col("difficulty").cast("double").alias("combined_block_difficulty_per_day"))
+            table.merge(rows, changed, f"batch-{batch_id}")
+        change.unpersist()
         batch.unpersist()
 
     _run(arrivals, apply, f"{root}/_checkpoint")
@@ -183,7 +186,7 @@ def _contributions(targets: DataFrame, inputs: DataFrame, spent: DataFrame) -> D
 
 
 def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str, root: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep every donor's total to ``target`` current as outputs and inputs stream in.
 
     A batch adds the matches that involve at least one of its rows: a new
@@ -191,14 +194,20 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
     a new input and any spent output; old target outputs and inputs with a
     newly arrived spent output.  The three cases are disjoint, so summing
     them over batches gives the full total in any arrival order.
+
+    Stored rows are bucketed by the key each case looks them up by: outputs
+    by hash, target outputs by hash, inputs both by spending and by spent
+    transaction.  Each case reads only the buckets its batch keys touch.
     """
     arrivals = (_tagged(_stream(spark, vout, VOUT_SCHEMA, files_per_batch), "vout",
                         ["hash", "value", "n", "address"])
                 .unionByName(_tagged(_stream(spark, vin, VIN_SCHEMA, files_per_batch), "vin",
                                      ["txid", "tx_hash", "vout"]), allowMissingColumns=True))
-    vout_store = BatchStore(spark, f"{root}/rows/vout")
-    vin_store = BatchStore(spark, f"{root}/rows/vin")
-    deltas = BatchStore(spark, f"{root}/deltas")
+    outputs = BatchStore(spark, f"{root}/rows/vout", ["hash"], buckets)
+    target_outputs = BatchStore(spark, f"{root}/rows/target_outputs", ["hash"], buckets)
+    inputs_by_payer = BatchStore(spark, f"{root}/rows/vin_by_txid", ["txid"], buckets)
+    inputs_by_spent = BatchStore(spark, f"{root}/rows/vin_by_tx_hash", ["tx_hash"], buckets)
+    deltas = BatchStore(spark, f"{root}/deltas", ["address"], buckets)
     out = KeyedTable(spark, f"{root}/donor_totals", ["address", "total_btc"], ("address",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -207,31 +216,38 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
         batch = batch.persist()
         new_v = batch.where(F.col("table") == "vout").select("vout.*")
         new_i = batch.where(F.col("table") == "vin").select("vin.*")
-        old_v = vout_store.before(batch_id, new_v)
-        old_i = vin_store.before(batch_id, new_i)
-        all_v = old_v.unionByName(new_v)
-        all_i = old_i.unionByName(new_i)
-
-        def tgt(v: DataFrame) -> DataFrame:
-            return v.where(contains_address("address", target)).select("hash")
-
-        change = reduce(DataFrame.unionByName, [
-            _contributions(tgt(new_v), all_i, all_v),
-            _contributions(tgt(old_v), new_i, all_v),
-            _contributions(tgt(old_v), old_i, new_v),
-        ]).groupBy("address").agg(F.sum("btc").alias("btc"), F.sum("pairs").alias("pairs"))
-        for store, rows in ((vout_store, new_v), (vin_store, new_i), (deltas, change)):
+        new_t = new_v.where(contains_address("address", target)).select("hash")
+
+        def spent_for(found: DataFrame) -> DataFrame:
+            keys = found.select(F.col("tx_hash").alias("hash"))
+            return outputs.before(batch_id, new_v, keys=keys).unionByName(new_v)
+
+        # A new target output, with any input and any spent output.
+        i1 = inputs_by_payer.before(batch_id, new_i, keys=new_t.select("hash")).unionByName(new_i)
+        i1 = i1.join(new_t.select(F.col("hash").alias("txid")).distinct(), "txid", "left_semi").persist()
+        c1 = _contributions(new_t, i1, spent_for(i1))
+        # An earlier target output, with a new input and any spent output.
+        t2 = target_outputs.before(batch_id, new_t, keys=new_i.select("txid"))
+        c2 = _contributions(t2, new_i, spent_for(new_i))
+        # Earlier target outputs and inputs, with a newly arrived spent output.
+        i3 = inputs_by_spent.before(batch_id, new_i, keys=new_v.select("hash"))
+        i3 = i3.join(new_v.select(F.col("hash").alias("tx_hash")).distinct(), "tx_hash", "left_semi").persist()
+        t3 = target_outputs.before(batch_id, new_t, keys=i3.select("txid"))
+        c3 = _contributions(t3, i3, new_v)
+        change = reduce(DataFrame.unionByName, [c1, c2, c3]).groupBy("address").agg(
+            F.sum("btc").alias("btc"), F.sum("pairs").alias("pairs")).persist()
+        for store, rows in ((outputs, new_v), (target_outputs, new_t), (inputs_by_payer, new_i),
+                            (inputs_by_spent, new_i), (deltas, change)):
             if not store.has(batch_id):
                 store.append(rows, batch_id)
-        stored = deltas.rows()
-        if stored is None:
-            batch.unpersist()
-            return
-        totals = (stored.join(change.select("address"), "address", "left_semi")
-                  .groupBy("address")
-                  .agg(F.coalesce(F.sum("btc"), F.lit(0)).cast("decimal(30,8)").alias("total_btc")))
-        out.merge(totals, change.select("address"), f"batch-{batch_id}")
-        batch.unpersist()
+        if deltas.rows() is not None:
+            changed = change.select("address")
+            totals = (deltas.before(batch_id + 1, change, keys=changed)
+                      .join(changed, "address", "left_semi").groupBy("address")
+                      .agg(F.coalesce(F.sum("btc"), F.lit(0)).cast("decimal(30,8)").alias("total_btc")))
+            out.merge(totals, changed, f"batch-{batch_id}")
+        for df in (i1, i3, change, batch):
+            df.unpersist()
 
     _run(arrivals, apply, f"{root}/_checkpoint")
     if not out.exists():
@@ -252,19 +268,19 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
     file and rejected ones to the quarantine, both tagged with the batch;
     the status table keeps the latest classification of every line.
     """
-    lines_store = BatchStore(spark, f"{root}/rows/lines")
+    lines_store = BatchStore(spark, f"{root}/rows/lines", ["file"])
     statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"], ("file", "line_no"))
     header_store = KeyedTable(spark, f"{root}/headers", ["file", "line_no", "line"], ("file",))
     typed_root = f"{root}/typed"
-    quarantine = BatchStore(spark, f"{root}/quarantine")
-    done = BatchStore(spark, f"{root}/done")
+    quarantine = BatchStore(spark, f"{root}/quarantine", ["file"])
+    done = BatchStore(spark, f"{root}/done", ["done_batch"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if done.has(batch_id):
             return
         merge_id = f"batch-{batch_id}"
         batch = batch.persist()
-        old = lines_store.before(batch_id, batch)
+        files = batch.select("file").distinct()
         known = {r["file"]: (r["line_no"], r["line"]) for r in
                  (header_store.current(exclude_merge=merge_id).collect()
                   if header_store.exists() else [])}
@@ -273,14 +289,16 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
         changed = [r for r in firsts if r["file"] not in known or r["line_no"] < known[r["file"]][0]]
         headers = {f: v[1] for f, v in known.items()}
         headers.update({r["file"]: r["line"] for r in changed})
-        redo = old.where(F.col("file").isin([r["file"] for r in changed])) if changed else old.limit(0)
+        changed_files = [r["file"] for r in changed]
+        redo = (lines_store.before(batch_id, batch, keys=files.where(F.col("file").isin(changed_files)))
+                .where(F.col("file").isin(changed_files)) if changed else batch.limit(0))
         todo = batch.select("file", "line_no", "line").unionByName(redo)
         classified = ln.classify(todo, headers).persist()
         if not lines_store.has(batch_id):
             lines_store.append(batch.select("file", "line_no", "line"), batch_id)
         ok = classified.where(F.col("status") == "accepted")
         for name, parser in ln.PARSERS.items():
-            typed = BatchStore(spark, f"{typed_root}/{name.removesuffix('.csv')}")
+            typed = BatchStore(spark, f"{typed_root}/{name.removesuffix('.csv')}", ["line_no"])
             if not typed.has(batch_id):
                 typed.append(parser(ok.where(F.col("file") == name)), batch_id)
         if not quarantine.has(batch_id):

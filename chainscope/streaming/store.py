@@ -1,21 +1,34 @@
-"""Append-only, batch-partitioned row store used by the streaming jobs."""
+"""Append-only row stores for the streaming jobs, bucketed by a lookup key.
+
+Rows are stored under ``root/bucket=<b>`` with ``b = pmod(xxhash64(key), B)``
+and carry the id of the micro-batch that wrote them.  A micro-batch looks up
+earlier rows only in the buckets its own keys fall into, so the work per batch
+follows the size of the batch rather than the length of the stream's history.
+A batch's rows become visible only when its write job commits, so a batch is
+fully present or absent, and ``has`` lets a replayed batch skip the write.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_BUCKETS = 32
 
-class BatchStore:
-    """Rows appended per micro-batch under ``root/batch=<id>``.
 
-    A batch's rows become visible only when its write job commits, so a batch
-    either is fully present or absent; ``has`` lets a replayed batch skip.
-    """
+def bucket_of(cols: list[Column], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
-    def __init__(self, spark: SparkSession, root: str):
+
+class BatchStore:
+    """Rows appended per micro-batch, partitioned by a hash bucket of ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str],
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
+        self.key = key
+        self.buckets = buckets
 
     def rows(self) -> DataFrame | None:
         try:
@@ -28,12 +41,24 @@ class BatchStore:
         return rows is not None and not rows.where(F.col("batch") == batch_id).limit(1).isEmpty()
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch").parquet(self.root))
+        (df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("bucket").parquet(self.root))
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Buckets that the key values in ``keys`` (same column order) fall into."""
+        b = bucket_of([F.col(c) for c in keys.columns], self.buckets).alias("b")
+        return [r["b"] for r in keys.select(b).distinct().collect()]
+
+    def before(self, batch_id: int, schema_of: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Rows of earlier batches, only from the buckets of ``keys`` when given.
 
-    def before(self, batch_id: int, schema_of: DataFrame) -> DataFrame:
-        """Rows of batches earlier than ``batch_id`` (empty, with the given columns, if none)."""
+        Returns an empty frame with ``schema_of``'s columns when nothing is stored.
+        """
         rows = self.rows()
         if rows is None:
             return schema_of.limit(0)
-        return rows.where(F.col("batch") < batch_id).drop("batch")
+        rows = rows.where(F.col("batch") < batch_id)
+        if keys is not None:
+            rows = rows.where(F.col("bucket").isin(self.buckets_of(keys)))
+        return rows.drop("batch", "bucket")

@@ -48,3 +48,25 @@ def test_raw_lines_header_arriving_late(spark, tmp_path):
     got = {r["line_no"]: r["status"] for r in jobs.run_raw_lines_ingest(spark, src, root).collect()}
     assert got == {0: "header", 5: "accepted", 6: "header"}
     assert os.path.isdir(os.path.join(root, "typed", "vin"))
+
+
+def test_daily_features_outputs_before_transactions(spark, tmp_path):
+    tx_src, vout_src, blk_src = (str(tmp_path / n) for n in ("tx", "vout", "blocks"))
+    root = str(tmp_path / "out")
+    d = Decimal
+    # Made-up rows: the outputs and the block arrive before their transaction.
+    _land(spark, [("t1", d(5), 0, "{A}"), ("t1", d(2), 1, "{B}")], jobs.VOUT_SCHEMA, vout_src)
+    _land(spark, [(0, "h0", 1230768000, 2.5)], jobs.BLOCKS_SCHEMA, blk_src)
+    _land(spark, [("t0", "b", 1230768100, 1, 1)], jobs.TRANSACTIONS_SCHEMA, tx_src)
+    first = jobs.run_daily_features_stream(spark, tx_src, vout_src, blk_src, root, buckets=4).collect()
+    assert first == []  # the only transaction so far has no outputs
+    _land(spark, [("t1", "b", 1230768200, 1, 2), ("t1", "b", 1230768200, 1, 2)],
+          jobs.TRANSACTIONS_SCHEMA, tx_src)
+    _land(spark, [("t0", d(1), 0, "{C}")], jobs.VOUT_SCHEMA, vout_src)
+    rows = jobs.run_daily_features_stream(spark, tx_src, vout_src, blk_src, root, buckets=4).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    # Three transaction rows; t1's two outputs pair with both of its copies.
+    assert row["number_transactions"] == 3
+    assert row["volume_transacted_btc"] == d("15.00000000")
+    assert row["number_blocks"] == 1 and row["combined_block_difficulty_per_day"] == 2.5
