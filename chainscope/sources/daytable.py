@@ -45,13 +45,19 @@ class KeyedTable:
         return not self._read().where(F.col("merge_id") == merge_id).select("seq").isEmpty()
 
     def merge(self, rows: DataFrame, affected_days: DataFrame, merge_id: str) -> bool:
-        """Replace every affected day by its row in ``rows`` (or remove it).
+        """Replace every affected key by its row in ``rows`` (or remove it).
 
-        Returns False when this merge was applied before.
+        Returns False when this merge was applied before.  One small
+        aggregation over the version column answers both "applied already?"
+        and "which version comes next?".
         """
-        if self.exists() and self.has_merge(merge_id):
-            return False
-        seq = (self._read().agg(F.max("seq")).first()[0] + 1) if self.exists() else 1
+        seq = 1
+        if self.exists():
+            last, seen = self._read().agg(
+                F.max("seq"), F.max(F.when(F.col("merge_id") == merge_id, F.lit(1)))).first()
+            if seen:
+                return False
+            seq = last + 1
         days = affected_days.select(*self.key).distinct()
         versions = (days.join(rows.select(*self.columns).withColumn("present", F.lit(True)),
                               self.key, "left")
