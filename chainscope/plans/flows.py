@@ -265,10 +265,10 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
 def distinct_outputs(vout: DataFrame) -> DataFrame:
     """One row per (hash, n); rows sharing both are copies of each other.
 
-    Clustering by (hash, n) first lets the row-level distinct and the later
-    join on (hash, n) share one exchange.
+    Copies are dropped map-side first, and the result is hash-partitioned on
+    (hash, n), which the later join on (hash, n) reuses: one exchange in all.
     """
-    return vout.repartition("hash", "n").distinct()
+    return vout.dropDuplicates(["hash", "n"])
 
 
 def spent_keys(vin: DataFrame) -> DataFrame:
