@@ -1,5 +1,6 @@
-"""Jobs over the raw CSV export lines: validation, parsing, and the three
-reference questions answered straight from the text files."""
+"""Jobs over the raw CSV export lines: validation, parsing, and the monthly
+count, top-donor and price-model questions answered straight from the text
+files."""
 
 from __future__ import annotations
 
