@@ -19,7 +19,7 @@ from chainscope.operators import models as mdl
 from chainscope.operators.prices import daily_price
 from chainscope.plans.features import TRAINING_TABLE_SQL, training_rows, write_table
 from chainscope.plans.markets import volatility_series
-from chainscope.session import new_output_dir
+from chainscope.session import new_output_dir, shared_root
 from chainscope.sources.tables import Ledger
 from chainscope.sources.text_io import write_lines
 
@@ -58,12 +58,17 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepared_training(spark: SparkSession, tables_dir: str, persist_dir: str | None = None) -> DataFrame:
     """Complete training rows with their split, cached for repeated fits.
 
-    With ``persist_dir`` the table is first written there, so the fits read
-    stored rows instead of re-running the ledger aggregations.
+    The rows are first stored in the shared folder (in ``persist_dir`` when
+    given, else as a checkpoint), so the fits - and any recomputation after
+    a lost executor - read stored rows instead of re-running the ledger
+    aggregations.
     """
     rows = training_rows(Ledger(spark, tables_dir))
     if persist_dir is not None:
         rows = write_table(rows, persist_dir)
+    else:
+        shared_root(spark)
+        rows = rows.checkpoint()
     return mdl.with_split(mdl.complete_rows(rows)).cache()
 
 
@@ -200,8 +205,9 @@ def forecast_horizon_errors(spark: SparkSession, tables_dir: str, cutoff: str =
     tested on feature days after it.
     """
     ledger = Ledger(spark, tables_dir)
+    shared_root(spark)
     features = mdl.complete_rows(feat.build_daily_features(
-        ledger.transactions, ledger.vout, ledger.blocks)).cache()
+        ledger.transactions, ledger.vout, ledger.blocks)).checkpoint().cache()
     price = daily_price(ledger.prices)
     cut = F.lit(_dt.date.fromisoformat(cutoff))
     rows = []
