@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainscope.functions.time import date_range_epochs, month_range_epochs, utc_day, utc_month
+from chainscope.functions.time import month_range_epochs, utc_day, utc_month
 from chainscope.operators import activity as act
 from chainscope.session import new_output_dir
 from chainscope.sources.tables import Ledger

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainscope.operators import activity as act
 from chainscope.operators import features as feat
-from chainscope.operators.prices import as_of, daily_price
+from chainscope.operators.prices import as_of
 from chainscope.plans.activity import sql_day
 from chainscope.session import new_output_dir
 from chainscope.sources.tables import Ledger
@@ -147,11 +147,6 @@ def external_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "price_range_usd", "gbp_per_usd"))
 
 
-__all__ = [
-    "daily_transaction_count", "daily_volume", "daily_block_stats", "dated_outputs",
-    "daily_features", "training_table", "feature_gaps", "external_series_features",
-    "daily_price",
-]
 
 
 def affected_days(transactions: DataFrame, new_transactions: DataFrame,

@@ -55,3 +55,18 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, module, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     df = getattr(module, name)(spark, odd_dir)
     assert compare(df, odd_dir, getattr(module, name.upper() + "_SQL")) == []
+
+
+TIME_ZONE_SENSITIVE = [(features, "daily_features"), (activity, "transaction_dates"),
+                       (activity, "monthly_transactions"), (modelling, "train_test_split"),
+                       (flows, "donations_in_gbp")]
+
+
+@pytest.mark.parametrize("module,name", TIME_ZONE_SENSITIVE, ids=[n for _, n in TIME_ZONE_SENSITIVE])
+def test_results_ignore_session_time_zone(spark, sf01, module, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(module, name)(spark, sf01)
+        assert compare(df, sf01, getattr(module, name.upper() + "_SQL")) == []
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
