@@ -150,7 +150,7 @@ PARSE_TRANSACTION_LINES_SQL = _parsed_sql(
     f"CAST(trunc(CAST({_sql_trim(2)} AS DOUBLE)) AS BIGINT) AS time")
 PARSE_VOUT_LINES_SQL = _parsed_sql(
     "vout.csv",
-    f"line_no, {_sql_field(0)} AS hash, CAST(CAST({_sql_trim(1)} AS DOUBLE) AS DECIMAL(20,8)) AS value, "
+    f"line_no, {_sql_field(0)} AS hash, CAST({_sql_trim(1)} AS DECIMAL(20,8)) AS value, "
     f"CAST({_sql_trim(2)} AS INTEGER) AS n, {_sql_field(3)} AS address")
 PARSE_VIN_LINES_SQL = _parsed_sql(
     "vin.csv",
