@@ -29,9 +29,29 @@ def test_closed_form_matches_converged_spark_fit(spark, sf01, prepared):
 
 
 def test_converged_terms_satisfy_optimality(spark, sf01, prepared):
-    """Five features: at the optimum a zero coefficient's gradient is within the L1 bound."""
+    """Five features: the converged terms meet the optimality conditions of
+    (1/2n)|r|^2 + (0.3/sy)(0.8|b|_1 + 0.1|b|^2) in standardized units."""
+    import numpy as np
+
     terms = {r["term"]: r["coefficient"] for r in modelling.linear_model_converged(spark, sf01).collect()}
     assert list(terms) == mdl.LINEAR_FEATURES + ["intercept"]
+    rows = (prepared.where(F.col("split") == "train")
+            .select(*[F.col(c).cast("double") for c in mdl.LINEAR_FEATURES], "value_usd").collect())
+    data = np.array([list(r) for r in rows], dtype=float)
+    x, y = data[:, :-1], data[:, -1]
+    sx, sy = x.std(axis=0), y.std()
+    xs, ys = (x - x.mean(axis=0)) / sx, (y - y.mean()) / sy
+    b = np.array([terms[c] for c in mdl.LINEAR_FEATURES]) * sx / sy
+    lam = 0.3 / sy
+    smooth = -(xs.T @ (ys - xs @ b)) / len(ys) + lam * 0.2 * b
+    bound = lam * 0.8
+    for j in range(len(b)):
+        if abs(b[j]) > 1e-9:
+            assert abs(smooth[j] + bound * np.sign(b[j])) < 1e-4 * max(1.0, bound)
+        else:
+            assert abs(smooth[j]) <= bound * (1 + 1e-4)
+    intercept = y.mean() - (np.array([terms[c] for c in mdl.LINEAR_FEATURES]) * x.mean(axis=0)).sum()
+    assert terms["intercept"] == pytest.approx(intercept, rel=1e-6, abs=1e-6)
     short = {r["term"]: r["coefficient"] for r in modelling.linear_model_terms(spark, sf01).collect()}
     assert list(short) == list(terms)
 
