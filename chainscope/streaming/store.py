@@ -41,8 +41,10 @@ class BatchStore:
         return rows is not None and not rows.where(F.col("batch") == batch_id).limit(1).isEmpty()
 
     def append(self, df: DataFrame, batch_id: int) -> None:
+        # Clustering by bucket first writes one file per bucket per batch.
         (df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
          .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .repartition("bucket")
          .write.mode("append").partitionBy("bucket").parquet(self.root))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
