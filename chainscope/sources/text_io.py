@@ -36,7 +36,8 @@ def tuple_line(df: DataFrame, quoted: tuple[str, ...] = ()) -> Column:
     for name, type_name in df.dtypes:
         c = F.col(name)
         if name in quoted:
-            parts.append(F.concat(F.lit("'"), c.cast("string"), F.lit("'")))
+            parts.append(F.coalesce(F.concat(F.lit("'"), c.cast("string"), F.lit("'")),
+                                    F.lit("None")))
         else:
             parts.append(F.coalesce(double_text(c) if type_name == "double"
                                     else c.cast("string"), F.lit("None")))
@@ -52,13 +53,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+# One field of a tuple line: a quoted text (which may hold commas) or a bare value.
+TUPLE_FIELD_PATTERN = r"(\s*'[^']*'|[^,()]+)"
+
+
 def parse_tuple_fields(lines: DataFrame, names: list[str], types: list[str],
                        line_col: str = "line") -> DataFrame:
-    """Parse "('a', 1, 2.5)" lines: strip brackets, quotes and white space, cast."""
-    cleaned = F.translate(F.col(line_col), "()'\"", "")
-    parts = split_fields(cleaned)
-    cols = [trim_space(field(parts, i)).try_cast(t).alias(n)
-            for i, (n, t) in enumerate(zip(names, types))]
+    """Parse "('a', 1, 2.5)" lines: split into fields outside quotes, strip
+    quotes and white space, read ``None`` as null, and cast."""
+    tokens = F.regexp_extract_all(F.col(line_col), F.lit(TUPLE_FIELD_PATTERN), 1)
+    cols = []
+    for i, (n, t) in enumerate(zip(names, types)):
+        token = trim_space(field(tokens, i))
+        text = F.when(token == "None", F.lit(None)).otherwise(
+            F.regexp_replace(token, r"^'(.*)'$", "$1"))
+        cols.append(text.try_cast(t).alias(n))
     return lines.select(*cols)
 
 

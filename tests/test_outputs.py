@@ -41,3 +41,15 @@ def test_csv_keeps_null_fields(spark, out_dir):
     write_csv(df, out_dir)
     back = read_csv_lines(spark, out_dir, feat.TRAINING_COLUMNS, feat.TRAINING_TYPES)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_tuple_text_keeps_commas_inside_quotes_and_nulls(spark, out_dir):
+    from chainscope.sources.text_io import parse_tuple_fields, tuple_line, write_lines
+
+    # Made-up rows: a multi-signature address holds a comma; one address is null.
+    df = spark.createDataFrame([("{A,B}", Decimal("1.5")), (None, Decimal("2")), ("{C}", None)],
+                               "address string, total_btc decimal(30,8)")
+    write_lines(df.select(tuple_line(df, quoted=("address",)).alias("line")), out_dir)
+    back = parse_tuple_fields(read_lines(spark, out_dir), ["address", "total_btc"],
+                              ["string", "decimal(30,8)"])
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
