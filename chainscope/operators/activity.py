@@ -98,19 +98,16 @@ def transaction_day_counts(transactions: DataFrame) -> DataFrame:
     Outputs pair with every transaction row of their hash, so a copy count is
     all a join needs; it keeps the join one-to-few even when rows repeat.
 
-    Rows are clustered by ``tx_hash`` before the aggregation, so the result
-    is already hash-partitioned the way a join on the transaction hash needs
-    it: at scale the join with per-transaction output sums (also partitioned
-    by hash) adds no further exchange.  Copies are rare, so a map-side partial
-    aggregate would save almost nothing here.
+    The count combines map-side before the shuffle, so even a transaction
+    copied into a large share of all rows reaches the shuffle as one partial
+    row per task; the join that follows re-partitions only these counts.
     """
     return transaction_period_counts(transactions, utc_day("time"), "date")
 
 
 def transaction_period_counts(transactions: DataFrame, period, name: str) -> DataFrame:
-    """(tx_hash, <name>, copies) for any period expression of ``time``, clustered by hash."""
+    """(tx_hash, <name>, copies) for any period expression of ``time``."""
     return (transactions.where(F.col("time").isNotNull() & F.col("tx_hash").isNotNull())
-            .repartition("tx_hash")
             .groupBy("tx_hash", period.alias(name))
             .agg(F.count(F.lit(1)).alias("copies")))
 

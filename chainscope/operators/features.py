@@ -40,8 +40,8 @@ def build_daily_features(transactions: DataFrame, vout: DataFrame, blocks: DataF
     """
     tx = bounded(transactions.select("tx_hash", "time"), start, end)
     blocks = bounded(blocks.select("time", "difficulty"), start, end)
-    # One shuffle of transactions serves both the daily count and the volume
-    # join: Spark reuses the (tx_hash, date) exchange for both branches.
+    # One aggregation of transactions serves both the daily count and the
+    # volume join: Spark reuses its exchange for both branches.
     days = act.transaction_day_counts(tx)
     counts = days.groupBy("date").agg(F.sum("copies").alias("number_transactions"))
     volume = act.volume_by_day(act.output_sums_by_hash(vout.select("hash", "value")), days

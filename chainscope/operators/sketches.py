@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainscope.operators.joins import broadcast_if_small
+
 
 def distinct_count(df: DataFrame, group: str, value: str, rel_error: float = 0.01) -> DataFrame:
     """(group, estimate) of distinct non-null ``value`` per group."""
@@ -52,9 +54,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     then counted over the whole column with a semi-join.
     """
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct()
+    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct().cache()
     total = values.agg(F.count(F.lit(1))).scalar()
-    exact = (values.join(candidates, "value", "left_semi")
+    # Candidates are few (at most 1/share per partition) and are the hot
+    # values by construction: broadcast them once their count is checked, so
+    # the exact count is a map-side filter plus a partial count, not a shuffle
+    # of the hottest keys.
+    exact = (values.join(broadcast_if_small(candidates), "value", "left_semi")
              .groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")))
     return (exact.withColumn("total", total)
             .where(F.col("n_rows") > F.lit(share) * F.col("total")))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 32
+WRITERS_PER_BUCKET = 4
 
 
 def bucket_of(cols: list[Column], buckets: int) -> Column:
@@ -41,10 +42,12 @@ class BatchStore:
         return rows is not None and not rows.where(F.col("batch") == batch_id).limit(1).isEmpty()
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        # Clustering by bucket first writes one file per bucket per batch.
+        # Clustering by bucket writes few files per bucket per batch; the salt
+        # (the source partition) spreads a hot bucket over several writers.
+        salt = F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_BUCKET))
         (df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
          .withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .repartition("bucket")
+         .repartition("bucket", salt)
          .write.mode("append").partitionBy("bucket").parquet(self.root))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
