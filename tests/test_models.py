@@ -105,3 +105,37 @@ def test_price_models_job(spark, sf01, out_dir):
     assert spark.read.parquet(f"{out_dir}/training").count() > 0
     assert spark.read.option("header", True).csv(f"{out_dir}/linear_predictions").columns == [
         "prediction", "value_usd", "features", "date"]
+
+
+def test_planted_coefficients_are_recovered(spark):
+    """Made-up exact linear data: an unpenalized fit returns the planted terms in order."""
+    import random
+
+    rng = random.Random(7)
+    planted = [2.0, -0.5, 0.25, 0.001, 3.0]
+    rows = []
+    for i in range(300):
+        x = [rng.uniform(0, 100), rng.uniform(0, 50), rng.uniform(1, 10), rng.uniform(0, 1000),
+             rng.uniform(1, 20)]
+        y = 7.0 + sum(b * v for b, v in zip(planted, x))
+        rows.append(tuple(x) + (y,))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in mdl.LINEAR_FEATURES) + ", value_usd double")
+    model = mdl.fit_linear(df, max_iter=500, reg=0.0, tol=1e-12)
+    terms = {r["term"]: r["coefficient"] for r in mdl.linear_terms(model, spark).collect()}
+    for name, b in zip(mdl.LINEAR_FEATURES, planted):
+        assert terms[name] == pytest.approx(b, rel=1e-6, abs=1e-9)
+    assert terms["intercept"] == pytest.approx(7.0, rel=1e-6)
+
+
+def test_forest_configuration_and_error(spark, prepared):
+    train = prepared.where(F.col("split") == "train")
+    test = prepared.where(F.col("split") == "test")
+    model = mdl.fit_forest(train)
+    assert model.getNumTrees == 100
+    assert max(t.depth for t in model.trees) <= 4
+    assert model.numFeatures == len(mdl.FOREST_FEATURES)
+    mean_train = train.agg(F.avg("value_usd")).first()[0]
+    scored = mdl.predict_forest(model, test)
+    mse = scored.agg(F.avg((F.col("value_usd") - F.col("prediction")) ** 2)).first()[0]
+    baseline = test.agg(F.avg((F.col("value_usd") - F.lit(mean_train)) ** 2)).first()[0]
+    assert mse < baseline
