@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from chainscope.plans import sketches
 from chainscope.plans.activity import sql_month
-from chainscope.oracle import duckdb_rows
+from chainscope.sqlcheck import duckdb_rows
 
 
 def test_active_addresses_within_five_percent(spark, sf01):

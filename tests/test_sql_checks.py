@@ -2,7 +2,7 @@
 
 import pytest
 
-from chainscope.oracle import compare
+from chainscope.sqlcheck import compare
 from chainscope.plans import activity, features, flows, handover, markets, modelling, quality, raw
 
 CHECKED = [
