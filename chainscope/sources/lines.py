@@ -40,11 +40,25 @@ STATUSES = ("header", "wrong_field_count", "bad_value", "accepted")
 
 
 def file_headers(lines: DataFrame) -> dict[str, str]:
-    """Header text per file: the line at the file's lowest line_no."""
-    rows = (lines.groupBy("file").agg(F.min_by("line", "line_no").alias("header"))
-            .limit(MAX_FILES + 1).collect())
-    if len(rows) > MAX_FILES:
+    """Header text per file: the line at the file's lowest line_no.
+
+    First the lowest line number per file is found from the two small key
+    columns; then only those lines are read, through a filter on
+    (file, line_no) that Parquet row-group statistics can skip on, so the
+    line text is not read a second time in full.
+    """
+    firsts = (lines.groupBy("file").agg(F.min("line_no").alias("line_no"))
+              .limit(MAX_FILES + 1).collect())
+    if len(firsts) > MAX_FILES:
         raise ValueError(f"more than {MAX_FILES} distinct export files")
+    if not firsts:
+        return {}
+    wanted = None
+    for r in firsts:
+        cond = (F.col("file") == r["file"]) & (F.col("line_no") == r["line_no"])
+        wanted = cond if wanted is None else wanted | cond
+    # Rows sharing file and line_no are copies, so any one of them will do.
+    rows = lines.where(wanted).groupBy("file").agg(F.first("line").alias("header")).collect()
     return {r["file"]: r["header"] for r in rows}
 
 
