@@ -79,3 +79,72 @@ def test_daily_volume_equals_pair_definition(spark, vout, txs):
                     total = (total or Decimal(0)) + value
                 want[day] = (total, count + 1)
     assert got == want
+
+
+def _write(spark, tmp, vout, vin):
+    import os
+
+    from chainscope.sources.tables import table_path
+
+    root = str(tmp)
+    spark.createDataFrame(vout, "hash string, value decimal(20,8), n int, address string") \
+        .write.mode("overwrite").parquet(table_path(root, "vout"))
+    spark.createDataFrame(vin, "txid string, tx_hash string, vout int") \
+        .write.mode("overwrite").parquet(table_path(root, "vin"))
+    assert os.path.isdir(table_path(root, "vout"))
+    return root
+
+
+def brute_hops(vout, vin, target, max_hops):
+    seen = {"{" + target + "}"}
+    frontier = set(seen)
+    out = {}
+    for hop in range(1, max_hops + 1):
+        paying = {h for h, _, _, a in vout if a in frontier}
+        spent = {(th, v) for tx, th, v in vin if tx in paying and v is not None}
+        found = {a for h, _, n, a in vout if (h, n) in spent and a is not None} - seen
+        if not found:
+            break
+        for a in found:
+            out[a] = hop
+        seen |= found
+        frontier = found
+    return out
+
+
+def brute_balances(vout, vin):
+    outputs = {}
+    for h, value, n, a in vout:
+        outputs[(h, n)] = (value, a)
+    spent = {(th, v) for _, th, v in vin if v is not None}
+    result = {}
+    for key, (value, a) in outputs.items():
+        if a is None:
+            continue
+        rec, sp, unspent = result.get(a, (Decimal(0), Decimal(0), 0))
+        v = value if value is not None else Decimal(0)
+        if key in spent:
+            sp += v
+        else:
+            unspent += 1
+        result[a] = (rec + v, sp, unspent)
+    return {a: (r, s, r - s, u) for a, (r, s, u) in result.items()}
+
+
+# Rows sharing hash and n are exact copies; half of the rows appear twice.
+consistent_vout = vout_rows.map(
+    lambda rows: list({(h, n): (h, v, n, a) for h, v, n, a in rows}.values())).map(
+    lambda rows: rows + rows[: len(rows) // 2])
+
+
+@SETTINGS
+@given(consistent_vout, vin_rows)
+def test_hops_and_balances_equal_definitions(spark, tmp_path_factory, vout, vin):
+    from chainscope.plans import flows
+
+    root = _write(spark, tmp_path_factory.mktemp("ledger"), vout, vin)
+    hops = {r["address"]: r["hop"] for r in flows.funding_trace_hops(spark, root, target="T").collect()}
+    assert hops == brute_hops(vout, vin, "T", 3)
+    balances = {r["address"]: (r["received_btc"], r["spent_btc"], r["balance_btc"], r["n_unspent"])
+                for r in flows.address_balances(spark, root).collect()}
+    assert balances == brute_balances(vout, vin)
