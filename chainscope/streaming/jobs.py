@@ -321,7 +321,39 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
     return statuses.current()
 
 
+def _latest_per_line(rows: DataFrame, statuses: DataFrame, keep) -> DataFrame:
+    """The newest row of each line whose current status passes ``keep``."""
+    from pyspark.sql import Window
+
+    newest = Window.partitionBy("file", "line_no").orderBy(F.col("batch").desc())
+    current = statuses.where(keep(F.col("status"))).select("file", "line_no")
+    return (rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+            .join(current, ["file", "line_no"], "left_semi").drop("_r", "batch", "bucket"))
+
+
+def ingested_lines(spark: SparkSession, root: str, file: str) -> DataFrame:
+    """Typed rows of ``file`` whose lines are accepted under the latest headers.
+
+    Lines appended before a file's header changed are resolved here: only the
+    newest version of each line counts, and only if it is still accepted.
+    """
+    statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"],
+                          ("file", "line_no")).current().where(F.col("file") == file)
+    typed = spark.read.parquet(f"{root}/typed/{file.removesuffix('.csv')}").withColumn("file", F.lit(file))
+    return _latest_per_line(typed, statuses, lambda s: s == "accepted").drop("file")
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines with their status under the latest headers."""
+    statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"],
+                          ("file", "line_no")).current()
+    rows = spark.read.parquet(f"{root}/quarantine")
+    return _latest_per_line(rows, statuses, lambda s: s != "accepted")
+
+
 __all__ = [
+    "ingested_lines",
+    "quarantined_lines",
     "run_daily_features_stream",
     "run_donations_stream",
     "run_monthly_transactions_stream",

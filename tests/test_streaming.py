@@ -48,6 +48,11 @@ def test_raw_lines_header_arriving_late(spark, tmp_path):
     got = {r["line_no"]: r["status"] for r in jobs.run_raw_lines_ingest(spark, src, root).collect()}
     assert got == {0: "header", 5: "accepted", 6: "header"}
     assert os.path.isdir(os.path.join(root, "typed", "vin"))
+    typed = [tuple(r) for r in jobs.ingested_lines(spark, root, "vin.csv").select(
+        "line_no", "txid", "tx_hash", "vout").collect()]
+    assert typed == [(5, "a", "b", 1)]
+    rejected = sorted((r["line_no"], r["status"]) for r in jobs.quarantined_lines(spark, root).collect())
+    assert rejected == [(0, "header"), (6, "header")]
 
 
 def test_daily_features_outputs_before_transactions(spark, tmp_path):
