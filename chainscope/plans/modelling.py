@@ -115,9 +115,7 @@ def linear_model_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 SINGLE_FEATURE_ELASTIC_NET_SQL = f"""
 WITH t AS (SELECT CAST(number_transactions AS DOUBLE) AS x, value_usd AS y
            FROM ({TRAINING_TABLE_SQL}) WHERE {_BUCKET} % 100 < 80
-             AND number_transactions IS NOT NULL AND volume_transacted_btc IS NOT NULL
-             AND blocks_average_difficulty_per_day IS NOT NULL AND number_blocks IS NOT NULL
-             AND combined_block_difficulty_per_day IS NOT NULL AND value_usd IS NOT NULL),
+             AND number_transactions IS NOT NULL AND value_usd IS NOT NULL),
 s AS (SELECT corr(x, y) AS r, stddev_pop(x) AS sx, stddev_pop(y) AS sy, avg(x) AS mx, avg(y) AS my,
              count(*) AS n FROM t),
 k AS (SELECT sign(r) * greatest(abs(r) - 0.3 * 0.8 / sy, 0) / (1 + 0.3 * (1 - 0.8) / sy) * sy / sx AS slope,
@@ -128,9 +126,12 @@ SELECT slope, my - slope * mx AS intercept, n AS n_rows FROM k
 
 def single_feature_elastic_net(spark: SparkSession, tables_dir: str, reg: float = 0.3,
                                l1_ratio: float = 0.8) -> DataFrame:
-    """Closed-form elastic net of price on daily transaction count alone."""
-    train = _train(prepared_training(spark, tables_dir)).select(
-        F.col("number_transactions").cast("double").alias("x"), F.col("value_usd").alias("y"))
+    """Closed-form elastic net of price on daily transaction count alone,
+    over every training row of the split (other features may be null)."""
+    rows = mdl.with_split(training_rows(Ledger(spark, tables_dir)))
+    train = (_train(rows).select(F.col("number_transactions").cast("double").alias("x"),
+                                 F.col("value_usd").alias("y"))
+             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     s = train.agg(F.corr("x", "y").alias("r"), F.stddev_pop("x").alias("sx"),
                   F.stddev_pop("y").alias("sy"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
                   F.count(F.lit(1)).alias("n_rows"))

@@ -17,8 +17,11 @@ def prepared(spark, sf01):
 
 def test_closed_form_matches_converged_spark_fit(spark, sf01, prepared):
     """One feature: Spark's elastic net converges to the closed form."""
+    from chainscope.plans.features import training_rows
+    from chainscope.sources.tables import Ledger
+
     closed = modelling.single_feature_elastic_net(spark, sf01).first()
-    train = prepared.where(F.col("split") == "train").select(
+    train = mdl.with_split(training_rows(Ledger(spark, sf01))).where(F.col("split") == "train").select(
         F.col("number_transactions").cast("double").alias("x"), "value_usd")
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(train)
     fit = LinearRegression(featuresCol="features", labelCol="value_usd", maxIter=1000, tol=0.0,
