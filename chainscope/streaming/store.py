@@ -1,11 +1,12 @@
 """Append-only row stores for the streaming jobs, bucketed by a lookup key.
 
-Rows are stored under ``root/bucket=<b>`` with ``b = pmod(xxhash64(key), B)``
-and carry the id of the micro-batch that wrote them.  A micro-batch looks up
-earlier rows only in the buckets its own keys fall into, so the work per batch
+Rows are stored under ``root/batch=<id>/bucket=<b>`` with
+``b = pmod(xxhash64(key), B)``.  A micro-batch looks up earlier rows only in
+the buckets its own keys fall into (partition pruning), so the work per batch
 follows the size of the batch rather than the length of the stream's history.
 A batch's rows become visible only when its write job commits, so a batch is
-fully present or absent, and ``has`` lets a replayed batch skip the write.
+fully present or absent; ``has`` looks at that batch's folder alone, so a
+replayed batch skips the write without reading the rest of the store.
 """
 
 from __future__ import annotations
@@ -38,8 +39,11 @@ class BatchStore:
             return None
 
     def has(self, batch_id: int) -> bool:
-        rows = self.rows()
-        return rows is not None and not rows.where(F.col("batch") == batch_id).limit(1).isEmpty()
+        try:
+            self.spark.read.parquet(f"{self.root}/batch={batch_id}")
+            return True
+        except Exception:
+            return False
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         # Clustering by bucket writes few files per bucket per batch; the salt
@@ -48,7 +52,7 @@ class BatchStore:
         (df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
          .withColumn("batch", F.lit(batch_id).cast("bigint"))
          .repartition("bucket", salt)
-         .write.mode("append").partitionBy("bucket").parquet(self.root))
+         .write.mode("append").partitionBy("batch", "bucket").parquet(self.root))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """Buckets that the key values in ``keys`` (same column order) fall into."""
