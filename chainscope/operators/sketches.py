@@ -35,14 +35,14 @@ def quantiles(df: DataFrame, group: str, value: str, probs: list[float],
 
 def _local_candidates(share: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = None
         total = 0
         for batch in batches:
             col = batch["value"].dropna()
             total += len(col)
-            for k, v in col.value_counts().items():
-                counts[k] = counts.get(k, 0) + int(v)
-        keep = [k for k, v in counts.items() if v > share * total]
+            found = col.value_counts()
+            counts = found if counts is None else counts.add(found, fill_value=0)
+        keep = [] if counts is None else list(counts[counts > share * total].index)
         yield pd.DataFrame({"value": pd.Series(keep, dtype="object")})
     return run
 
