@@ -57,6 +57,8 @@ def run_monthly_transactions_stream(spark: SparkSession, source: str, root: str,
         out.merge(batch, batch.select("month"), f"batch-{batch_id}")
 
     _run(counts, publish, f"{root}/_checkpoint", "update")
+    if not out.exists():
+        return spark.createDataFrame([], "month string, number_transactions bigint")
     return out.current()
 
 
