@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.operators.joins import broadcast_if_small
+from chainscope.session import shared_root
 
 
 def distinct_count(df: DataFrame, group: str, value: str, rel_error: float = 0.01) -> DataFrame:
@@ -54,7 +55,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     then counted over the whole column with a semi-join.
     """
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct().cache()
+    # Stored once: the count check and the semi-join both read the stored
+    # candidates instead of running the per-partition counts twice.
+    shared_root(df.sparkSession)
+    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct().checkpoint()
     total = values.agg(F.count(F.lit(1))).scalar()
     # Candidates are few (at most 1/share per partition) and are the hot
     # values by construction: broadcast them once their count is checked, so
