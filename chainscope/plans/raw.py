@@ -77,12 +77,15 @@ def validate_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Classify every line; write accepted lines as typed tables (one folder per
     file) and rejected lines with their status to ``quarantine``.
 
-    The classified lines are written once and re-read, so the typed tables
-    and the quarantine come from stored data rather than a second parse.
+    The classified lines are written once (partitioned by file) and re-read,
+    so the typed tables and the quarantine come from stored data rather than
+    a second parse, and each typed table reads one file's partition.
     """
     classified = ln.classify(lines)
     stored = f"{output_dir}/classified"
-    classified.select("file", "line_no", "line", "status").write.mode("errorifexists").parquet(stored)
+    # Partitioned by file, so each typed table reads only its own file's lines.
+    (classified.select("file", "line_no", "line", "status").write.mode("errorifexists")
+     .partitionBy("file").parquet(stored))
     spark = lines.sparkSession
     table = spark.read.parquet(stored)
     ok = table.where(F.col("status") == "accepted")
