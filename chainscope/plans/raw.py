@@ -87,7 +87,7 @@ def validate_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     (classified.select("file", "line_no", "line", "status").write.mode("errorifexists")
      .partitionBy("file").parquet(stored))
     spark = lines.sparkSession
-    table = spark.read.parquet(stored)
+    table = spark.read.schema("line_no bigint, line string, status string, file string").parquet(stored)
     ok = table.where(F.col("status") == "accepted")
     for name, parser in ln.PARSERS.items():
         parser(ok.where(F.col("file") == name)).write.mode("errorifexists").parquet(
