@@ -35,7 +35,7 @@ FOREST_FEATURES = [
 LABEL = "value_usd"
 TRAIN_SHARE_PERCENT = 80
 FOREST_SEED = 20130930
-FOREST_LAYOUT_PARTITIONS = 4
+FOREST_LAYOUT_PARTITIONS = 8
 
 
 def with_split(df: DataFrame, date_col: str = "date") -> DataFrame:
