@@ -48,7 +48,11 @@ def weighted_funding_inputs(vout: DataFrame, vin: DataFrame, target: str,
 
 
 def expand(df: DataFrame, weight_col: str = "weight") -> DataFrame:
-    """Repeat each row ``weight`` times, for outputs defined as multisets."""
+    """Repeat each row ``weight`` times, for outputs defined as multisets.
+
+    Only jobs whose result is the list of pairs itself call this, as their
+    last step; every total is computed from the weights instead.
+    """
     return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(weight_col).cast("int"))))
             .drop("_copy", weight_col))
 
