@@ -402,7 +402,10 @@ def donations_in_gbp(spark: SparkSession, tables_dir: str, target: str | None =
     """Pounds value of what ``target`` received per day, at that day's price and
     exchange rate (filled forward over days without quotes)."""
     ledger = Ledger(spark, tables_dir)
-    daily = _target_receipts(ledger, _target(ledger, target))
+    # The receipts feed both the result and the date set of the price and
+    # rate lookups; storing them (one row per day) runs the ledger join once.
+    shared_root(spark)
+    daily = _target_receipts(ledger, _target(ledger, target)).checkpoint()
     quotes = price_and_rate_as_of(ledger, daily)
     return daily.join(quotes, "date").select(
         "date", "btc", "price_usd", "gbp_per_usd",
@@ -438,10 +441,12 @@ def donor_totals_gbp(spark: SparkSession, tables_dir: str, target: str | None =
                  .agg(F.sum(F.col("value") * F.col("weight").cast("decimal(10,0)"))
                       .cast("decimal(27,8)").alias("btc")))
     days = act.transaction_day_counts(ledger.transactions)
+    # Stored once: it feeds both the valuation join and the lookup dates.
+    shared_root(spark)
     dated = (per_payer.join(days, per_payer["txid"] == days["tx_hash"])
              .groupBy("address", "date")
              .agg(F.sum(F.col("btc") * F.col("copies").cast("decimal(10,0)"))
-                  .cast(SUM_TYPE).alias("btc")))
+                  .cast(SUM_TYPE).alias("btc"))).checkpoint()
     quotes = price_and_rate_as_of(ledger, dated).where(
         F.col("price_usd").isNotNull() & F.col("gbp_per_usd").isNotNull())
     # Each (donor, day) is valued once; the daily values are then summed
