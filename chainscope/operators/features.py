@@ -63,10 +63,11 @@ def day_sets(transactions: DataFrame, vout: DataFrame, blocks: DataFrame,
     def flag(df: DataFrame, name: str) -> DataFrame:
         return df.select("date").distinct().withColumn(name, F.lit(True))
 
-    tx = transactions.select("tx_hash", "time")
+    days = act.transaction_day_counts(transactions.select("tx_hash", "time"))
+    per_tx = act.output_sums_by_hash(vout.select("hash", "value"))
     sets = [
-        flag(act.daily_transaction_count(tx), "has_transactions"),
-        flag(act.daily_volume(vout.select("hash", "value"), tx), "has_volume"),
+        flag(days, "has_transactions"),
+        flag(act.volume_by_day(per_tx, days), "has_volume"),
         flag(act.daily_block_stats(blocks.select("time", "difficulty")), "has_blocks"),
         flag(daily_price(prices), "has_price"),
     ]

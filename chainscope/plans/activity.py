@@ -113,9 +113,11 @@ def monthly_volume(spark: SparkSession, tables_dir: str,
     """Monthly transaction count and total output value, for the usage trend."""
     ledger = Ledger(spark, tables_dir)
     tx = act.filter_months(ledger.transactions.select("tx_hash", "time"), start, end)
-    counts = act.count_by_month(tx, start, end)
     per_tx = act.output_sums_by_hash(ledger.vout)
     tx_months = act.transaction_period_counts(tx, utc_month("time"), "month")
+    # The monthly count comes from the same per-transaction counts that the
+    # volume join uses, so transactions are scanned and shuffled once.
+    counts = tx_months.groupBy("month").agg(F.sum("copies").alias("number_transactions"))
     vol = (per_tx.join(tx_months, per_tx["hash"] == tx_months["tx_hash"])
            .groupBy("month")
            .agg(F.sum(F.col("value_sum") * F.col("copies").cast("decimal(10,0)"))

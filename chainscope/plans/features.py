@@ -9,7 +9,7 @@ from chainscope.operators import activity as act
 from chainscope.operators import features as feat
 from chainscope.operators.prices import as_of
 from chainscope.plans.activity import sql_day
-from chainscope.session import new_output_dir
+from chainscope.session import new_output_dir, shared_root
 from chainscope.sources.tables import Ledger
 
 DAILY_TRANSACTION_COUNT_SQL = f"""
@@ -136,7 +136,9 @@ def external_series_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     and holidays.  Every feature day is kept; missing series give nulls.
     """
     ledger = Ledger(spark, tables_dir)
-    features = feat.build_daily_features(ledger.transactions, ledger.vout, ledger.blocks)
+    # Stored once: the features feed both the result and the rate lookup.
+    shared_root(spark)
+    features = feat.build_daily_features(ledger.transactions, ledger.vout, ledger.blocks).checkpoint()
     market = (ledger.prices.groupBy("date")
               .agg(F.avg("volume").alias("market_volume_usd"),
                    F.avg(F.col("high") - F.col("low")).alias("price_range_usd"),
