@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainscope.functions.time import month_range_epochs, utc_day, utc_month
 from chainscope.operators import activity as act
-from chainscope.session import new_output_dir
+from chainscope.session import new_output_dir, shared_root
 from chainscope.sources.tables import Ledger
 from chainscope.sources.text_io import read_lines, write_lines
 
@@ -151,7 +151,9 @@ def monthly_trend(spark: SparkSession, tables_dir: str,
     The series has one row per calendar month (72 for the default range), so
     the ordered windows run on a bounded input after the aggregation.
     """
-    monthly = act.count_by_month(Ledger(spark, tables_dir).transactions, start, end)
+    # Stored once (one row per month): it feeds both the span and the fill.
+    shared_root(spark)
+    monthly = act.count_by_month(Ledger(spark, tables_dir).transactions, start, end).checkpoint()
     span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select(F.explode(F.sequence(
         F.to_date(F.concat(F.col("lo"), F.lit("-01"))),
