@@ -190,3 +190,43 @@ def monthly_counts_text(spark: SparkSession, tables_dir: str,
     monthly = act.count_by_month(Ledger(spark, tables_dir).transactions)
     write_lines(monthly_count_lines(monthly), path)
     return read_lines(spark, path)
+
+
+HOURLY_ACTIVITY_PROFILE_SQL = """
+WITH t AS (SELECT tx_hash, CAST((CAST(floor(time / 86400) AS BIGINT) + 3) % 7 + 1 AS INTEGER) AS weekday,
+                  CAST(floor((time % 86400) / 3600) AS INTEGER) AS hour
+           FROM transactions WHERE time >= 1230768000 AND time < 1420070400),
+c AS (SELECT weekday, hour, count(*) AS n_transactions FROM t GROUP BY 1, 2),
+v AS (SELECT t.weekday, t.hour, sum(o.value) AS volume_btc FROM t JOIN vout o ON o.hash = t.tx_hash
+      GROUP BY 1, 2)
+SELECT c.weekday, c.hour, c.n_transactions,
+       CAST(coalesce(v.volume_btc, 0) AS DECIMAL(30,8)) AS volume_btc
+FROM c LEFT JOIN v ON v.weekday = c.weekday AND v.hour = c.hour
+"""
+
+
+def hourly_activity_profile(spark: SparkSession, tables_dir: str,
+                            start: str = act.DEFAULT_START_MONTH,
+                            end: str = act.DEFAULT_END_MONTH) -> DataFrame:
+    """Transactions and output value per UTC weekday (1 = Monday) and hour.
+
+    Shows when in the week the network is used.  The weekday and hour come
+    from epoch-second arithmetic (1970-01-01 was a Thursday), so the session
+    time zone does not matter; outputs pair with every transaction row of
+    their hash, as in the monthly volume.
+    """
+    ledger = Ledger(spark, tables_dir)
+    tx = act.filter_months(ledger.transactions.select("tx_hash", "time"), start, end)
+    day = F.floor(F.col("time") / F.lit(86400))
+    slot = ((F.pmod(day + 3, F.lit(7)) + 1) * 100
+            + F.floor(F.pmod(F.col("time"), F.lit(86400)) / F.lit(3600))).cast("int")
+    per_slot = act.transaction_period_counts(tx, slot, "slot")
+    per_tx = act.output_sums_by_hash(ledger.vout)
+    counts = per_slot.groupBy("slot").agg(F.sum("copies").alias("n_transactions"))
+    vol = (per_tx.join(per_slot, per_tx["hash"] == per_slot["tx_hash"])
+           .groupBy("slot")
+           .agg(F.sum(F.col("value_sum") * F.col("copies").cast("decimal(10,0)")).alias("volume_btc")))
+    return (counts.join(vol, "slot", "left")
+            .select((F.col("slot") / 100).cast("int").alias("weekday"),
+                    (F.col("slot") % 100).cast("int").alias("hour"), "n_transactions",
+                    F.coalesce(F.col("volume_btc"), F.lit(0)).cast(act.SUM_TYPE).alias("volume_btc")))

@@ -9,6 +9,7 @@ CHECKED = [
     (activity, "monthly_transactions"), (activity, "transaction_dates"),
     (activity, "transactions_in_period"), (activity, "period_filter_rejects"),
     (activity, "monthly_volume"), (activity, "monthly_trend"), (activity, "monthly_counts_text"),
+    (activity, "hourly_activity_profile"),
     (flows, "outputs_to_address"), (flows, "funding_inputs"), (flows, "resolved_funding_inputs"),
     (flows, "donor_totals"), (flows, "top_donors"), (flows, "top_donors_dedup"),
     (flows, "top_receivers"), (flows, "labelled_top_donors"),
@@ -59,7 +60,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, module, name):
 
 TIME_ZONE_SENSITIVE = [(features, "daily_features"), (activity, "transaction_dates"),
                        (activity, "monthly_transactions"), (modelling, "train_test_split"),
-                       (flows, "donations_in_gbp")]
+                       (flows, "donations_in_gbp"), (activity, "hourly_activity_profile")]
 
 
 @pytest.mark.parametrize("module,name", TIME_ZONE_SENSITIVE, ids=[n for _, n in TIME_ZONE_SENSITIVE])
