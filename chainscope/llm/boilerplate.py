@@ -87,7 +87,8 @@ def drop_recurring_lines(df: DataFrame, identifier: str = "doc_id", text: str =
     marks = (found.groupBy(F.col("id").alias("__id"), F.col("fingerprint").alias("__fingerprint"))
              .agg(F.count_distinct("number").alias("n_recurring"), F.collect_set(drop).alias("__drop")))
     rows = df.drop("n_recurring", "n_dropped")
-    joined = rows.join(stored(marks, "recurring-lines"), F.col(identifier).eqNullSafe(F.col("__id")) &
+    # Merged by hint, so that small and large collections run by the same plan.
+    joined = rows.join(stored(marks, "recurring-lines").hint("merge"), F.col(identifier).eqNullSafe(F.col("__id")) &
                        (F.xxhash64(text) == F.col("__fingerprint")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("__drop", i)), "\n")
     n_dropped = F.coalesce(F.size("__drop"), F.lit(0))

@@ -48,6 +48,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def limited_broadcast(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Stored rows of a few fixed-width keys, marked for broadcast if there are at most ``most``."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
