@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainscope.llm.texts import limited_broadcast, map_texts, mix, stored, table, text_bytes, word_hashes, words
+from chainscope.llm.texts import Scratch, limited_broadcast, map_texts, mix, stored, table, text_bytes, word_hashes, words
 
 # A pair at the similarity of 0.8 agrees in none of the bands once in 190,000 times.
 BANDS, ROWS = 40, 6
 PLACES = 1 << 20
-# Expected pivots of a bucket in each round; the last number goes on growing.
+# The lowest bits of two signatures differ in 24 places on average, give or take
+# 5, for sets with 0.8 of their union in common.  Pairs that differ in many more
+# are not compared further; one pair in a thousand million is lost by that.
+MOST_DIFFERENT = 52
+# Expected pivots of a bucket in the second round, and how many times more there are in each later one.
 PIVOTS = 8
 _AT_ONCE = 8192
 
@@ -68,27 +72,32 @@ def _fingerprints(df: DataFrame, identifier: str, text: str, width: int) -> Data
     """Each document's set size, the digest that equal sets share, band keys and the set, six bytes a shingle."""
 
     def fingerprint(texts: pa.Array) -> list:
-        sizes, digests, bands, packed = [], [], [], []
+        sizes, digests, bands, low_bits, packed = [], [], [], [], []
         for s in shingle_sets(texts, width):
             sizes.append(len(s))
             digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
             packed.append(s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes())
             if len(s):
                 key = np.arange(BANDS, dtype=np.uint64)
-                for column in signature(s).reshape(BANDS, ROWS).T.astype(np.uint64):
+                coordinates = signature(s)
+                low_bits.append(np.packbits(np.append(coordinates & 1, np.zeros(16)).astype(bool)).view(np.int64))
+                for column in coordinates.reshape(BANDS, ROWS).T.astype(np.uint64):
                     key = mix((key ^ column) * np.uint64(0x9E3779B97F4A7C15))
                 bands.append(key.view(np.int64))
             else:
                 bands.append(None)
-        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
+                low_bits.append(None)
+        return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                pa.array(low_bits, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
-              T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.BinaryType())]
+              T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("low_bits", T.ArrayType(T.LongType())),
+              T.StructField("shingles", T.BinaryType())]
     rows = df.select(F.col(identifier).alias("id"), F.xxhash64(text).alias("fingerprint"), F.col(text).alias("text"))
     return map_texts(rows, "text", fingerprint, fields, keep=["id", "fingerprint"])
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, stored=stored) -> DataFrame:
     """(``node``, ``root``) for every node of the edges ``a``-``b``; the root is the smallest node it is connected to.
 
     Every round links each node to the smallest of its neighbours, first for
@@ -112,7 +121,7 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: int, stored) -> DataFrame:
     """The pairs ``a``-``b`` whose full sets have ``percent`` of their union in common."""
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = stored(nodes.join(limited_broadcast(stored(wanted, "wanted")), "node").select("node", "digest"), "wanted")
@@ -146,47 +155,52 @@ def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text
     Documents without words have an empty set, are linked with nothing and
     kept.  A null id is no candidate for the smallest unless all are null.
     """
-    prints = stored(_fingerprints(df, identifier, text, width), "shingles")
-    nodes = prints.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    with Scratch(df.sparkSession, "near-duplicates") as keep:
+        prints = keep(_fingerprints(df, identifier, text, width), "shingles")
+        nodes = prints.where("digest is not null").groupBy("digest").agg(
+            F.min("id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("low_bits").alias("low_bits"))
+        nodes = keep(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        groups = _groups(nodes, prints, percent, keep)
+        named = nodes.select("digest", "node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        named = keep(named, "named-nodes")
+        smallest = named.groupBy("root").agg(F.min("first_id").alias("component"))
+        component = keep(named.join(smallest, "root").select("digest", "component"), "components")
+        found = prints.select("id", "fingerprint", "n_shingles", "digest").join(component, "digest", "left")
+        own = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component"))
+        return stored(found.select("id", "fingerprint", "n_shingles", own.alias("component_id"), F.col("id").eqNullSafe(own).alias("kept")), "groups")
+
+
+def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFrame:
+    """(``node``, ``root``) of the nodes that have links."""
     turn = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
     members = nodes.select(F.explode("bands").alias("band"), "node", "n")
-    buckets = (members.groupBy("band").agg(F.count("*").alias("size"), F.min(turn).alias("first_turn")).where("size > 1"))
-    crowd = stored(members.join(buckets, "band").withColumn("turn", turn), "buckets")
-    links, groups, done, pivots = None, None, 0.0, 1.0
+    buckets = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    crowd = keep(members.join(buckets, "band").join(nodes.select("node", "low_bits"), "node").withColumn("turn", turn), "buckets")
+    differing = sum(F.bit_count(F.col("a.low_bits")[k].bitwiseXOR(F.col("b.low_bits")[k])) for k in range(4))
+    near = (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (differing <= MOST_DIFFERENT + 12 * max(0, 80 - percent) // 10)
+
+    # First everything is compared with the most central node of its bucket,
+    # the one that shares most buckets with others: an original, if there is one.
+    central = crowd.groupBy("node").agg(F.sum("size").alias("mates"))
+    centres = (crowd.join(central, "node").groupBy("band").agg(F.max(F.struct("mates", "turn", "node", "n", "low_bits")).alias("c"))
+               .select("band", "c.node", "c.n", "c.low_bits"))
+    pairs = centres.alias("a").join(crowd.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.node") != F.col("b.node")) & near)
+    links, done, pivots = None, 0.0, PIVOTS
     while True:
-        if groups is not None:
-            crowd = crowd.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        else:
-            crowd = crowd.withColumn("root", F.col("node"))
-        limit = lambda p: F.greatest("first_turn", F.lit(p) / F.col("size")) if p else F.lit(-1.0)
+        pairs = keep(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "pairs")
+        found = keep(_verified(pairs, nodes, prints, percent, keep), "links")
+        links = found if links is None else links.unionAll(found)
+        groups = keep(components(links, keep), "groups")
         # What is left: nodes that have not been pivots, in buckets of several groups.
-        left = crowd.where(F.col("turn") > limit(done)) if done else crowd
-        open_buckets = left.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
-        crowd = stored(left.join(open_buckets, "band"), "buckets")
+        left = (crowd.drop("root").where(F.col("turn") >= done / F.col("size")).join(groups, "node", "left")
+                .withColumn("root", F.coalesce("root", "node")))
+        several = left.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
+        crowd = keep(left.join(several, "band"), "buckets")
         if crowd.isEmpty():
-            break
-        a, b = crowd.where(F.col("turn") <= limit(pivots)).alias("a"), crowd.alias("b")
-        near = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-        pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near)
-                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-        found = stored(_verified(stored(pairs, "pairs"), nodes, prints, percent), "links")
-        links = found if links is None else links.unionAll(found)
-        groups = stored(components(links), "groups")
+            return groups
+        a, b = crowd.where(F.col("turn") < pivots / F.col("size")).alias("a"), crowd.alias("b")
+        pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near)
         done, pivots = pivots, pivots * PIVOTS
-    named = nodes.select("digest", "node", "first_id")
-    if groups is not None:
-        named = named.join(groups, "node", "left")
-        named = named.withColumn("root", F.coalesce("root", "node"))
-    else:
-        named = named.withColumn("root", F.col("node"))
-    named = stored(named, "named-nodes")
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("component"))
-    result = prints.select("id", "fingerprint", "n_shingles", "digest").join(
-        stored(named.join(smallest, "root").select("digest", "component"), "node-components"), "digest", "left")
-    component = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component"))
-    return result.select("id", "fingerprint", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

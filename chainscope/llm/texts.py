@@ -40,17 +40,32 @@ def fold(identifier: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """``df`` written once to the shared folder and read back, so later steps start from the files."""
     spark = df.sparkSession
-    path = os.path.join(shared_root(spark), "outputs", f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(folder or os.path.join(shared_root(spark), "outputs"), f"{name}-{uuid.uuid4().hex}")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stores intermediate tables in a folder of its own, which goes when the work is done or fails."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = os.path.join(shared_root(spark), "outputs", f"{name}-{uuid.uuid4().hex}")
+
+    def __enter__(self):
+        return lambda df, name: stored(df, name, self.folder)
+
+    def __exit__(self, *_):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def limited_broadcast(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Stored rows of a few fixed-width keys, marked for broadcast if there are at most ``most``."""
-    return F.broadcast(keys) if keys.count() <= most else keys
+    return F.broadcast(keys) if keys.count() <= most else keys.hint("merge")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
