@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from chainscope.llm.texts import WHITE_SPACE, map_texts, mix, stored, table, text_bytes, word_hashes, words
 
 DEPTH = 4
+SHORT = 8  # lines
 _FIELD = np.uint64(1)
 _LINE_BREAK = np.arange(256) == 10
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) < 58)
@@ -54,7 +55,9 @@ def line_templates(df: DataFrame, identifier: str = "doc_id", text: str = "text"
         full = np.flatnonzero(np.diff(begins))
         if len(full):
             at = begins[full]
-            sketch[full] = mix(np.minimum.reduceat(leaf, at)) ^ np.maximum.reduceat(leaf, at)
+            ends = mix(np.minimum.reduceat(leaf, at)) ^ np.maximum.reduceat(leaf, at)
+            # Two lines tell long texts apart and survive most edits; in a short one both may be boilerplate.
+            sketch[full] = np.where(np.diff(begins)[full] < SHORT, mix(np.add.reduceat(leaf, at)), ends)
         return [sketch.view(np.int64), *(pa.ListArray.from_arrays(bounds, pa.array(a, t)) for a, t in
                                         ((leaf.view(np.int64), pa.int64()), (count, pa.int32()), (number, pa.int32())))]
 
