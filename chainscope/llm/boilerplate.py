@@ -30,7 +30,7 @@ def _templates(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.
     starts, ends, begins = words(data, offsets, WHITE_SPACE)
     hashes = word_hashes(data, starts, ends)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    hashes[digits[ends] > digits[starts]] = _FIELD
+    field = digits[ends] > digits[starts]
     breaks = np.concatenate([[0], np.cumsum(_LINE_BREAK[data])])
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
     number = breaks[starts] - breaks[offsets[text]]
@@ -38,10 +38,12 @@ def _templates(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.
     new[1:] = (text[1:] != text[:-1]) | (number[1:] != number[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
+    places = [first + place for k in range(depth) for place in (np.minimum(k, count - 1), np.maximum(count - 1 - k, 0))]
+    # Lines that are mostly fields, as rows of numbers are, have no template but themselves.
+    general = sum((~field[at]).astype(int) for at in places) >= depth
     leaf = mix(count.astype(np.uint64))
-    for k in range(depth):
-        for place in (np.minimum(k, count - 1), np.maximum(count - 1 - k, 0)):
-            leaf = mix(leaf ^ hashes[first + place]) * np.uint64(0x9E3779B97F4A7C15)
+    for at in places:
+        leaf = mix(leaf ^ np.where(field[at] & general, _FIELD, hashes[at])) * np.uint64(0x9E3779B97F4A7C15)
     return leaf, count, number[first], np.searchsorted(first, begins)
 
 
