@@ -12,5 +12,5 @@ def md5_bucket(date: Column | str) -> Column:
     Unlike ``randomSplit`` this does not depend on partitioning or seeds.
     """
     c = F.col(date) if isinstance(date, str) else date
-    text = F.date_format(c, "yyyy-MM-dd")
+    text = c.cast("date").cast("string")
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")

@@ -21,9 +21,12 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_day(epoch_seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds; negative times fall before 1970."""
+    """UTC calendar date of epoch seconds; negative times fall before 1970.
+
+    A time too far off to be a date, such as one in microseconds, gives null.
+    """
     t = _col(epoch_seconds)
-    return F.date_from_unix_date(F.floor(t / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(t / F.lit(SECONDS_PER_DAY)).try_cast("int"))
 
 
 def month_of_date(date: Column | str) -> Column:

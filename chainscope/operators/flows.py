@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.text import contains_address
+from chainscope.session import stored
 
 SUM_TYPE = "decimal(30,8)"
 
@@ -41,7 +42,7 @@ def weighted_funding_inputs(vout: DataFrame, vin: DataFrame, target: str,
     ``dedupe=False`` weights each input by its transaction's target-output
     count (pair semantics); ``dedupe=True`` counts every funding input once.
     """
-    weights = paying_weights(vout, target)
+    weights = stored(paying_weights(vout, target), "paying-transactions")
     joined = vin.join(weights, vin["txid"] == weights["pay_hash"], "inner")
     w = F.lit(1).cast("bigint") if dedupe else F.col("weight")
     return joined.select("txid", "tx_hash", "vout", w.alias("weight"))
@@ -76,7 +77,7 @@ def resolve_inputs(inputs: DataFrame, vout: DataFrame) -> DataFrame:
 
 def weighted_resolved_inputs(vout: DataFrame, vin: DataFrame, target: str,
                              dedupe: bool = False) -> DataFrame:
-    return resolve_inputs(weighted_funding_inputs(vout, vin, target, dedupe), vout)
+    return resolve_inputs(stored(weighted_funding_inputs(vout, vin, target, dedupe), "funding-inputs"), vout)
 
 
 def donor_totals(vout: DataFrame, vin: DataFrame, target: str,

@@ -106,13 +106,16 @@ def linear_terms(model, spark) -> DataFrame:
 
 def regression_summary(scored: DataFrame, label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
-    """(n_rows, sse, mse, r2) in one pass; r2 = 1 - SSE / sum of squares about the mean."""
+    """(n_rows, sse, mse, r2) in one pass; r2 = 1 - SSE / sum of squares about the mean.
+
+    r2 is null where all labels are equal.
+    """
     err = F.col(label) - F.col(prediction)
     agg = scored.agg(F.count(F.lit(1)).alias("n_rows"),
                      F.sum(err * err).alias("sse"),
                      F.var_pop(label).alias("_var"))
-    return agg.select("n_rows", "sse", (F.col("sse") / F.col("n_rows")).alias("mse"),
-                      (F.lit(1.0) - F.col("sse") / (F.col("_var") * F.col("n_rows"))).alias("r2"))
+    return agg.select("n_rows", "sse", F.try_divide("sse", "n_rows").alias("mse"),
+                      (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("_var") * F.col("n_rows"))).alias("r2"))
 
 
 def vector_text(col: str) -> F.Column:

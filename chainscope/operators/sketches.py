@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainscope.operators.joins import broadcast_if_small
-from chainscope.session import shared_root
+from chainscope.session import stored
 
 
 def distinct_count(df: DataFrame, group: str, value: str, rel_error: float = 0.01) -> DataFrame:
@@ -55,16 +54,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     then counted over the whole column with a semi-join.
     """
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    # Stored once: the count check and the semi-join both read the stored
-    # candidates instead of running the per-partition counts twice.
-    shared_root(df.sparkSession)
-    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct().checkpoint()
+    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct()
     total = values.agg(F.count(F.lit(1))).scalar()
     # Candidates are few (at most 1/share per partition) and are the hot
-    # values by construction: broadcast them once their count is checked, so
+    # values by construction: stored, so that the planner broadcasts them and
     # the exact count is a map-side filter plus a partial count, not a shuffle
     # of the hottest keys.
-    exact = (values.join(broadcast_if_small(candidates), "value", "left_semi")
+    exact = (values.join(stored(candidates, "heavy-hitter-candidates"), "value", "left_semi")
              .groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")))
     return (exact.withColumn("total", total)
             .where(F.col("n_rows") > F.lit(share) * F.col("total")))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from chainscope.functions.text import add_braces, braced, strip_braces, trim_space
 from chainscope.operators import activity as act
 from chainscope.operators import flows as fl
-from chainscope.operators.joins import broadcast_if_small
 from chainscope.operators.prices import as_of, daily_price
-from chainscope.session import new_output_dir, shared_root
+from chainscope.session import new_output_dir, shared_root, stored
 from chainscope.sources.tables import Ledger
 
 SUM_TYPE = fl.SUM_TYPE
@@ -190,23 +189,23 @@ def top_donors_per_labelled_address(spark: SparkSession, tables_dir: str, k: int
     A field contains ``{T}`` exactly when one of its brace groups equals
     ``{T}`` (for targets without braces), so target outputs are found with an
     equi-join on extracted brace groups instead of a pattern-per-row scan.
-    The target list comes from the label table and is broadcast when it is
-    proven small, so the outputs are not shuffled to find target payments.
+    The target list comes from the label table and is stored first, so the
+    planner broadcasts it if it is small and the outputs are not shuffled.
     """
     ledger = Ledger(spark, tables_dir)
-    targets = broadcast_if_small(
+    targets = stored(
         ledger.wallet_labels.where(F.col("category") == category)
         .select(strip_braces("address").alias("target")).distinct()
-        .withColumn("key", F.concat(F.lit("{"), F.col("target"), F.lit("}"))))
+        .withColumn("key", F.concat(F.lit("{"), F.col("target"), F.lit("}"))), "label-targets")
     groups = ledger.vout.select(
         "hash", F.explode(F.array_distinct(F.regexp_extract_all(
             F.col("address"), F.lit(r"(\{[^{}]*\})"), 1))).alias("key"))
-    weights = (groups.join(targets, "key")
-               .groupBy("target", F.col("hash").alias("pay_hash"))
-               .agg(F.count(F.lit(1)).alias("weight")))
+    weights = stored(groups.join(targets, "key")
+                     .groupBy("target", F.col("hash").alias("pay_hash"))
+                     .agg(F.count(F.lit(1)).alias("weight")), "paying-transactions")
     vin = ledger.vin
-    inputs = vin.join(weights, vin["txid"] == weights["pay_hash"]).select(
-        "target", "tx_hash", "vout", "weight")
+    inputs = stored(vin.join(weights, vin["txid"] == weights["pay_hash"]).select(
+        "target", "tx_hash", "vout", "weight"), "funding-inputs")
     resolved = fl.resolve_inputs(inputs, ledger.vout).where(F.col("address").isNotNull())
     totals = resolved.groupBy("target", "address").agg(
         F.coalesce(F.sum(F.col("value") * F.col("weight").cast("decimal(10,0)")), F.lit(0))
@@ -249,9 +248,9 @@ def funding_trace_hops(spark: SparkSession, tables_dir: str, target: str | None
     frontier = spark.createDataFrame([(start,)], "address string")
     seen = frontier.withColumn("hop", F.lit(0))
     for hop in range(1, max_hops + 1):
-        paying = (vout.join(broadcast_if_small(frontier), "address", "left_semi")
-                  .select(F.col("hash").alias("pay_hash")))
-        inputs = vin.join(paying, vin["txid"] == paying["pay_hash"], "left_semi")
+        paying = stored(vout.join(stored(frontier, "frontier"), "address", "left_semi")
+                        .select(F.col("hash").alias("pay_hash")).distinct(), "paying-transactions")
+        inputs = stored(vin.join(paying, vin["txid"] == paying["pay_hash"], "left_semi"), "funding-inputs")
         spent = (fl.resolve_inputs(inputs, vout).where(F.col("address").isNotNull())
                  .select("address").distinct())
         fresh = spent.join(seen.select("address"), "address", "left_anti").checkpoint()

@@ -26,7 +26,7 @@ def volatility_series(prices: DataFrame, days: int = 30) -> DataFrame:
     """
     price = daily_price(prices)
     ordered = Window.orderBy("date")
-    with_ret = price.withColumn("log_return", F.ln(F.col("price") / F.lag("price").over(ordered)))
+    with_ret = price.withColumn("log_return", F.ln(F.try_divide(F.col("price"), F.lag("price").over(ordered))))
     trailing = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     return with_ret.select("date", "price", "log_return",
                            F.stddev_samp("log_return").over(trailing).alias("volatility"))

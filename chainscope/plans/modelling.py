@@ -83,7 +83,7 @@ def _test(df: DataFrame) -> DataFrame:
 def export_linear_predictions(scored: DataFrame, path: str) -> None:
     """CSV with header: prediction, value_usd, features as JSON array text, date."""
     (scored.select("prediction", "value_usd", mdl.vector_text("features").alias("features"),
-                   F.date_format("date", "yyyy-MM-dd").alias("date"))
+                   F.col("date").cast("string").alias("date"))
      .write.mode("errorifexists").option("header", True).csv(path))
 
 
@@ -146,7 +146,7 @@ def forest_prediction_lines(scored: DataFrame) -> DataFrame:
     """"((label, prediction), 'yyyy-MM-dd')" text per test row."""
     return scored.select(F.format_string("((%s, %s), '%s')", F.col("value_usd").cast("string"),
                                          F.col("prediction").cast("string"),
-                                         F.date_format("date", "yyyy-MM-dd")).alias("line"))
+                                         F.col("date").cast("string")).alias("line"))
 
 
 def forest_price_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

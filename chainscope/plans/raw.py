@@ -298,7 +298,7 @@ def dated_outputs_from_lines(spark: SparkSession, tables_dir: str,
     tx = ln.parsed(lines, "transactions.csv", headers).where(F.col("time").isNotNull())
     vout = ln.parsed(lines, "vout.csv", headers)
     pairs = act.dated_outputs(vout, tx).select("date", "value")
-    text = pairs.select(F.format_string("('%s', %s)", F.date_format("date", "yyyy-MM-dd"),
+    text = pairs.select(F.format_string("('%s', %s)", F.col("date").cast("string"),
                                         F.coalesce(F.col("value").cast("string"), F.lit("None")))
                         .alias("line"))
     path = output_dir or new_output_dir(spark, "dated_outputs_text")

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -58,3 +58,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared folder, for one job run."""
     path = os.path.join(shared_root(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    The planner knows the size of a stored table before it plans a join, so a
+    small one is broadcast and the large side isn't shuffled; a large one is
+    joined by a shuffle as usual.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,13 +30,31 @@ def double_text(c: Column) -> Column:
                                                 ).otherwise(shortest)
 
 
+# Characters that would end a quoted field or a line, and how they are written.
+ESCAPES = {"\\": "\\\\", "'": "\\'", "\n": "\\n", "\r": "\\r"}
+
+
+def escaped(c: Column) -> Column:
+    for character, text in ESCAPES.items():
+        c = F.replace(c, F.lit(character), F.lit(text))
+    return c
+
+
+def unescaped(c: Column) -> Column:
+    """Undoes ``escaped``: double backslashes wait as a NUL, which no export holds, while the others are read."""
+    c = F.replace(c, F.lit(ESCAPES["\\"]), F.lit("\0"))
+    for character in "'\n\r":
+        c = F.replace(c, F.lit(ESCAPES[character]), F.lit(character))
+    return F.replace(c, F.lit("\0"), F.lit("\\"))
+
+
 def tuple_line(df: DataFrame, quoted: tuple[str, ...] = ()) -> Column:
     """"('a', 1, 2.5)" text of a row: quoted columns in single quotes."""
     parts = []
     for name, type_name in df.dtypes:
         c = F.col(name)
         if name in quoted:
-            parts.append(F.coalesce(F.concat(F.lit("'"), c.cast("string"), F.lit("'")),
+            parts.append(F.coalesce(F.concat(F.lit("'"), escaped(c.cast("string")), F.lit("'")),
                                     F.lit("None")))
         else:
             parts.append(F.coalesce(double_text(c) if type_name == "double"
@@ -50,11 +68,12 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Lines end at a line feed only, so a carriage return stays part of its line."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 # One field of a tuple line: a quoted text (which may hold commas) or a bare value.
-TUPLE_FIELD_PATTERN = r"(\s*'[^']*'|[^,()]+)"
+TUPLE_FIELD_PATTERN = r"(\s*'(?:[^'\\]|\\.)*'|[^,()]+)"
 
 
 def parse_tuple_fields(lines: DataFrame, names: list[str], types: list[str],
@@ -65,8 +84,9 @@ def parse_tuple_fields(lines: DataFrame, names: list[str], types: list[str],
     cols = []
     for i, (n, t) in enumerate(zip(names, types)):
         token = trim_space(field(tokens, i))
-        text = F.when(token == "None", F.lit(None)).otherwise(
-            F.regexp_replace(token, r"^'(.*)'$", "$1"))
+        quoted = token.startswith("'") & token.endswith("'")
+        text = F.when(token == "None", F.lit(None)).when(
+            quoted, unescaped(F.substring(token, F.lit(2), F.length(token) - 2))).otherwise(token)
         cols.append(text.try_cast(t).alias(n))
     return lines.select(*cols)
 
