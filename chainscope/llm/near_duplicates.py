@@ -8,8 +8,8 @@ compared on their full shingle sets, and verified pairs are joined to groups.
 Documents with equal shingle sets are one node from the start.  Within a band's
 bucket a few nodes, the pivots, are compared with the others; more pivots
 follow only where the bucket isn't one group yet.  So a bucket of thousands of
-copies needs about one comparison a copy, and no pair of different groups is
-left out.
+copies needs about one comparison a copy.  Pairs of different groups are left
+out only if too few of their shingles occur in any other text of the buckets.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ PLACES = 1 << 20
 # are not compared further; one pair in a thousand million is lost by that.
 MOST_DIFFERENT = 52
 # Expected pivots of a bucket in the second round, and how many times more there are in each later one.
-PIVOTS = 8
+PIVOTS, MORE_PIVOTS = 8, 64
 _AT_ONCE = 8192
 
 
@@ -97,6 +97,12 @@ def _fingerprints(df: DataFrame, identifier: str, text: str, width: int) -> Data
     return map_texts(rows, "text", fingerprint, fields, keep=["id", "fingerprint"])
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one ``b``, and no ``b`` is an ``a`` of another edge."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).where("up > 1 or (up = 1 and down > 0)").isEmpty()
+
+
 def components(edges: DataFrame, stored=stored) -> DataFrame:
     """(``node``, ``root``) for every node of the edges ``a``-``b``; the root is the smallest node it is connected to.
 
@@ -104,8 +110,7 @@ def components(edges: DataFrame, stored=stored) -> DataFrame:
     the larger ones, then for the smaller ones, until only stars are left.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -114,38 +119,66 @@ def components(edges: DataFrame, stored=stored) -> DataFrame:
         small = (large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionAll(least.select("a", F.col("least").alias("b"))).distinct())
         edges = stored(small, "edges")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, prints: DataFrame, percent: int, stored) -> DataFrame:
+def _numbers(packed: bytes) -> np.ndarray:
+    """The shingles of a set that is stored in six bytes each."""
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view(np.int64).ravel()
+
+
+def _sets(members: DataFrame, nodes: DataFrame, prints: DataFrame, stored) -> DataFrame:
+    """``node``, set size ``n`` and set ``s`` of the nodes in ``members``."""
+    wanted = limited_broadcast(stored(members.select("node").distinct(), "wanted"))
+    wanted = limited_broadcast(stored(nodes.join(wanted, "node").select("node", "digest"), "wanted"))
+    sets = prints.select("digest", "n_shingles", "shingles").join(wanted, "digest").groupBy("node")
+    return stored(sets.agg(F.first("n_shingles").alias("n"), F.first("shingles").alias("s")), "sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, stored) -> DataFrame:
     """The pairs ``a``-``b`` whose full sets have ``percent`` of their union in common."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    wanted = stored(nodes.join(limited_broadcast(stored(wanted, "wanted")), "node").select("node", "digest"), "wanted")
-    sets = (prints.select("digest", "n_shingles", "shingles").join(limited_broadcast(wanted), "digest")
-            .groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shingles").alias("s")))
-    sets = stored(sets, "wanted-sets")
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
+    sets = sets.join(limited_broadcast(wanted), "node").select("node", "n", "s")
     both = (pairs.join(sets.toDF("a", "n_a", "s_a").hint("merge"), "a").join(sets.toDF("b", "n_b", "s_b").hint("merge"), "b"))
 
-    def numbers(packed: bytes) -> np.ndarray:
-        wide = np.zeros((len(packed) // 6, 8), np.uint8)
-        wide[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-        return wide.view(np.uint64).ravel()
-
     def compare(batches):
         for batch in batches:
             keep = []
             for n_a, n_b, s_a, s_b in zip(*(batch.column(k) for k in range(2, 6))):
-                common = len(np.intersect1d(numbers(s_a.as_py()), numbers(s_b.as_py()), assume_unique=True))
+                common = len(np.intersect1d(_numbers(s_a.as_py()), _numbers(s_b.as_py()), assume_unique=True))
                 keep.append(100 * common >= percent * (n_a.as_py() + n_b.as_py() - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(compare, "a long, b long")
 
 
+def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``crowd`` with what rules out pairs before their sets are read.
+
+    ``shared`` counts the shingles that a node has in common with any other of
+    the crowd; no pair has more in common than that.  ``before`` holds the
+    node's bands before this one: a pair that shares one of them is met there.
+    """
+
+    def spread(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                part = batch.slice(start, 64)
+                found = [_numbers(s.as_py()) for s in part.column(1)]
+                owners = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found))], ["node", "shingle"])
+
+    members = sets.join(crowd.select("node").distinct(), "node").select("node", "s")
+    alone = (members.mapInArrow(spread, "node long, shingle long")
+             .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+             .groupBy("node").agg(F.count("*").alias("alone")))
+    return (crowd.join(alone, "node", "left").join(nodes.select("node", "bands"), "node")
+            .withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0)))
+            .withColumn("before", F.slice("bands", 1, F.col("place"))).drop("alone", "bands"))
+
+
 def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``df``: ``id``, ``fingerprint`` (of the text), ``n_shingles``, ``component_id``, ``kept``.
 
@@ -173,9 +206,10 @@ def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text
 def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFrame:
     """(``node``, ``root``) of the nodes that have links."""
     turn = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
-    members = nodes.select(F.explode("bands").alias("band"), "node", "n")
+    members = nodes.select(F.posexplode("bands").alias("place", "band"), "node", "n")
     buckets = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     crowd = keep(members.join(buckets, "band").join(nodes.select("node", "low_bits"), "node").withColumn("turn", turn), "buckets")
+    sets = _sets(crowd, nodes, prints, keep)
     differing = sum(F.bit_count(F.col("a.low_bits")[k].bitwiseXOR(F.col("b.low_bits")[k])) for k in range(4))
     near = (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (differing <= MOST_DIFFERENT + 12 * max(0, 80 - percent) // 10)
 
@@ -185,12 +219,13 @@ def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFram
     centres = (crowd.join(central, "node").groupBy("band").agg(F.max(F.struct("mates", "turn", "node", "n", "low_bits")).alias("c"))
                .select("band", "c.node", "c.n", "c.low_bits"))
     pairs = centres.alias("a").join(crowd.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.node") != F.col("b.node")) & near)
-    links, done, pivots = None, 0.0, PIVOTS
+    links, groups, done, pivots = None, None, 0.0, PIVOTS
     while True:
         pairs = keep(pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "pairs")
-        found = keep(_verified(pairs, nodes, prints, percent, keep), "links")
-        links = found if links is None else links.unionAll(found)
-        groups = keep(components(links, keep), "groups")
+        found = keep(_verified(pairs, sets, percent, keep), "links")
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.unionAll(found)
+            groups = keep(components(links, keep), "groups")
         # What is left: nodes that have not been pivots, in buckets of several groups.
         left = (crowd.drop("root").where(F.col("turn") >= done / F.col("size")).join(groups, "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
@@ -198,9 +233,13 @@ def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFram
         crowd = keep(left.join(several, "band"), "buckets")
         if crowd.isEmpty():
             return groups
+        if not done:
+            crowd = keep(_with_bounds(crowd, nodes, sets), "buckets")
         a, b = crowd.where(F.col("turn") < pivots / F.col("size")).alias("a"), crowd.alias("b")
-        pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near)
-        done, pivots = pivots, pivots * PIVOTS
+        pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near
+                       & (F.least("a.shared", "b.shared") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
+                       & ~F.arrays_overlap("a.before", "b.before"))
+        done, pivots = pivots, pivots * MORE_PIVOTS
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
