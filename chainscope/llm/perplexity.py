@@ -53,6 +53,11 @@ def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFra
     return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, lengths binary, distinct binary, places binary")
 
 
+def _one_by_one(batch: pa.RecordBatch):
+    """The rows of a batch, each copied to Python when its turn comes: a row holds megabytes."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch)))
+
+
 def _keys(lengths: bytes, distinct: bytes, places: bytes, held_out: list) -> tuple[np.ndarray, ...]:
     """Per token: its key, the key of the token before and the bigram's key, and whether it is for training; and the lengths."""
     length = np.frombuffer(lengths, np.int32)
@@ -68,7 +73,8 @@ def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for block, *data in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in _one_by_one(batch):
+                block, *data = row.values()
                 token, _, pair, training, _ = _keys(*data)
                 keys, place = np.unique(np.concatenate([token, pair]), return_inverse=True)
                 count = np.bincount(place, np.concatenate([training, training]), len(keys)).astype(np.int32)
@@ -155,7 +161,7 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
 
         def tally(batches):
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in _one_by_one(batch):
                     bucket, pair, single, _, training, _ = _estimates(row, tokens, deleted=True)
                     place = ((bucket * LEVELS + _level(pair)) * LEVELS + _level(single))[training]
                     n = np.bincount(place)
@@ -168,7 +174,7 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
 
         def score(batches):
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in _one_by_one(batch):
                     bucket, pair, single, count, _, length = _estimates(row, tokens, deleted=False)
                     w = weights[bucket]
                     begins = np.cumsum(length) - length
