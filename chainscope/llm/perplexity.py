@@ -30,8 +30,16 @@ _END = np.uint64(2)
 _ODD = np.uint64(1)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), kind)
+
+
 def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFrame:
-    """One row per block: its documents, their lengths, distinct tokens as hashes, and the texts as places in these."""
+    """One row per block: its documents, their lengths, distinct tokens as hashes, and the texts as places in these; and its numbers of tokens."""
     kind = df.schema[identifier].dataType.simpleString()
 
     def split(batches):
@@ -44,13 +52,17 @@ def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFra
                 tokens = np.full(len(own) + length, _END)
                 tokens[np.arange(len(own)) + np.repeat(np.arange(length), np.diff(begins))] = own
                 distinct, places = np.unique(tokens, return_inverse=True)
+                lengths = np.diff(begins) + 1
+                held_out = part.column(1).to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)), pa.array([part.column(1).to_pylist()], pa.list_(pa.bool_())),
-                     pa.array([(np.diff(begins) + 1).astype(np.int32).tobytes()]), pa.array([distinct.tobytes()]), pa.array([places.astype(np.int32).tobytes()])],
-                    ["ids", "held_out", "lengths", "distinct", "places"])
+                    [pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)), pa.array([held_out], pa.list_(pa.bool_())),
+                     pa.array([lengths.astype(np.int32).tobytes()]), pa.array([distinct.tobytes()]), pa.array([_packed(places.astype(np.int32))]),
+                     pa.array([len(tokens)]), pa.array([int(lengths[~np.array(held_out, bool)].sum())])],
+                    ["ids", "held_out", "lengths", "distinct", "places", "tokens", "training_tokens"])
 
     rows = df.select(identifier, held_out, text)
-    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, lengths binary, distinct binary, places binary")
+    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, lengths binary, distinct binary, places binary, "
+                                 "tokens long, training_tokens long")
 
 
 def _one_by_one(batch: pa.RecordBatch):
@@ -59,12 +71,15 @@ def _one_by_one(batch: pa.RecordBatch):
 
 
 def _keys(lengths: bytes, distinct: bytes, places: bytes, held_out: list) -> tuple[np.ndarray, ...]:
-    """Per token: its key, the key of the token before and the bigram's key, and whether it is for training; and the lengths."""
+    """The block's distinct keys in order; per token the places of its own and its bigram's key, and whether it is for training; the lengths."""
     length = np.frombuffer(lengths, np.int32)
-    token = np.frombuffer(distinct, np.uint64)[np.frombuffer(places, np.int32)]
+    known, place = np.frombuffer(distinct, np.uint64), _unpacked(places, np.int32)
+    token = known[place]
     before = np.concatenate([[_END], token[:-1]])
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) ^ token) | _ODD
-    return token, before, pair, np.repeat(~np.array(held_out, bool), length), length
+    pairs, pair_place = np.unique(mix(before * np.uint64(0x9E3779B97F4A7C15) ^ token) | _ODD, return_inverse=True)
+    keys = np.sort(np.concatenate([known, pairs]), kind="stable")
+    return (keys, np.searchsorted(keys, known)[place], np.searchsorted(keys, pairs)[pair_place],
+            np.repeat(~np.array(held_out, bool), length), length)
 
 
 def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -75,25 +90,24 @@ def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for row in _one_by_one(batch):
                 block, *data = row.values()
-                token, _, pair, training, _ = _keys(*data)
-                keys, place = np.unique(np.concatenate([token, pair]), return_inverse=True)
-                count = np.bincount(place, np.concatenate([training, training]), len(keys)).astype(np.int32)
+                keys, own, pair, training, _ = _keys(*data)
+                count = (np.bincount(own[training], minlength=len(keys)) + np.bincount(pair[training], minlength=len(keys))).astype(np.int32)
                 part = (keys >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(keys), np.int64)
                 cuts = np.searchsorted(part, np.arange(ranges + 1))
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
-                    "part": full, "block": [block] * len(full), "keys": [keys[cuts[i]:cuts[i + 1]].tobytes() for i in full],
-                    "counts": [count[cuts[i]:cuts[i + 1]].tobytes() for i in full]})
+                    "part": full, "block": [block] * len(full), "keys": [_packed(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in full],
+                    "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full]})
 
     def add(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in asked["keys"]])
-        counts = np.concatenate([np.frombuffer(c, np.int32) for c in asked["counts"]])
-        distinct, place = np.unique(keys, return_inverse=True)
+        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+        counts = np.concatenate([_unpacked(c, np.int32) for c in asked["counts"]])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts, len(distinct))
-        answers = np.split(total[place].astype(np.int64), np.cumsum([len(k) // 8 for k in asked["keys"]])[:-1])
+        answers = np.split(total[place].astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
         known = np.zeros(len(asked), np.int64)
         known[0] = np.count_nonzero(total[distinct & _ODD == 0])
-        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "counts": [a.tobytes() for a in answers], "known": known})
+        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "counts": [_packed(a) for a in answers], "known": known})
 
     asked = blocks.select("block", "lengths", "distinct", "places", "held_out").mapInArrow(ask, "part long, block long, keys binary, counts binary")
     return asked.groupBy("part").applyInPandas(add, "block long, part long, counts binary, known long")
@@ -101,13 +115,12 @@ def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
 
 def _estimates(row: dict, tokens: int, deleted: bool) -> tuple[np.ndarray, ...]:
     """Per token: context bucket, bigram and unigram estimates and the token's count; ``deleted``: without the token itself."""
-    token, before, pair, training, length = _keys(row["lengths"], row["distinct"], row["places"], row["held_out"])
-    keys = np.unique(np.concatenate([token, pair]))
-    counts = np.frombuffer(b"".join(a["counts"] for a in sorted(row["answers"], key=lambda a: a["part"])), np.int64)
+    keys, own, pair, training, length = _keys(row["lengths"], row["distinct"], row["places"], row["held_out"])
+    counts = np.concatenate([_unpacked(a["counts"], np.int64) for a in sorted(row["answers"], key=lambda a: a["part"])])
     one = training.astype(np.int64) if deleted else 0
-    count = counts[np.searchsorted(keys, token)]
-    context = np.maximum(counts[np.searchsorted(keys, before)] - one, 0)
-    both = np.maximum(counts[np.searchsorted(keys, pair)] - one, 0)
+    count = counts[own]
+    context = np.maximum(np.concatenate([counts[np.searchsorted(keys, [_END])], count[:-1]]) - one, 0)
+    both = np.maximum(counts[pair] - one, 0)
     bucket = np.minimum(np.log2(context + 1).astype(int), CONTEXTS - 1)
     single = np.maximum(count - one, 0) / max(tokens - (1 if deleted else 0), 1)
     return bucket, np.minimum(both / np.maximum(context, 1), 1.0), single, count, training, length
@@ -144,17 +157,10 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
     kind = df.schema[identifier].dataType.simpleString()
     with Scratch(df.sparkSession, "language-model") as keep:
         blocks = keep(_blocks(df, identifier, text, held_out).withColumn("block", F.monotonically_increasing_id()), "blocks")
-        size = blocks.agg(F.sum(F.octet_length("places") / 4)).first()[0] or 0
+        size, tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("training_tokens")).first())
         ranges = 1 << max(0, int(np.ceil(np.log2(max(1, size / TOKENS_PER_RANGE)))))
         answers = keep(_counts(blocks, ranges), "counts")
         known = answers.agg(F.sum("known")).first()[0] or 0
-
-        def training_tokens(batches):
-            for batch in batches:
-                n = sum(int(np.frombuffer(length, np.int32)[~np.array(out, bool)].sum()) for length, out in zip(*(c.to_pylist() for c in batch.columns)))
-                yield pa.RecordBatch.from_pydict({"n": [n]})
-
-        tokens = blocks.select("lengths", "held_out").mapInArrow(training_tokens, "n long").agg(F.sum("n")).first()[0] or 0
         grouped = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
         counted = keep(blocks.join(grouped.hint("merge"), "block"), "counted-blocks")
         uniform = 1 / (known + 1)
