@@ -194,8 +194,8 @@ def daily_features_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2
     """Store features of the ledger before ``cutoff``, then merge the rest in.
 
     Rows at or after the cutoff (by transaction and block time; outputs go
-    with their transaction) arrive as new rows.  The merge is applied twice
-    to show that a rerun is a no-op; the result equals a full rebuild.
+    with their transaction) arrive as new rows.  The
+    result equals a full rebuild.
     """
     from chainscope.functions.time import day_start_epoch
     from chainscope.sources.daytable import DailyTable
@@ -213,8 +213,7 @@ def daily_features_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2
     table = DailyTable(spark, output_dir or new_output_dir(spark, "daily_features_store"),
                        feat.FEATURE_COLUMNS)
     table.create(feat.build_daily_features(old_tx, old_vout, old_blocks))
-    for _ in range(2):
-        upsert_daily_features(table, tx, vout, blocks, new_tx, new_vout, new_blocks)
+    upsert_daily_features(table, tx, vout, blocks, new_tx, new_vout, new_blocks)
     return table.current()
 
 

@@ -4,16 +4,22 @@ The table is a folder of Parquet partitions ``seq=0`` (the base), ``seq=1``,
 ... (one per merge).  A merge writes only the affected days: a new version of
 each day that still has a row, and a tombstone for each day that lost it.
 Readers take, per date, the row of the highest ``seq`` and drop tombstones.
-Files are only ever added, so a failed merge leaves earlier versions intact,
-and a merge whose id is already present is skipped, which makes re-running
-the same merge a no-op.
+Files are only ever added and only complete writes are read, so a merge that
+was interrupted changes nothing and can run again.  A merge whose id is already
+present is skipped, which makes re-running the same merge a no-op; the id is
+part of the folder's name, so no row is read to find it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainscope.sources import attempts
+
 
 class KeyedTable:
     """Versioned rows keyed by ``key`` columns; see the module description."""
@@ -25,53 +31,47 @@ class KeyedTable:
         self.columns = columns
         self.key = list(key)
 
-    def exists(self) -> bool:
-        try:
-            self._read()
-            return True
-        except Exception:
-            return False
+    @staticmethod
+    def _folder(merge_id: str) -> str:
+        return f"merge=m{hashlib.md5(merge_id.encode()).hexdigest()}"
 
-    def _read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+    def _versions(self) -> list[str]:
+        return attempts.finished_attempts(self.spark, f"{self.root}/seq=*/merge=*")
+
+    def exists(self) -> bool:
+        return bool(self._versions())
 
     def create(self, rows: DataFrame) -> None:
         """Write the base version; fails if the table already exists."""
-        (rows.select(*self.columns).withColumn("present", F.lit(True))
-         .withColumn("merge_id", F.lit("base")).withColumn("seq", F.lit(0))
-         .write.mode("errorifexists").partitionBy("seq").parquet(self.root))
+        if self.exists():
+            raise FileExistsError(self.root)
+        attempts.write_attempt(rows.select(*self.columns).withColumn("present", F.lit(True)),
+                               f"{self.root}/seq=0/{self._folder('base')}")
 
     def has_merge(self, merge_id: str) -> bool:
-        return not self._read().where(F.col("merge_id") == merge_id).select("seq").isEmpty()
+        return bool(attempts.finished_attempts(self.spark, f"{self.root}/seq=*/{self._folder(merge_id)}"))
 
     def merge(self, rows: DataFrame, affected_days: DataFrame, merge_id: str) -> bool:
         """Replace every affected key by its row in ``rows`` (or remove it).
 
-        Returns False when this merge was applied before.  One small
-        aggregation over the version column answers both "applied already?"
-        and "which version comes next?".
+        Returns False when this merge was applied before.
         """
-        seq = 1
-        if self.exists():
-            last, seen = self._read().agg(
-                F.max("seq"), F.max(F.when(F.col("merge_id") == merge_id, F.lit(1)))).first()
-            if seen:
-                return False
-            seq = last + 1
+        if self.has_merge(merge_id):
+            return False
+        last = max((int(re.search(r"/seq=(\d+)/merge=", path)[1]) for path in self._versions()), default=0)
         days = affected_days.select(*self.key).distinct()
         versions = (days.join(rows.select(*self.columns).withColumn("present", F.lit(True)),
                               self.key, "left")
-                    .withColumn("present", F.coalesce(F.col("present"), F.lit(False)))
-                    .withColumn("merge_id", F.lit(merge_id)).withColumn("seq", F.lit(seq)))
-        versions.write.mode("append").partitionBy("seq").parquet(self.root)
+                    .withColumn("present", F.coalesce(F.col("present"), F.lit(False))))
+        attempts.write_attempt(versions, f"{self.root}/seq={last + 1}/{self._folder(merge_id)}")
         return True
 
     def current(self, exclude_merge: str | None = None) -> DataFrame:
         """The latest row of every key that has one (optionally ignoring one merge)."""
         latest = Window.partitionBy(*self.key).orderBy(F.col("seq").desc())
-        rows = self._read()
+        rows = self.spark.read.option("basePath", self.root).parquet(*self._versions())
         if exclude_merge is not None:
-            rows = rows.where(F.col("merge_id") != exclude_merge)
+            rows = rows.where(F.col("merge") != self._folder(exclude_merge).removeprefix("merge="))
         return (rows.withColumn("_r", F.row_number().over(latest))
                 .where((F.col("_r") == 1) & F.col("present")).select(*self.columns))
 

@@ -265,10 +265,12 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
 
     A file's header is the text at its lowest line number seen so far.  New
     lines are classified with the current headers; if a batch brings a lower
-    line number (so a file's header changes), that file's stored lines are
+    line number (so a file's header changes), that file's stored lines may be
     classified again.  Accepted lines are appended to one typed table per
     file and rejected ones to the quarantine, both tagged with the batch;
-    the status table keeps the latest classification of every line.
+    the status table keeps the latest classification of every line.  A new
+    header changes only lines that equal it or the header before it, so the
+    others are not written again.
     """
     lines_store = BatchStore(spark, f"{root}/rows/lines", ["file"])
     statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"], ("file", "line_no"))
@@ -282,7 +284,6 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
             return
         merge_id = f"batch-{batch_id}"
         batch = batch.persist()
-        files = batch.select("file").distinct()
         known = {r["file"]: (r["line_no"], r["line"]) for r in
                  (header_store.current(exclude_merge=merge_id).collect()
                   if header_store.exists() else [])}
@@ -291,10 +292,13 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
         changed = [r for r in firsts if r["file"] not in known or r["line_no"] < known[r["file"]][0]]
         headers = {f: v[1] for f, v in known.items()}
         headers.update({r["file"]: r["line"] for r in changed})
-        changed_files = [r["file"] for r in changed]
-        redo = (lines_store.before(batch_id, batch, keys=files.where(F.col("file").isin(changed_files)))
-                .where(F.col("file").isin(changed_files)) if changed else batch.limit(0))
-        todo = batch.select("file", "line_no", "line").unionByName(redo)
+        replaced = [(r["file"], text) for r in changed if r["file"] in known and known[r["file"]][1] != r["line"]
+                    for text in (known[r["file"]][1], r["line"])]
+        redo = batch.limit(0)
+        if replaced:
+            texts = spark.createDataFrame(replaced, "file string, line string")
+            redo = lines_store.before(batch_id, batch, keys=texts.select("file")).join(texts, ["file", "line"], "left_semi")
+        todo = batch.select("file", "line_no", "line").unionByName(redo.select("file", "line_no", "line"))
         classified = ln.classify(todo, headers).persist()
         if not lines_store.has(batch_id):
             lines_store.append(batch.select("file", "line_no", "line"), batch_id)
@@ -341,7 +345,10 @@ def ingested_lines(spark: SparkSession, root: str, file: str) -> DataFrame:
     """
     statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"],
                           ("file", "line_no")).current().where(F.col("file") == file)
-    typed = spark.read.parquet(f"{root}/typed/{file.removesuffix('.csv')}").withColumn("file", F.lit(file))
+    typed = BatchStore(spark, f"{root}/typed/{file.removesuffix('.csv')}", ["line_no"]).rows()
+    if typed is None:
+        raise FileNotFoundError(f"no accepted lines of {file} in {root}")
+    typed = typed.withColumn("file", F.lit(file))
     return _latest_per_line(typed, statuses, lambda s: s == "accepted").drop("file")
 
 
@@ -349,7 +356,9 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with their status under the latest headers."""
     statuses = KeyedTable(spark, f"{root}/status", ["file", "line_no", "status"],
                           ("file", "line_no")).current()
-    rows = spark.read.parquet(f"{root}/quarantine")
+    rows = BatchStore(spark, f"{root}/quarantine", ["file"]).rows()
+    if rows is None:
+        return spark.createDataFrame([], f"{LINES_SCHEMA}, status string")
     return _latest_per_line(rows, statuses, lambda s: s != "accepted")
 
 

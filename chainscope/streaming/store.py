@@ -1,12 +1,11 @@
 """Append-only row stores for the streaming jobs, bucketed by a lookup key.
 
-Rows are stored under ``root/batch=<id>/bucket=<b>`` with
+Rows are stored under ``root/batch=<id>/attempt=<a>/bucket=<b>`` with
 ``b = pmod(xxhash64(key), B)``.  A micro-batch looks up earlier rows only in
 the buckets its own keys fall into (partition pruning), so the work per batch
 follows the size of the batch rather than the length of the stream's history.
-A batch's rows become visible only when its write job commits, so a batch is
-fully present or absent; ``has`` looks at that batch's folder alone, so a
-replayed batch skips the write without reading the rest of the store.
+Only complete writes are read, so a batch is fully present or absent, and a
+replayed batch writes again what an interruption left incomplete.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainscope.sources import attempts
+
 DEFAULT_BUCKETS = 32
 WRITERS_PER_BUCKET = 4
 
@@ -33,26 +34,21 @@ class BatchStore:
         self.buckets = buckets
 
     def rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception:
-            return None
+        """All complete batches with their ``batch`` and ``bucket``; None if they hold no rows."""
+        # A write without rows has a marker and no bucket.
+        full = {path.rsplit("/", 1)[0] for path in attempts.matching(self.spark, f"{self.root}/batch=*/attempt=*/bucket=*")}
+        paths = [path for path in attempts.finished_attempts(self.spark, f"{self.root}/batch=*") if path in full]
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("attempt") if paths else None
 
     def has(self, batch_id: int) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.root}/batch={batch_id}")
-            return True
-        except Exception:
-            return False
+        return bool(attempts.finished_attempts(self.spark, f"{self.root}/batch={batch_id}"))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         # Clustering by bucket writes few files per bucket per batch; the salt
         # (the source partition) spreads a hot bucket over several writers.
         salt = F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_BUCKET))
-        (df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
-         .withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .repartition("bucket", salt)
-         .write.mode("append").partitionBy("batch", "bucket").parquet(self.root))
+        rows = df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets)).repartition("bucket", salt)
+        attempts.write_attempt(rows, f"{self.root}/batch={batch_id}", ("bucket",))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """Buckets that the key values in ``keys`` (same column order) fall into."""

@@ -2,7 +2,11 @@
 
 import os
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
+
+from chainscope.sources import attempts
 from chainscope.streaming import jobs
 
 
@@ -75,3 +79,46 @@ def test_daily_features_outputs_before_transactions(spark, tmp_path):
     assert row["number_transactions"] == 3
     assert row["volume_transacted_btc"] == d("15.00000000")
     assert row["number_blocks"] == 1 and row["combined_block_difficulty_per_day"] == 2.5
+
+
+def _interrupt(monkeypatch, at):
+    """Stops the job within its write number ``at``: one of its files and the marker are missing then."""
+    write, calls = attempts.write_attempt, []
+
+    def broken(df, folder, partition_by=()):
+        write(df, folder, partition_by)
+        calls.append(folder)
+        if len(calls) == at:
+            for path in [*Path(folder).rglob("_SUCCESS"), *list(Path(folder).rglob("*.parquet"))[:1]]:
+                path.unlink()
+            raise OSError("stopped by the test")
+
+    monkeypatch.setattr(attempts, "write_attempt", broken)
+
+
+@pytest.mark.parametrize("job, at", [("monthly", 1), ("features", 2), ("features", 3), ("features", 4),
+                                     ("donations", 1), ("donations", 5), ("donations", 6), ("lines", 1), ("lines", 4)])
+def test_a_batch_that_was_interrupted_is_completed(spark, tmp_path, monkeypatch, job, at):
+    tx, vout, vin, blocks, lines, root = (str(tmp_path / n) for n in ("tx", "vout", "vin", "blocks", "lines", "out"))
+    d = Decimal
+    # Made-up rows.
+    _land(spark, [("t1", "b", 1230768000, 1, 1), ("t2", "b", 1230854400, 1, 1)], jobs.TRANSACTIONS_SCHEMA, tx)
+    _land(spark, [("t1", d(3), 0, "{A}"), ("t1", d(7), 1, "{B}"), ("t2", d(1), 0, "{T}")], jobs.VOUT_SCHEMA, vout)
+    _land(spark, [("t2", "t1", 0), ("t2", "t1", 1)], jobs.VIN_SCHEMA, vin)
+    _land(spark, [(0, "h0", 1230768000, 2.5), (1, "h1", 1230854400, 2.5)], jobs.BLOCKS_SCHEMA, blocks)
+    _land(spark, [("vin.csv", 0, "txid,tx_hash,vout"), ("vin.csv", 1, "a,b,1"), ("vin.csv", 2, "a,b")], jobs.LINES_SCHEMA, lines)
+    run, columns, expected = {
+        "monthly": (lambda: jobs.run_monthly_transactions_stream(spark, tx, root), ["month", "number_transactions"], [("2009-01", 2)]),
+        "features": (lambda: jobs.run_daily_features_stream(spark, tx, vout, blocks, root, buckets=4),
+                     ["number_transactions", "volume_transacted_btc"], [(1, d(1)), (1, d(10))]),
+        "donations": (lambda: jobs.run_donations_stream(spark, vout, vin, "T", root, buckets=4), ["address", "total_btc"], [("{A}", d(3)), ("{B}", d(7))]),
+        "lines": (lambda: jobs.run_raw_lines_ingest(spark, lines, root), ["line_no", "status"], [(0, "header"), (1, "accepted"), (2, "wrong_field_count")]),
+    }[job]
+    with monkeypatch.context() as patched:
+        _interrupt(patched, at)
+        with pytest.raises(Exception, match="stopped by the test"):
+            run()
+    assert sorted(map(tuple, run().select(columns).collect())) == expected
+    if job == "lines":
+        assert jobs.ingested_lines(spark, root, "vin.csv").count() == 1
+        assert jobs.quarantined_lines(spark, root).count() == 2
