@@ -114,8 +114,7 @@ WHERE l.line <> h.header
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line except its file's header text, wherever that text recurs."""
     lines = Ledger(spark, tables_dir).ledger_lines
-    headers = ln.file_headers(lines)
-    return lines.where(~ln.is_header(headers)).select("file", "line_no", "line")
+    return ln.without_headers(lines).select("file", "line_no", "line")
 
 
 FIELD_COUNT_CHECK_SQL = f"""
@@ -129,8 +128,7 @@ def field_count_check(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Field count of every non-header line and whether its file allows it;
     failing lines go to a quarantine table."""
     lines = Ledger(spark, tables_dir).ledger_lines
-    headers = ln.file_headers(lines)
-    checked = (lines.where(~ln.is_header(headers))
+    checked = (ln.without_headers(lines)
                .withColumn("n_fields", field_count("line"))
                .withColumn("ok", F.coalesce(F.col("n_fields") == ln.required_fields(), F.lit(False))))
     path = output_dir or new_output_dir(spark, "field_count_quarantine")
@@ -238,9 +236,10 @@ def top_donors_from_lines(spark: SparkSession, tables_dir: str, target: str | No
     ledger = Ledger(spark, tables_dir)
     target = target if target is not None else ledger.address_of_owner()
     lines = ledger.ledger_lines
-    vout = ln.parsed(lines, "vout.csv").where(F.col("address") != "")
-    vout_all = ln.parsed(lines, "vout.csv")
-    vin = ln.parsed(lines, "vin.csv")
+    headers = ln.file_headers(lines)
+    vout_all = ln.parsed(lines, "vout.csv", headers)
+    vout = vout_all.where(F.col("address") != "")
+    vin = ln.parsed(lines, "vin.csv", headers)
     weighted = fl.weighted_funding_inputs(vout_all, vin, target)
     totals = (fl.resolve_inputs(weighted, vout).where(F.col("address").isNotNull())
               .groupBy("address")

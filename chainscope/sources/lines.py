@@ -6,10 +6,9 @@ line number; the same text recurs inside the file and is removed wherever it
 appears.  Lines are split on every comma, so a multi-signature address (which
 holds a comma) makes its line one field too long.
 
-Header texts are found with one aggregation that returns one row per file;
-they then become a literal map in the classification expression, so the
-classification is a narrow, codegen-friendly projection with no join on the
-(few, hot) file names.
+Header texts are a stored table of one row per file, joined to the lines.  The
+planner knows its size: for the usual few files it is broadcast, and the lines
+aren't shuffled by their (few, hot) file names; any number of files works.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from chainscope.functions.text import (
     split_fields,
     trim_space,
 )
+from chainscope.session import stored
 
 # Fields per line that each export file must have.
 REQUIRED_FIELDS = {
@@ -35,41 +35,32 @@ REQUIRED_FIELDS = {
     "vin.csv": 3,
     "prices.csv": 7,
 }
-MAX_FILES = 10_000
 STATUSES = ("header", "wrong_field_count", "bad_value", "accepted")
 
 
-def file_headers(lines: DataFrame) -> dict[str, str]:
-    """Header text per file: the line at the file's lowest line_no.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(``file``, ``header``): the text of each file's lowest line_no.
 
-    First the lowest line number per file is found from the two small key
-    columns; then only those lines are read, through a filter on
-    (file, line_no) that Parquet row-group statistics can skip on, so the
-    line text is not read a second time in full.
+    The lowest line numbers are found from the two small key columns.  The
+    texts are then read with a range filter on line_no, which Parquet
+    statistics can skip on, and an exact join.
     """
-    firsts = (lines.groupBy("file").agg(F.min("line_no").alias("line_no"))
-              .limit(MAX_FILES + 1).collect())
-    if len(firsts) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} distinct export files")
-    if not firsts:
-        return {}
-    wanted = None
-    for r in firsts:
-        cond = (F.col("file") == r["file"]) & (F.col("line_no") == r["line_no"])
-        wanted = cond if wanted is None else wanted | cond
+    firsts = stored(lines.where(F.col("file").isNotNull()).groupBy("file").agg(F.min("line_no").alias("line_no")), "first_lines")
+    low, high = firsts.agg(F.min("line_no"), F.max("line_no")).first()
+    near = lines.where(F.col("line_no").between(low, high)).select("file", "line_no", "line")
     # Rows sharing file and line_no are copies, so any one of them will do.
-    rows = lines.where(wanted).groupBy("file").agg(F.first("line").alias("header")).collect()
-    return {r["file"]: r["header"] for r in rows}
+    return stored(near.join(firsts, ["file", "line_no"]).groupBy("file").agg(F.first("line").alias("header")), "file_headers")
 
 
-def header_text(headers: dict[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*[x for k, v in headers.items()
-                                           for x in (F.lit(k), F.lit(v))]), F.col("file")) \
-        if headers else F.lit(None).cast("string")
+def _with_headers(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, Column]:
+    """The lines with their file's header text, and whether a line equals it."""
+    return lines.join(headers, "file", "left"), F.coalesce(F.col("line") == F.col("header"), F.lit(False))
 
 
-def is_header(headers: dict[str, str]) -> Column:
-    return F.coalesce(F.col("line") == header_text(headers), F.lit(False))
+def without_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """All lines but those that equal their file's header."""
+    joined, is_header = _with_headers(lines, file_headers(lines) if headers is None else headers)
+    return joined.where(~is_header).select(lines.columns)
 
 
 def required_fields() -> Column:
@@ -97,25 +88,22 @@ def values_ok(parts: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
-def classify(lines: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+def classify(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Adds ``n_fields`` and ``status`` (header, wrong_field_count, bad_value, accepted)."""
-    headers = file_headers(lines) if headers is None else headers
+    joined, is_header = _with_headers(lines, file_headers(lines) if headers is None else headers)
     parts = split_fields("line")
     n = field_count("line")
-    status = (F.when(is_header(headers), "header")
+    status = (F.when(is_header, "header")
               .when(~F.coalesce(n == required_fields(), F.lit(False)), "wrong_field_count")
               .when(~values_ok(parts), "bad_value")
               .otherwise("accepted"))
-    return lines.withColumn("n_fields", n).withColumn("status", status)
+    return joined.select(*lines.columns, n.alias("n_fields"), status.alias("status"))
 
 
-def accepted(lines: DataFrame, file: str, headers: dict[str, str] | None = None) -> DataFrame:
+def accepted(lines: DataFrame, file: str, headers: DataFrame | None = None) -> DataFrame:
     """Accepted lines of one export file (file filter first, so it prunes early)."""
     one = lines.where(F.col("file") == file)
-    if headers is None:
-        headers = file_headers(one)
-    return classify(one, {file: headers[file]} if file in headers else {}).where(
-        F.col("status") == "accepted")
+    return classify(one, headers).where(F.col("status") == "accepted")
 
 
 def _truncated_seconds(text: Column) -> Column:
@@ -168,6 +156,6 @@ PARSERS = {
 }
 
 
-def parsed(lines: DataFrame, file: str, headers: dict[str, str] | None = None) -> DataFrame:
+def parsed(lines: DataFrame, file: str, headers: DataFrame | None = None) -> DataFrame:
     """Typed rows of one export file's accepted lines."""
     return PARSERS[file](accepted(lines, file, headers))

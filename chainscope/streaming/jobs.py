@@ -284,19 +284,16 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
             return
         merge_id = f"batch-{batch_id}"
         batch = batch.persist()
-        known = {r["file"]: (r["line_no"], r["line"]) for r in
-                 (header_store.current(exclude_merge=merge_id).collect()
-                  if header_store.exists() else [])}
-        firsts = batch.groupBy("file").agg(F.min_by("line", "line_no").alias("line"),
-                                           F.min("line_no").alias("line_no")).collect()
-        changed = [r for r in firsts if r["file"] not in known or r["line_no"] < known[r["file"]][0]]
-        headers = {f: v[1] for f, v in known.items()}
-        headers.update({r["file"]: r["line"] for r in changed})
-        replaced = [(r["file"], text) for r in changed if r["file"] in known and known[r["file"]][1] != r["line"]
-                    for text in (known[r["file"]][1], r["line"])]
+        known = (header_store.current(exclude_merge=merge_id) if header_store.exists()
+                 else spark.createDataFrame([], LINES_SCHEMA))
+        firsts = batch.groupBy("file").agg(F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line"))
+        changed = (firsts.join(known.toDF("file", "old_line_no", "old_line"), "file", "left")
+                   .where("old_line_no is null or line_no < old_line_no").persist())
+        headers = (known.join(changed, "file", "left_anti").unionByName(changed.select(known.columns))
+                   .select("file", F.col("line").alias("header")))
+        texts = changed.where("old_line != line").select("file", F.explode(F.array("old_line", "line")).alias("line"))
         redo = batch.limit(0)
-        if replaced:
-            texts = spark.createDataFrame(replaced, "file string, line string")
+        if not texts.isEmpty():
             redo = lines_store.before(batch_id, batch, keys=texts.select("file")).join(texts, ["file", "line"], "left_semi")
         todo = batch.select("file", "line_no", "line").unionByName(redo.select("file", "line_no", "line"))
         classified = ln.classify(todo, headers).persist()
@@ -312,14 +309,11 @@ def run_raw_lines_ingest(spark: SparkSession, source: str, root: str,
                               .select("file", "line_no", "line", "status"), batch_id)
         statuses.merge(classified.select("file", "line_no", "status"),
                        classified.select("file", "line_no"), merge_id)
-        if changed:
-            new_headers = spark.createDataFrame(
-                [(r["file"], r["line_no"], r["line"]) for r in changed],
-                "file string, line_no bigint, line string")
-            header_store.merge(new_headers, new_headers.select("file"), merge_id)
+        if not changed.isEmpty():
+            header_store.merge(changed.select(known.columns), changed.select("file"), merge_id)
         done.append(spark.createDataFrame([(batch_id,)], "done_batch bigint"), batch_id)
-        classified.unpersist()
-        batch.unpersist()
+        for df in (classified, changed, batch):
+            df.unpersist()
 
     _run(_stream(spark, source, LINES_SCHEMA, files_per_batch), apply, f"{root}/_checkpoint")
     if not statuses.exists():

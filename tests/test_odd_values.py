@@ -63,3 +63,13 @@ def test_donor_joins_do_not_shuffle_the_ledger(spark, tmp_path):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and totals.count() == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_headers_of_very_many_export_files(spark):
+    from chainscope.sources.lines import without_headers
+
+    # Made-up export: 20,000 files of a header, a row and the header again.
+    lines = spark.range(60_000).selectExpr("concat('part-', id % 20000, '.csv') as file", "id div 20000 as line_no",
+                                           "if(id div 20000 = 1, 'a,b', concat('x,', id % 20000)) as line")
+    rest = without_headers(lines)
+    assert rest.count() == 20_000 and rest.where("line != 'a,b'").isEmpty()
