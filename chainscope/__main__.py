@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import argparse
 import ast
+import os
+
+from pyspark.sql import SparkSession
 
 from chainscope.plans import (
     activity,
@@ -56,7 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[])
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = local_session()
+    # spark-submit sets this variable; its master and settings hold then.
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = SparkSession.builder.appName("chainscope").getOrCreate() if submitted else local_session()
     result = table[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

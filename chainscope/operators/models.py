@@ -9,10 +9,12 @@ the same model however the input arrived.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainscope.functions.hashing import md5_bucket
@@ -44,8 +46,13 @@ def with_split(df: DataFrame, date_col: str = "date") -> DataFrame:
                                          "train").otherwise("test"))
 
 
+def without_nulls(df: DataFrame) -> DataFrame:
+    """Rows with no null field; NaN is a value."""
+    return df.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in df.columns]))
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows with no null field: vector assembly rejects nulls."""
+    """Rows that a model can be fitted on: no field is null or NaN."""
     return df.dropna(how="any")
 
 

@@ -51,7 +51,7 @@ WHERE COLUMNS(*) IS NOT NULL
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The linear (five) and forest (four) feature arrays with the label."""
-    rows = mdl.complete_rows(training_rows(Ledger(spark, tables_dir)))
+    rows = mdl.without_nulls(training_rows(Ledger(spark, tables_dir)))
     return mdl.feature_arrays(rows)
 
 

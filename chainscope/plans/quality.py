@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainscope.functions.text import add_braces, strip_braces, trim_space
 from chainscope.operators import activity as act
 from chainscope.plans.activity import sql_month
-from chainscope.session import new_output_dir, shared_root
+from chainscope.session import new_output_dir, stored
 from chainscope.sources.tables import Ledger
 
 # Table and the key whose conflicting rows the duplicate report counts.
@@ -83,10 +83,9 @@ def stale_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = ledger.blocks.select("height", "hash", "time").distinct()
     contested = (blocks.groupBy("height").agg(F.count_distinct("hash").alias("k"))
                  .where(F.col("k") >= 2).select("height"))
-    # Contested blocks are few; stored once, they drive both the transaction
-    # filter and the result without re-reading the blocks table.
-    shared_root(spark)
-    cb = blocks.join(contested, "height", "left_semi").checkpoint()
+    # Contested blocks are few; the planner sees the size of the stored table,
+    # so the transactions are filtered by it before they are shuffled.
+    cb = stored(blocks.join(contested, "height", "left_semi"), "contested_blocks")
     tx = (ledger.transactions.select("tx_hash", "block_hash")
           .join(cb.select(F.col("hash").alias("block_hash")), "block_hash", "left_semi")
           .groupBy("block_hash").agg(F.count_distinct("tx_hash").alias("n_transactions")))

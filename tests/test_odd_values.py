@@ -73,3 +73,11 @@ def test_headers_of_very_many_export_files(spark):
                                            "if(id div 20000 = 1, 'a,b', concat('x,', id % 20000)) as line")
     rest = without_headers(lines)
     assert rest.count() == 20_000 and rest.where("line != 'a,b'").isEmpty()
+
+
+def test_only_nulls_make_a_row_incomplete_but_fits_leave_out_nan_too(spark):
+    from chainscope.operators.models import complete_rows, without_nulls
+
+    rows = spark.createDataFrame([(1, 2.0), (2, float("nan")), (3, None)], "id int, x double")
+    assert sorted(r["id"] for r in without_nulls(rows).collect()) == [1, 2]
+    assert [r["id"] for r in complete_rows(rows).collect()] == [1]
