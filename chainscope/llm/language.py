@@ -134,6 +134,11 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", k
     return map_texts(df, text, score, [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())], keep)
 
 
+def mark_letters(df: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``has_letter``; null has none."""
+    return map_texts(df, text, lambda texts: [pa.array(_ngrams(texts)[2] > 0)], [T.StructField("has_letter", T.BooleanType())])
+
+
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out third of them."""
     documents = table(spark, tables_dir, "documents").withColumn("held_out", fold("doc_id", 3) == 1)

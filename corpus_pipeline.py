@@ -1,6 +1,6 @@
 """From raw documents to a training mix: five stages, each stored before the next one reads it.
 
-Texts without a language are left out, recurring lines are removed, one
+Texts without a letter are left out, recurring lines are removed, one
 document of each group of near-duplicates stays, documents with benchmark
 passages go, and the sources are mixed to their target weights.  Every stage
 takes null values in any column, repeated rows, empty tables and further
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainscope.llm.boilerplate import drop_recurring_lines
 from chainscope.llm.decontamination import contamination
-from chainscope.llm.language import UNDETERMINED, fit_language_model, identify_language
+from chainscope.llm.language import fit_language_model, identify_language, mark_letters
 from chainscope.llm.mixing import mix_sources
 from chainscope.llm.near_duplicates import near_duplicates
 from chainscope.llm.texts import stored, table
@@ -30,9 +30,13 @@ def _unpacked(df: DataFrame, columns: list[str]) -> list[F.Column]:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
-    found = identify_language(_packed(docs), fit_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(_unpacked(found, docs.columns))
+    """Documents whose language can be told; texts that are null or have no letter go.
+
+    Without any label to learn from no language can be told, and all texts with letters stay.
+    """
+    model = fit_language_model(docs)
+    found = identify_language(_packed(docs), model).where("score > 0") if model.languages else mark_letters(_packed(docs)).where("has_letter")
+    return found.select(_unpacked(found, docs.columns))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,3 +30,10 @@ def test_stages(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, folder)
         assert empty.count() == 0
+
+
+def test_texts_stay_when_no_language_is_labelled(spark, tmp_path):
+    texts = ["some words", "другие слова", "12 !", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts[:2])
