@@ -180,10 +180,11 @@ def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFra
 
 
 def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each row of ``df``: ``id``, ``fingerprint`` (of the text), ``n_shingles``, ``component_id``, ``kept``.
+    """One row for each row of ``df``: ``id``, ``fingerprint`` (of the text), ``n_shingles``, ``root``, ``component_id``, ``kept``.
 
     Documents are linked if their sets of ``width``-word shingles share
-    ``percent`` of their union.  ``component_id`` is the smallest id that a
+    ``percent`` of their union.  ``root`` is the group's own key, whatever ids
+    its documents have; it is null without words.  ``component_id`` is the smallest id that a
     document reaches by links, and the document that has it is ``kept``.
     Documents without words have an empty set, are linked with nothing and
     kept.  A null id is no candidate for the smallest unless all are null.
@@ -197,10 +198,10 @@ def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text
         named = nodes.select("digest", "node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         named = keep(named, "named-nodes")
         smallest = named.groupBy("root").agg(F.min("first_id").alias("component"))
-        component = keep(named.join(smallest, "root").select("digest", "component"), "components")
+        component = keep(named.join(smallest, "root").select("digest", "root", "component"), "components")
         found = prints.select("id", "fingerprint", "n_shingles", "digest").join(component, "digest", "left")
         own = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component"))
-        return stored(found.select("id", "fingerprint", "n_shingles", own.alias("component_id"), F.col("id").eqNullSafe(own).alias("kept")), "groups")
+        return stored(found.select("id", "fingerprint", "n_shingles", "root", own.alias("component_id"), F.col("id").eqNullSafe(own).alias("kept")), "groups")
 
 
 def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFrame:

@@ -49,10 +49,15 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; of repeated rows, one."""
+    """The document with the smallest id of each group; of repeated rows, one.
+
+    Ids may be null or repeated: texts of different groups stay whatever their ids are.
+    """
     keys = [F.xxhash64(F.col("doc_id").isNull(), "doc_id").alias("key"), F.xxhash64("text").alias("fingerprint")]
-    groups = near_duplicates(docs).where("kept").select(F.xxhash64(F.col("id").isNull(), "id").alias("key"), "fingerprint")
-    first = stored(groups.groupBy("key").agg(F.min("fingerprint").alias("fingerprint")), "kept-documents")
+    groups = near_duplicates(docs).where("kept").select("root", F.xxhash64(F.col("id").isNull(), "id").alias("key"), "fingerprint")
+    # The kept rows of a group have one id.  Texts without words are in no group and stay.
+    alone = F.when(F.col("root").isNull(), F.col("fingerprint"))
+    first = stored(groups.groupBy("root", "key", alone).agg(F.min("fingerprint").alias("fingerprint")).select("key", "fingerprint"), "kept-documents")
     rows = _packed(docs).select("row", "text", *keys).join(first.hint("merge"), ["key", "fingerprint"])
     turn = F.row_number().over(Window.partitionBy("key", "fingerprint").orderBy("key"))
     return rows.withColumn("turn", turn).where("turn = 1").select(_unpacked(rows, docs.columns))

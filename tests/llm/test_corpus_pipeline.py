@@ -37,3 +37,11 @@ def test_texts_stay_when_no_language_is_labelled(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert sorted(r.text for r in kept.collect()) == sorted(texts[:2])
+
+
+def test_one_text_of_each_group_stays_whatever_the_ids(spark, tmp_path):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    rows = [(None, text(1)), (None, text(2)), (None, text(3)), (None, text(3) + " end"), (5, text(4)), (5, text(5)), (5, text(5)), (6, text(4)), (None, text(5))]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == [(0, text(1)), (0, text(2)), (0, text(3)), (5, text(4)), (5, text(5))]
