@@ -33,29 +33,36 @@ HIDDEN = frozenset("head title template noscript iframe object svg math canvas a
 RAW = frozenset("script style textarea xmp".split())
 # Elements for parts beside the article.
 BESIDE = frozenset("nav footer aside form button dialog menu".split())
-# Words in class names, ids and roles that mark parts beside the article.
+# Words in class names, ids and roles that hint at parts beside the article.
 BESIDE_NAMES = frozenset("ad ads adsense advert advertisement advertising advertorial alert banner breadcrumb breadcrumbs byline comment "
                          "commentlist comments consent cookie cookies copyright discussion disqus dialog footer form gdpr header login masthead "
                          "menu modal nav navbar navigation newsletter notice popup promo promotion recommended related reply replies respond "
                          "search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split())
+# Those for texts by readers, which are as long and as full of punctuation as an article.
+READERS_NAMES = frozenset("comment commentlist comments disqus replies reply respond".split())
+# A part with such a name is the article's own from so many characters in punctuated blocks on, or from this share of the page's.
+MUCH_TEXT, MUCH_OF_PAGE, NEARLY_ALL = 500, 1 / 6, 0.9
 # Start tags that end an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 TEXT_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tr td th caption header hgroup".split())
+NEVER_BESIDE = frozenset("html body main p h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
 def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's text blocks in order, each with its path; without hidden parts and parts marked as beside the article."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    path: list[tuple[str, bool]] = []  # label and whether its text is left out
+    """The page's text blocks in order, each with its path; without hidden parts and parts beside the article."""
+    found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+    path: list[tuple[str, bool, tuple[int, ...]]] = []  # label, whether its text is left out, and the named parts it is in
+    readers: list[bool] = []  # for each part named as beside the article: whether the name is one for readers' texts
+    holds_title: list[bool] = []  # and whether the page's title or article is in it
     text: list[str] = []
 
     def close() -> None:
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line and not (path and path[-1][1]):
-            found.append((tuple(label for label, _ in path), line))
+            found.append((tuple(label for label, *_ in path), line, path[-1][2] if path else ()))
 
     at, end = 0, len(html)
     while at < end:
@@ -84,16 +91,33 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             if tag in VOID:
                 continue
             names = " ".join("".join(n) for n in NAMES.findall(attributes or "")).lower()
-            inner = any(label.split(".")[0] in ("article", "main") for label, _ in path)
+            inner = any(label.split(".")[0] in ("article", "main") for label, *_ in path)
             aside = tag in HIDDEN or tag in BESIDE or (tag == "header" and not inner)
-            if tag not in ("html", "body", "article", "main", "h1", "p"):
-                aside |= not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            elif tag == "article":
-                aside |= "comment" in names
+            parts = path[-1][2] if path else ()
+            hints = set() if tag in NEVER_BESIDE else BESIDE_NAMES.intersection(re.split(r"[^a-z]+", names))
+            if tag == "article":
+                hints = {"comment"} if "comment" in names else set()
+            if tag in ("h1", "main", "article") and not hints:
+                for part in parts:
+                    holds_title[part] = True
+            if hints:
+                parts = (*parts, len(readers))
+                readers.append(not READERS_NAMES.isdisjoint(hints))
+                holds_title.append(False)
             label = tag if tag in TEXT_PARTS else ".".join([tag, *re.sub(r"\d+", "0", names).split()])
-            path.append((label, aside or bool(path and path[-1][1])))
+            path.append((label, aside or bool(path and path[-1][1]), parts))
     close()
-    return found
+
+    prose = [0] * len(readers)
+    whole = 0
+    for _, line, parts in found:
+        if PUNCTUATION.search(line):
+            whole += len(line)
+            for part in parts:
+                prose[part] += len(line)
+    own = [title or (n > NEARLY_ALL * whole if by_readers else n >= min(MUCH_TEXT, MUCH_OF_PAGE * whole) and n > 0)
+           for title, by_readers, n in zip(holds_title, readers, prose)]
+    return [(labels, line) for labels, line, parts in found if all(own[part] for part in parts)]
 
 
 def main_text(html: str | None, threshold: float = 0.25) -> str:

@@ -155,6 +155,11 @@ def test_article_of_a_page(spark):
     assert [r.text for r in pages.extract_text(df).orderBy("page_id").collect()] == ["\n\n".join(lines), "", "", "cut"]
 
 
+def test_names_alone_do_not_drop_an_article():
+    p = lambda k: f"Part {k} has a sentence, or two, that say something. They belong to the article, all of them."
+    assert pages.main_text(f"<div class='content has-sidebar'><p>{p(1)}<p>{p(2)}</div>") == f"{p(1)}\n\n{p(2)}"
+
+
 def test_languages(spark):
     samples = {"aa": "the quick brown fox jumps over this lazy dog", "bb": "der schnelle braune fuchs springt über den faulen hund"}
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), k) for i, (k, t) in enumerate(list(samples.items()) * 40)]
