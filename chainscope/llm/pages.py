@@ -4,7 +4,8 @@ Every text block of a page has a path of tags from the root.  Blocks of an
 article share a few paths, and these hold much text and punctuation a block;
 menus and notices don't.  The ratios of text and punctuation are summed by
 path, smoothed over neighbouring blocks, fused and compared with a threshold.
-The part of the page that holds most of the accepted text is the article.
+The page's article or main element is the article; without one it is the part
+of the page that holds most of the accepted text.
 """
 
 from __future__ import annotations
@@ -139,17 +140,23 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
         fused[path] += (r * s) ** 0.5 / totals[path][2]
     least = threshold * max(fused.values())
 
+    def in_article(path: tuple[str, ...]) -> bool:
+        return any(label.split(".")[0] in ("article", "main") for label in path)
+
     def place(path: tuple[str, ...]) -> tuple[str, ...]:
-        """The part of the page that a block stands in: its path up to paragraphs, headings, lists and tables."""
+        """The part of the page that a block stands in: the article or main element, or its path up to paragraphs, headings, lists and tables."""
+        for k, label in enumerate(path):
+            if label.split(".")[0] in ("article", "main"):
+                return path[:k + 1]
         return path[:next((k for k, label in enumerate(path) if label in TEXT_PARTS), len(path))]
 
     held: dict[tuple, float] = defaultdict(float)
     for path, total in totals.items():
-        if fused[path] >= least:
+        if fused[path] >= least or in_article(path):
             held[place(path)] += total[0]
-    article = max(held, key=lambda p: (any(label.split(".")[0] in ("article", "main") for label in p), held[p]))
+    article = max(held, key=lambda p: (in_article(p), held[p]))
     kept = [line for path, line in blocks if place(path) == article or (fused[path] >= least and path[:len(article)] == article)
-            or (fused[path] >= least and article[:-1] == place(path)[:-1] and not any(x.startswith(("article", "main")) for x in article))]
+            or (fused[path] >= least and article[:-1] == place(path)[:-1] and not in_article(article))]
     return "\n\n".join(kept)
 
 

@@ -155,8 +155,15 @@ def test_article_of_a_page(spark):
     assert [r.text for r in pages.extract_text(df).orderBy("page_id").collect()] == ["\n\n".join(lines), "", "", "cut"]
 
 
-def test_names_alone_do_not_drop_an_article():
+def test_all_parts_of_an_article_stay():
     p = lambda k: f"Part {k} has a sentence, or two, that say something. They belong to the article, all of them."
+    parts = f"<div class=intro><p>{p(1)}<p>{p(2)}</div><section id=methods><h2 id=related-work>Work</h2><p>{p(3)}</section><section id=discussion><p>{p(4)}</section>"
+    beside = "<div class=share>Share this</div><div class=comments><p>I think, as a reader, that this is fine. Really.</div>"
+    lines = ["Title", p(1), p(2), "Work", p(3), p(4)]
+    for tag in ("article", "main"):
+        page = f"<body><div class=ad>Buy this, now.</div><{tag}><header class=entry-header><h1>Title</h1></header>{parts}{beside}</{tag}>"
+        assert pages.main_text(page).split("\n\n") == lines
+    assert pages.main_text("<div class=ad>Buy this, now. It is good.</div><article><h1>Title</h1><p>Short.</article>") == "Title\n\nShort."
     assert pages.main_text(f"<div class='content has-sidebar'><p>{p(1)}<p>{p(2)}</div>") == f"{p(1)}\n\n{p(2)}"
 
 
