@@ -145,6 +145,23 @@ def test_recurring_lines_keep_their_first_place(spark):
     assert [r.text for r in rows[6:]] == texts[6:]
 
 
+def test_passages_within_lines_and_mostly_shared_documents(spark):
+    sentence = lambda k, n=9: " ".join(words(n, k, 9999)) + "."
+    passage = " ".join(sentence(k) for k in range(3))
+    within = [f"{sentence(10 + k)} {sentence(20 + k)} {passage} {sentence(30 + k)} {sentence(40 + k)}" for k in range(2)]
+    long = " ".join(words(20, 50, 9999))
+    pair = [f"{sentence(60 + k)}\n{long}\n{sentence(70 + k)}" for k in range(2)]
+    shared = "\n".join(sentence(100 + k) for k in range(20))
+    mostly = [f"{shared}\n{sentence(200 + k)}" for k in range(5)]
+    edited = "\n".join(sentence(300 + k, 15) for k in range(9))
+    texts = [*within, *pair, *mostly, edited, edited + "\n" + sentence(400)]
+    rows = [r.text for r in boilerplate.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows[:2] == [within[0], within[1].replace(passage + " ", "")]
+    assert rows[2:4] == [pair[0], pair[1].replace(long + "\n", "")]
+    assert rows[4:9] == [mostly[0], *(sentence(200 + k) for k in range(1, 5))]
+    assert rows[9:] == texts[9:]
+
+
 def test_article_of_a_page(spark):
     body = "".join(f"<p>Sentence {k}, which is long enough to be &amp; stay<br>part of the article.</p>" for k in range(4))
     page = f"""<html><head><title>T</title><script>"</p>"</script></head><body><nav><a>Home</a></nav><div class="cookie-notice">We use cookies.</div>
