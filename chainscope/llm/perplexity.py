@@ -3,8 +3,9 @@
 The probability of a token mixes the maximum-likelihood estimates of the
 bigram, the unigram and a uniform distribution.  The weights depend on how
 often the preceding token was seen.  They are learned by expectation-
-maximisation on the training tokens, each predicted from the counts without
-itself, so every count serves as held-out data once.
+maximisation on a part of the training texts, predicted from the counts of the
+others.  A hash of the text chooses the part, so copies of a text are never on
+both sides and don't make bigrams look more reliable than they are.
 
 Texts are handled in blocks.  A block asks for the counts of its distinct
 tokens and bigrams, and the requests of all blocks are summed up by ranges of
@@ -24,6 +25,8 @@ from chainscope.llm.texts import Scratch, fold, mix, slices, stored, table, text
 BLOCK_BYTES = 6_000_000
 # Tokens for each range of keys that is summed up at once.
 TOKENS_PER_RANGE = 2_000_000
+WEIGHT_PARTS = 5  # one of so many parts of the training texts is for learning the weights
+PRIOR_TOKENS = 10
 CONTEXTS = 24  # buckets of context frequency, by powers of two
 LEVELS = 64    # steps by which probabilities are told apart when weights are learned
 _END = np.uint64(2)
@@ -56,13 +59,15 @@ def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFra
                 held_out = part.column(1).to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)), pa.array([held_out], pa.list_(pa.bool_())),
-                     pa.array([lengths.astype(np.int32).tobytes()]), pa.array([distinct.tobytes()]), pa.array([_packed(places.astype(np.int32))]),
-                     pa.array([len(tokens)]), pa.array([int(lengths[~np.array(held_out, bool)].sum())])],
-                    ["ids", "held_out", "lengths", "distinct", "places", "tokens", "training_tokens"])
+                     pa.array([part.column(3).to_pylist()], pa.list_(pa.bool_())), pa.array([lengths.astype(np.int32).tobytes()]), pa.array([distinct.tobytes()]), pa.array([_packed(places.astype(np.int32))]),
+                     pa.array([len(tokens)]), pa.array([int(lengths[~np.array(held_out, bool)].sum())]),
+                     pa.array([int(lengths[np.array(part.column(3).to_pylist(), bool)].sum())])],
+                    ["ids", "held_out", "for_weights", "lengths", "distinct", "places", "tokens", "training_tokens", "weight_tokens"])
 
-    rows = df.select(identifier, held_out, text)
-    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, lengths binary, distinct binary, places binary, "
-                                 "tokens long, training_tokens long")
+    for_weights = ~F.coalesce(held_out, F.lit(False)) & (F.pmod(F.xxhash64(F.lower(text)), F.lit(WEIGHT_PARTS)) == 0)
+    rows = df.select(identifier, held_out, text, for_weights)
+    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, for_weights array<boolean>, lengths binary, "
+                                 "distinct binary, places binary, tokens long, training_tokens long, weight_tokens long")
 
 
 def _one_by_one(batch: pa.RecordBatch):
@@ -83,47 +88,62 @@ def _keys(lengths: bytes, distinct: bytes, places: bytes, held_out: list) -> tup
 
 
 def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """For each block and range, the training counts of its distinct keys in order; and the range's distinct tokens."""
+    """For each block and range, the training counts of its distinct keys in order; and the range's distinct tokens.
+
+    ``apart`` has the counts in the texts for learning the weights, for keys that the block's own such texts use.
+    """
     shift = np.uint64(64 - (ranges.bit_length() - 1))
 
     def ask(batches):
         for batch in batches:
             for row in _one_by_one(batch):
-                block, *data = row.values()
-                keys, own, pair, training, _ = _keys(*data)
-                count = (np.bincount(own[training], minlength=len(keys)) + np.bincount(pair[training], minlength=len(keys))).astype(np.int32)
+                block, for_weights, *data = row.values()
+                keys, own, pair, training, length = _keys(*data)
+                count, apart = ((np.bincount(own[chosen], minlength=len(keys)) + np.bincount(pair[chosen], minlength=len(keys))).astype(np.int32)
+                                for chosen in (training, np.repeat(np.array(for_weights, bool), length)))
                 part = (keys >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(keys), np.int64)
                 cuts = np.searchsorted(part, np.arange(ranges + 1))
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
                     "part": full, "block": [block] * len(full), "keys": [_packed(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in full],
-                    "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full]})
+                    "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full],
+                    "apart": [_packed(apart[cuts[i]:cuts[i + 1]]) for i in full]})
 
     def add(asked: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
         counts = np.concatenate([_unpacked(c, np.int32) for c in asked["counts"]])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, counts, len(distinct))
-        answers = np.split(total[place].astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
+        apart = np.concatenate([_unpacked(c, np.int32) for c in asked["apart"]])
+        total, total_apart = np.bincount(place, counts, len(distinct)), np.bincount(place, apart, len(distinct))
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        answers = np.split(total[place].astype(np.int64), cuts)
+        answers_apart = np.split(np.where(apart > 0, total_apart[place], 0).astype(np.int64), cuts)
         known = np.zeros(len(asked), np.int64)
         known[0] = np.count_nonzero(total[distinct & _ODD == 0])
-        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "counts": [_packed(a) for a in answers], "known": known})
+        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "counts": [_packed(a) for a in answers],
+                             "apart": [_packed(a) for a in answers_apart], "known": known})
 
-    asked = blocks.select("block", "lengths", "distinct", "places", "held_out").mapInArrow(ask, "part long, block long, keys binary, counts binary")
-    return asked.groupBy("part").applyInPandas(add, "block long, part long, counts binary, known long")
+    asked = blocks.select("block", "for_weights", "lengths", "distinct", "places", "held_out").mapInArrow(
+        ask, "part long, block long, keys binary, counts binary, apart binary")
+    return asked.groupBy("part").applyInPandas(add, "block long, part long, counts binary, apart binary, known long")
 
 
-def _estimates(row: dict, tokens: int, deleted: bool) -> tuple[np.ndarray, ...]:
-    """Per token: context bucket, bigram and unigram estimates and the token's count; ``deleted``: without the token itself."""
-    keys, own, pair, training, length = _keys(row["lengths"], row["distinct"], row["places"], row["held_out"])
-    counts = np.concatenate([_unpacked(a["counts"], np.int64) for a in sorted(row["answers"], key=lambda a: a["part"])])
-    one = training.astype(np.int64) if deleted else 0
-    count = counts[own]
-    context = np.maximum(np.concatenate([counts[np.searchsorted(keys, [_END])], count[:-1]]) - one, 0)
-    both = np.maximum(counts[pair] - one, 0)
-    bucket = np.minimum(np.log2(context + 1).astype(int), CONTEXTS - 1)
-    single = np.maximum(count - one, 0) / max(tokens - (1 if deleted else 0), 1)
-    return bucket, np.minimum(both / np.maximum(context, 1), 1.0), single, count, training, length
+def _estimates(row: dict, tokens: int, weight_tokens: int = 0) -> tuple[np.ndarray, ...]:
+    """Per token: context bucket, bigram and unigram estimates, the token's count and whether it is for learning the weights; the lengths.
+
+    With ``weight_tokens``, their number, the estimates are those without the texts for learning the weights.
+    """
+    keys, own, pair, _, length = _keys(row["lengths"], row["distinct"], row["places"], row["held_out"])
+    answers = sorted(row["answers"], key=lambda a: a["part"])
+    counts = np.concatenate([_unpacked(a["counts"], np.int64) for a in answers])
+    if weight_tokens:
+        counts = counts - np.concatenate([_unpacked(a["apart"], np.int64) for a in answers])
+    count, rest = counts[own], max(tokens - weight_tokens, 1)
+    context = np.concatenate([counts[np.searchsorted(keys, [_END])], count[:-1]])
+    # Buckets are those of all counts, so that the most frequent contexts have weights too.
+    bucket = np.minimum(np.log2(context * (max(tokens, 1) / rest) + 1).astype(int), CONTEXTS - 1)
+    for_weights = np.repeat(np.array(row["for_weights"], bool), length)
+    return bucket, np.minimum(counts[pair] / np.maximum(context, 1), 1.0), count / rest, count, for_weights, length
 
 
 def _level(p: np.ndarray) -> np.ndarray:
@@ -133,13 +153,14 @@ def _level(p: np.ndarray) -> np.ndarray:
 
 def learn_weights(bucket: np.ndarray, pair: np.ndarray, single: np.ndarray, n: np.ndarray, uniform: float) -> np.ndarray:
     """The weights of the three estimates for each context bucket, by expectation-maximisation."""
-    weights = np.tile([0.3, 0.6, 0.1], (CONTEXTS, 1))
+    start = np.array([0.3, 0.6, 0.1])
+    weights = np.tile(start, (CONTEXTS, 1))
     p = np.column_stack([pair, single, np.full(len(pair), uniform)])
     for _ in range(100):
         share = weights[bucket] * p
         share *= (n / share.sum(axis=1))[:, None]
-        # A little of everything, so that no known or unknown token is impossible.
-        total = np.full((CONTEXTS, 3), 1e-3)
+        # The first weights count as a few tokens, so that buckets with little or no evidence stay near them and no token is impossible.
+        total = np.tile(PRIOR_TOKENS * start, (CONTEXTS, 1))
         np.add.at(total, bucket, share)
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
@@ -157,19 +178,19 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
     kind = df.schema[identifier].dataType.simpleString()
     with Scratch(df.sparkSession, "language-model") as keep:
         blocks = keep(_blocks(df, identifier, text, held_out).withColumn("block", F.monotonically_increasing_id()), "blocks")
-        size, tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("training_tokens")).first())
+        size, tokens, weight_tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("training_tokens"), F.sum("weight_tokens")).first())
         ranges = 1 << max(0, int(np.ceil(np.log2(max(1, size / TOKENS_PER_RANGE)))))
         answers = keep(_counts(blocks, ranges), "counts")
         known = answers.agg(F.sum("known")).first()[0] or 0
-        grouped = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
+        grouped = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "apart")).alias("answers"))
         counted = keep(blocks.join(grouped.hint("merge"), "block"), "counted-blocks")
         uniform = 1 / (known + 1)
 
         def tally(batches):
             for batch in batches:
                 for row in _one_by_one(batch):
-                    bucket, pair, single, _, training, _ = _estimates(row, tokens, deleted=True)
-                    place = ((bucket * LEVELS + _level(pair)) * LEVELS + _level(single))[training]
+                    bucket, pair, single, _, for_weights, _ = _estimates(row, tokens, weight_tokens)
+                    place = ((bucket * LEVELS + _level(pair)) * LEVELS + _level(single))[for_weights]
                     n = np.bincount(place)
                     yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(n), "n": n[n > 0]})
 
@@ -181,7 +202,7 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
         def score(batches):
             for batch in batches:
                 for row in _one_by_one(batch):
-                    bucket, pair, single, count, _, length = _estimates(row, tokens, deleted=False)
+                    bucket, pair, single, count, _, length = _estimates(row, tokens)
                     w = weights[bucket]
                     begins = np.cumsum(length) - length
                     total = lambda x: np.add.reduceat(x, begins)

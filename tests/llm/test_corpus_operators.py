@@ -93,6 +93,13 @@ def test_log_probabilities(spark):
     assert perplexity.text_log_probabilities(df.limit(0)).count() == 0
 
 
+def test_copies_do_not_raise_the_weight_of_bigrams(spark):
+    texts = [" ".join(words(40, k % 30, 60)) for k in range(600)] + [" ".join(words(40, 1000 + k, 60)) for k in range(40)]
+    df = documents(spark, texts).withColumn("held_out", F.col("doc_id") >= 600)
+    new = perplexity.text_log_probabilities(df).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert new[0] > 1.03 * new[1]
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     r = random.Random(8)
     texts = []
