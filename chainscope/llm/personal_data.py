@@ -86,7 +86,7 @@ def _respelled(kind: str, span: str, random: np.random.Generator) -> str:
     if kind == "email":
         word = lambda: "".join(chr(97 + c) for c in random.integers(0, 26, random.integers(2, 10)))
         dot = pick(".", " dot ", " (dot) ", "[dot]", " . ")
-        at = pick(" at ", " (at) ", "[at]", " [at] ", "(at)", " @ ") if dot != "." or random.random() < 0.6 else "@"
+        at = pick(" (at) ", "[at]", " [at] ", "(at)", " @ ", " at " if "dot" in dot else "@")
         name = pick(word(), word() + pick(".", "_", dot) + word(), word() + str(random.integers(100)))
         return name + at + word() + dot + pick(word() + dot, "") + pick("com", "org", "net", "de", "fr", "es", "io", "co" + dot + "uk")
     numbers = re.findall("[0-9]+", digits)
@@ -138,12 +138,22 @@ def fit_span_model(labelled: list[tuple[str, list[Span]]], windows: int = 6000,
     return Tagger.train(texts, tags, 1 + len(KINDS), rounds=rounds, seed=seed)
 
 
+def _telling(text: np.ndarray) -> np.ndarray:
+    """Marks, in a text's character classes, what no span does without: a digit, an @, "dot", or "at" before a bracket."""
+    digit, at, *letters, round_, square = classes("0@dotat)]")
+    d, o, t, a, _ = letters
+    marks = (text == digit) | (text == at)
+    first, second, third = text[:-2], text[1:-1], text[2:]
+    marks[:-2] |= (first == d) & (second == o) & (third == t) | (first == a) & (second == t) & ((third == round_) | (third == square))
+    return marks
+
+
 def _plausible(kind: str, span: str) -> bool:
     """What any spelling of a kind must hold, as far as it can be checked."""
     numbers = re.findall("[0-9]+", span)
     digits = "".join(numbers)
     if kind == "email":
-        return re.search(r"\w.*(?:@|\bat\b).*\w.*(?:\.|\bdot\b).*\w", span, re.S | re.I) is not None
+        return len(span.split()) <= 12 and re.search(r"\w.*(@|at[)\]]|\bat\b.*dot).*\w", span, re.I) is not None
     if kind == "ip":
         return len(numbers) == 4 and all(len(n) < 4 and int(n) <= 255 for n in numbers)
     return 13 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
@@ -154,8 +164,8 @@ def find_personal_data(texts: list[str], model: Tagger | None) -> list[tuple[lis
     fixed = [pattern_spans(t) for t in texts]
     if model is None:
         return [(f, []) for f in fixed]
-    out = []
-    for text, own, spans in zip(texts, fixed, model.spans([classes(t) for t in texts])):
+    read, out = [classes(t) for t in texts], []
+    for text, own, spans in zip(texts, fixed, model.spans(read, [_telling(r) for r in read])):
         added = []
         for tag, start, end in spans:
             while start < end and text[start].isspace():

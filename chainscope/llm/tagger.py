@@ -187,10 +187,12 @@ class Tagger:
         total -= (np.arange(len(place)) * (2 * np.abs(total).max() + np.abs(gain).max() + 1)).repeat(size)
         return np.maximum.reduceat(total - np.minimum.accumulate(total - gain), place) > toll - 1e-3
 
-    def spans(self, texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
+    def spans(self, texts: list[np.ndarray], needed: list[np.ndarray] | None = None) -> list[list[tuple[int, int, int]]]:
         """(tag, start, end) of each text's tagged runs.
 
         A run that a window's border cuts is joined with its other part in the next window.
+        If only runs with certain characters matter, ``needed`` marks these in
+        each text; windows without one in them or in the next one are skipped.
         """
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         lengths = np.array([len(t) for t in texts], np.int64)
@@ -201,6 +203,13 @@ class Tagger:
         part = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
         first = np.maximum(part * CORE - MARGIN, 0)
         size = np.minimum((part + 1) * CORE + MARGIN, lengths[text]) - first
+        if needed is not None:
+            marked = np.logical_or.reduceat(np.append(np.concatenate(needed), False), (np.cumsum(lengths) - lengths)[text] + part * CORE)
+            marked[1:] |= marked[:-1].copy()
+            marked[:-1] |= marked[1:].copy()
+            text, first, size = text[marked], first[marked], size[marked]
+            if not len(text):
+                return found
         order = np.argsort(-size, kind="stable")
         text, first, size = text[order], first[order], size[order]
         place = np.cumsum(size) - size

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from chainscope.llm.personal_data import KINDS, _luhn, find_personal_data, fit_span_model, pattern_spans, personal_data
+from chainscope.llm.personal_data import (KINDS, _luhn, _plausible, _respelled, _telling, find_personal_data, fit_span_model,
+                                          pattern_spans, personal_data)
 from chainscope.llm.tagger import CORE, Tagger, classes
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -57,11 +58,28 @@ def test_held_out_texts_and_other_spellings(model):
     found = model.spans([classes(t) for t in texts])
     met = [any(KINDS[k - 1] == s[0] and a < s[2] and b > s[1] for k, a, b in f) for t, f in zip(texts, found) for s in pattern_spans(t)]
     assert len(met) > 200 and sum(met) > 0.95 * len(met)
-    shown = ["write to anna berg (at) webmail dot com soon", "call (020) 794-0958-12 or not", "the host 10[.]2[.]3[.]4 is"]
-    assert [a[0][0] for _, a in find_personal_data(shown, model)] == ["email", "phone", "ip"]
+    spelled, kinds, other = [], [], np.random.default_rng(3)
+    for text in texts:
+        for kind, start, end in pattern_spans(text)[:1]:
+            new = _respelled(kind, text[start:end], other)
+            if _plausible(kind, new) and not pattern_spans(new):
+                spelled.append(text[:start] + new + text[end:])
+                kinds.append(kind)
+    added = [any(k == kind for k, _, _ in a) for kind, (_, a) in zip(kinds, find_personal_data(spelled, model))]
+    assert len(added) > 80 and sum(added) > 0.8 * len(added)
     assert all(not added for _, added in find_personal_data(["", "we met at noon dot and all", "in 1998 there were 20 of 300"], model))
 
 
+def test_skipped_windows_hold_nothing(model):
+    r = random.Random(6)
+    texts = [" ".join(r.choice(["we met at home.", "dot", "abc " * r.randrange(300), made_up(r), "jo (at) mail.com"]) for _ in range(12)) for _ in range(40)]
+    every = [[(KINDS[k - 1], t[a:b]) for k, a, b in f] for t, f in zip(texts, model.spans([classes(t) for t in texts]))]
+    read = [classes(t) for t in texts]
+    needed = [[(KINDS[k - 1], t[a:b]) for k, a, b in f] for t, f in zip(texts, model.spans(read, [_telling(x) for x in read]))]
+    plausible = lambda found: [[s for s in f if _plausible(*s)] for f in found]
+    assert plausible(every) == plausible(needed) and sum(map(len, plausible(every))) > 50
+
+
 def test_windows_agree_with_the_whole_text(model):
     for shift in range(0, 60, 7):
         text = "ab " * ((CORE - 40 + shift) // 3) + "anna.berg@webmail.com and more " + "ab " * 300
