@@ -16,6 +16,7 @@ from chainscope.functions.time import (
     utc_day,
     utc_month,
 )
+from chainscope.operators.flows import expand
 
 DEFAULT_START_MONTH = "2009-01"
 DEFAULT_END_MONTH = "2014-12"
@@ -59,15 +60,15 @@ def count_by_month(transactions: DataFrame, start: str = DEFAULT_START_MONTH,
 
 
 def daily_transaction_count(transactions: DataFrame) -> DataFrame:
-    """Transaction rows per UTC day of non-null time, junk times included."""
-    return (transactions.where(F.col("time").isNotNull())
+    """Transaction rows per UTC day, junk times included; a time too far off to be a date has no day."""
+    return (transactions.where(utc_day("time").isNotNull())
             .groupBy(utc_day("time").alias("date"))
             .agg(F.count(F.lit(1)).alias("number_transactions")))
 
 
 def daily_block_stats(blocks: DataFrame) -> DataFrame:
     """Blocks per UTC day with their total and mean difficulty (one pass)."""
-    return (blocks.where(F.col("time").isNotNull())
+    return (blocks.where(utc_day("time").isNotNull())
             .groupBy(utc_day("time").alias("date"))
             .agg(F.count(F.lit(1)).alias("number_blocks"),
                  exact_double_sum("difficulty").alias("combined_block_difficulty_per_day"))
@@ -107,7 +108,7 @@ def transaction_day_counts(transactions: DataFrame) -> DataFrame:
 
 def transaction_period_counts(transactions: DataFrame, period, name: str) -> DataFrame:
     """(tx_hash, <name>, copies) for any period expression of ``time``."""
-    return (transactions.where(F.col("time").isNotNull() & F.col("tx_hash").isNotNull())
+    return (transactions.where(period.isNotNull() & F.col("tx_hash").isNotNull())
             .groupBy("tx_hash", period.alias(name))
             .agg(F.count(F.lit(1)).alias("copies")))
 
@@ -151,5 +152,4 @@ def dated_outputs(vout: DataFrame, transactions: DataFrame) -> DataFrame:
     days = transaction_day_counts(transactions)
     pairs = vout.select("hash", "n", "value").join(
         days, F.col("hash") == F.col("tx_hash"))
-    return (pairs.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .select("hash", "n", "date", "value"))
+    return expand(pairs.select("hash", "n", "date", "value", "copies"), "copies")

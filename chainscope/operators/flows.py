@@ -21,6 +21,7 @@ from chainscope.functions.text import contains_address
 from chainscope.session import stored
 
 SUM_TYPE = "decimal(30,8)"
+COPIES_AT_ONCE = 1000
 
 
 def outputs_to(vout: DataFrame, target: str) -> DataFrame:
@@ -52,10 +53,15 @@ def expand(df: DataFrame, weight_col: str = "weight") -> DataFrame:
     """Repeat each row ``weight`` times, for outputs defined as multisets.
 
     Only jobs whose result is the list of pairs itself call this, as their
-    last step; every total is computed from the weights instead.
+    last step; every total is computed from the weights instead.  The copies
+    are made ``COPIES_AT_ONCE`` at a time, so a heavy row needs little memory.
     """
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(weight_col).cast("int"))))
-            .drop("_copy", weight_col))
+    weight = F.col(weight_col)
+    parts = F.sequence(F.lit(0).cast("bigint"), F.floor((weight - 1) / COPIES_AT_ONCE))
+    size = F.least(F.lit(COPIES_AT_ONCE), weight - F.col("_part") * COPIES_AT_ONCE).cast("int")
+    return (df.where(weight > 0).withColumn("_part", F.explode(parts))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
+            .drop("_part", "_copy", weight_col))
 
 
 def funding_inputs(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:

@@ -338,12 +338,20 @@ def dangling_inputs(spark: SparkSession, tables_dir: str, output_dir: str | None
     return spark.read.parquet(path)
 
 
+def _among(transactions: DataFrame, stored_rows: DataFrame, hash_column: str) -> DataFrame:
+    """The transactions named in a stored table."""
+    return transactions.join(stored_rows.select(F.col(hash_column).alias("tx_hash")), "tx_hash", "left_semi")
+
+
 def _target_receipts(ledger: Ledger, target: str) -> DataFrame:
-    """(date, n_outputs, btc) of outputs paid to ``target``, dated by their transactions."""
-    per_tx = (fl.outputs_to(ledger.vout.select("hash", "value", "address"), target)
-              .groupBy("hash").agg(F.sum("value").cast("decimal(27,8)").alias("value_sum"),
-                                   F.count(F.lit(1)).alias("n_rows")))
-    days = act.transaction_day_counts(ledger.transactions)
+    """(date, n_outputs, btc) of outputs paid to ``target``, dated by their transactions.
+
+    The paying transactions are stored first, so only these are dated.
+    """
+    per_tx = stored(fl.outputs_to(ledger.vout.select("hash", "value", "address"), target)
+                    .groupBy("hash").agg(F.sum("value").cast("decimal(27,8)").alias("value_sum"),
+                                         F.count(F.lit(1)).alias("n_rows")), "paying-transactions")
+    days = act.transaction_day_counts(_among(ledger.transactions, per_tx, "hash"))
     joined = per_tx.join(days, per_tx["hash"] == days["tx_hash"])
     copies = F.col("copies").cast("decimal(10,0)")
     return joined.groupBy("date").agg(
@@ -435,11 +443,11 @@ def donor_totals_gbp(spark: SparkSession, tables_dir: str, target: str | None =
     """Top donors valued in pounds at the price and rate of the paying day."""
     ledger = Ledger(spark, tables_dir)
     resolved = fl.weighted_resolved_inputs(ledger.vout, ledger.vin, _target(ledger, target))
-    per_payer = (resolved.where(F.col("address").isNotNull())
-                 .groupBy("txid", "address")
-                 .agg(F.sum(F.col("value") * F.col("weight").cast("decimal(10,0)"))
-                      .cast("decimal(27,8)").alias("btc")))
-    days = act.transaction_day_counts(ledger.transactions)
+    per_payer = stored(resolved.where(F.col("address").isNotNull())
+                       .groupBy("txid", "address")
+                       .agg(F.sum(F.col("value") * F.col("weight").cast("decimal(10,0)"))
+                            .cast("decimal(27,8)").alias("btc")), "donations-by-payer")
+    days = act.transaction_day_counts(_among(ledger.transactions, per_payer, "txid"))
     # Stored once: it feeds both the valuation join and the lookup dates.
     shared_root(spark)
     dated = (per_payer.join(days, per_payer["txid"] == days["tx_hash"])

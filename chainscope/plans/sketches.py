@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainscope.functions.time import utc_month
 from chainscope.operators import activity as act
 from chainscope.operators import sketches as sk
+from chainscope.operators.flows import expand
 from chainscope.sources.tables import Ledger
 
 
@@ -33,8 +34,7 @@ def approx_monthly_value_quantiles(spark: SparkSession, tables_dir: str,
     """Median and 90th-percentile output value per month, rank error ~1/accuracy."""
     ledger = Ledger(spark, tables_dir)
     months = _output_months(ledger)
-    outputs = (ledger.vout.select("hash", "value").join(months, "hash")
-               .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))))
+    outputs = expand(ledger.vout.select("hash", "value").join(months, "hash"), "copies")
     q = sk.quantiles(outputs, "month", "value", [0.5, 0.9], accuracy)
     return q.select("month", "n_values",
                     F.col("q")[0].cast("decimal(20,8)").alias("median_btc"),

@@ -155,3 +155,19 @@ def test_split_is_repeatable_and_complete(spark):
     assert sorted(a) == sorted(b) and len(a) == 400
     share = sum(r["split"] == "train" for r in a) / len(a)
     assert 0.7 < share < 0.9
+
+
+def test_time_beyond_the_calendar_has_no_day(spark):
+    """A time in microseconds is too far off to be a date, so it gives no row."""
+    far = 1230768000 * 1_000_000
+    tx = spark.createDataFrame([("t1", "b", 1230768000, 1, 1), ("t2", "b", far, 1, 1)], TX_SCHEMA)
+    vout = spark.createDataFrame([("t1", Decimal(5), 0, "{A}"), ("t2", Decimal(7), 0, "{A}")], VOUT_SCHEMA)
+    blocks = spark.createDataFrame([(1, "b", 1230768000, 2.0), (2, "c", far, 3.0)], BLOCK_SCHEMA)
+    day = [dt.date(2009, 1, 1)]
+    for table in (act.daily_transaction_count(tx), act.daily_block_stats(blocks), act.daily_volume(vout, tx), act.dated_outputs(vout, tx)):
+        assert [r["date"] for r in table.collect()] == day
+
+
+def test_many_copies_of_one_row(spark):
+    heavy = spark.createDataFrame([("a", 2500), ("b", 1), ("c", 1000)], "x string, weight long")
+    assert {r.x: r["count"] for r in fl.expand(heavy).groupBy("x").count().collect()} == {"a": 2500, "b": 1, "c": 1000}

@@ -3,7 +3,7 @@
 import pytest
 
 from chainscope.sqlcheck import compare
-from chainscope.plans import activity, features, flows, handover, markets, modelling, quality, raw
+from chainscope.plans import activity, coins, features, flows, handover, markets, modelling, quality, raw, wallets
 
 CHECKED = [
     (activity, "monthly_transactions"), (activity, "transaction_dates"),
@@ -30,6 +30,8 @@ CHECKED = [
     (raw, "parse_block_lines"), (raw, "parse_price_lines"),
     (raw, "monthly_transactions_from_lines"), (raw, "top_donors_from_lines"),
     (raw, "daily_features_from_lines"), (raw, "dated_outputs_from_lines"),
+    (coins, "coin_days_destroyed"), (coins, "coinbase_rewards"),
+    (wallets, "address_reuse"), (wallets, "donation_spending"),
     (handover, "feature_tuple_text_roundtrip"), (handover, "training_csv_roundtrip"),
 ]
 
