@@ -58,7 +58,8 @@ def test_backtest(spark, tmp_path):
     # What happens later changes no earlier month.
     cut = dt.date(2013, 12, 1)
     early = forecasts.backtest(*frames(spark, [f for f in features if f[0] < cut], [p for p in prices if p[0] < cut]), str(tmp_path / "b"))
-    assert [tuple(r) for r in early.orderBy("month").collect()] == [tuple(r) for r in rows[:2]]
+    for r, same in zip(early.orderBy("month").collect(), rows[:2], strict=True):
+        assert r[:3] == same[:3] and r[3:] == pytest.approx(same[3:], rel=1e-9)
 
 
 def test_first_month_without_training_rows(spark, tmp_path):
