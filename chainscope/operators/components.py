@@ -19,17 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round first ties the larger neighbours of a node to the smallest one,
     then the smaller ones.  Links never grow in number, chains shorten by a
     constant factor, and in the end each node is linked with its root alone.
-    Minima combine map-side, and each join has one row per node on one side, so
-    adaptive execution can split a node with very many links.
+    Minima combine map-side and are stored, so that adaptive execution can split
+    the join of a node with very many links.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low")), "lowest")
         tied = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         tied = stored(tied, "links")
-        lowest = tied.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(tied.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         links = stored(tied.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
         before, state = state, _state(links)
