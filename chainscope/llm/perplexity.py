@@ -41,6 +41,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.input_stream(pa.py_buffer(data), compression="zstd").read(), kind)
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, which take less room."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unstepped(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFrame:
     """One row per block: its documents, their lengths, distinct tokens as hashes, and the texts as places in these; and its numbers of tokens."""
     kind = df.schema[identifier].dataType.simpleString()
@@ -59,7 +68,7 @@ def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFra
                 held_out = part.column(1).to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)), pa.array([held_out], pa.list_(pa.bool_())),
-                     pa.array([part.column(3).to_pylist()], pa.list_(pa.bool_())), pa.array([lengths.astype(np.int32).tobytes()]), pa.array([distinct.tobytes()]), pa.array([_packed(places.astype(np.int32))]),
+                     pa.array([part.column(3).to_pylist()], pa.list_(pa.bool_())), pa.array([lengths.astype(np.int32).tobytes()]), pa.array([_steps(distinct)]), pa.array([_packed(places.astype(np.int32))]),
                      pa.array([len(tokens)]), pa.array([int(lengths[~np.array(held_out, bool)].sum())]),
                      pa.array([int(lengths[np.array(part.column(3).to_pylist(), bool)].sum())])],
                     ["ids", "held_out", "for_weights", "lengths", "distinct", "places", "tokens", "training_tokens", "weight_tokens"])
@@ -78,7 +87,7 @@ def _one_by_one(batch: pa.RecordBatch):
 def _keys(lengths: bytes, distinct: bytes, places: bytes, held_out: list) -> tuple[np.ndarray, ...]:
     """The block's distinct keys in order; per token the places of its own and its bigram's key, and whether it is for training; the lengths."""
     length = np.frombuffer(lengths, np.int32)
-    known, place = np.frombuffer(distinct, np.uint64), _unpacked(places, np.int32)
+    known, place = _unstepped(distinct), _unpacked(places, np.int32)
     token = known[place]
     before = np.concatenate([[_END], token[:-1]])
     pairs, pair_place = np.unique(mix(before * np.uint64(0x9E3779B97F4A7C15) ^ token) | _ODD, return_inverse=True)
@@ -105,12 +114,12 @@ def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
                 cuts = np.searchsorted(part, np.arange(ranges + 1))
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
-                    "part": full, "block": [block] * len(full), "keys": [_packed(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in full],
+                    "part": full, "block": [block] * len(full), "keys": [_steps(keys[cuts[i]:cuts[i + 1]]) for i in full],
                     "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full],
                     "apart": [_packed(apart[cuts[i]:cuts[i + 1]]) for i in full]})
 
     def add(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
+        keys = [_unstepped(k) for k in asked["keys"]]
         counts = np.concatenate([_unpacked(c, np.int32) for c in asked["counts"]])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         apart = np.concatenate([_unpacked(c, np.int32) for c in asked["apart"]])
@@ -180,10 +189,11 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
         blocks = keep(_blocks(df, identifier, text, held_out).withColumn("block", F.monotonically_increasing_id()), "blocks")
         size, tokens, weight_tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("training_tokens"), F.sum("weight_tokens")).first())
         ranges = 1 << max(0, int(np.ceil(np.log2(max(1, size / TOKENS_PER_RANGE)))))
-        answers = keep(_counts(blocks, ranges), "counts")
-        known = answers.agg(F.sum("known")).first()[0] or 0
-        grouped = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "apart")).alias("answers"))
-        counted = keep(blocks.join(grouped.hint("merge"), "block"), "counted-blocks")
+        # The counts are large: they go straight to their blocks and are stored with them only.
+        answers = _counts(blocks, ranges).groupBy("block").agg(F.collect_list(F.struct("part", "counts", "apart")).alias("answers"),
+                                                               F.sum("known").alias("known"))
+        counted = keep(blocks.join(answers.hint("merge"), "block"), "counted-blocks")
+        known = counted.agg(F.sum("known")).first()[0] or 0
         uniform = 1 / (known + 1)
 
         def tally(batches):
