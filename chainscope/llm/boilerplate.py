@@ -1,9 +1,9 @@
 """Removal of lines and passages that recur across documents, by a log-template tree.
 
 Lines, and the sentences within them, are parsed as log lines are: a tree of fixed depth branches by the number
-of words, then by the leading and the trailing words.  Words with digits and
-everything between the two ends are variable fields, so lines that differ only
-there reach the same leaf, their template.  Templates found in several
+of words, then by the leading and the trailing words.  Words with digits are
+variable fields.  Within a leaf all other words must agree, so lines that differ only
+in their fields have one template, and those that say something else don't.  Templates found in several
 unrelated documents are boilerplate.  A passage that begins or ends within a
 line is a run of sentences with such templates.
 """
@@ -42,6 +42,15 @@ class Units:
     begins: np.ndarray  # each text's first unit, one entry more than texts
 
 
+def _run_hashes(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of each run of values, from sums of all values times powers of an odd number, which can be divided away."""
+    odd = np.uint64(0x9E3779B97F4A7C15)
+    powers = np.multiply.accumulate(np.full(len(values) + 1, odd))
+    back = np.multiply.accumulate(np.full(len(values) + 1, np.uint64(pow(int(odd), -1, 1 << 64))))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values) * powers[:-1], dtype=np.uint64)])
+    return mix((sums[first + count] - sums[first]) * back[first])
+
+
 def parse_units(texts: pa.Array, depth: int = DEPTH) -> Units:
     data, offsets = text_bytes(texts)
     starts, ends, begins = words(data, offsets, WHITE_SPACE)
@@ -64,7 +73,7 @@ def parse_units(texts: pa.Array, depth: int = DEPTH) -> Units:
     places = [first + place for k in range(depth) for place in (np.minimum(k, count - 1), np.maximum(count - 1 - k, 0))]
     # Lines that are mostly fields, as rows of numbers are, have no template but themselves.
     general = sum((~field[at]).astype(int) for at in places) >= depth
-    leaf = mix(count.astype(np.uint64))
+    leaf = mix(count.astype(np.uint64) ^ np.where(general, _run_hashes(np.where(field, _FIELD, hashes), first, count), _run_hashes(hashes, first, count)))
     for at in places:
         leaf = mix(leaf ^ np.where(field[at] & general, _FIELD, hashes[at])) * np.uint64(0x9E3779B97F4A7C15)
     base = offsets[text[first]]
@@ -156,21 +165,23 @@ def without_recurring(text: str, rows: list[tuple], own: int, found: dict[int, t
 
 
 def drop_recurring_lines(df: DataFrame, identifier: str = "doc_id", text: str = "text", least_documents: int = 3,
-                         least_words: int = 3, depth: int = DEPTH) -> DataFrame:
+                         least_words: int = 3, depth: int = DEPTH, least_share: float = 1e-5) -> DataFrame:
     """``df`` with recurring lines and passages taken out of its texts, and ``n_recurring`` and ``n_dropped``.
 
     A line of at least ``least_words`` words recurs if its template is found in
-    ``least_documents`` documents, a line or a run of sentences of ``LONG``
+    ``least_documents`` documents and in ``least_share`` of all, as short
+    sentences meet by chance in large collections; a line or a run of sentences of ``LONG``
     words if it is found in two.  Documents with the same lines count as one.
     The document with the smallest id keeps its lines, so nothing vanishes from
     the collection.  Texts without such lines stay as they are, null included,
     and a text that consists of them becomes empty.
     """
     parsed = stored(document_templates(df, identifier, text, least_words, depth), "line-templates")
+    many = max(least_documents, least_share * parsed.count())
     recurring = (parsed.select("id", "sketch", F.explode("templates").alias("template"))
                  .groupBy("template", "sketch").agg(F.min("id").alias("first"))
                  .groupBy("template").agg(F.count("*").alias("documents"), F.min("first").alias("first")).where("documents > 1")
-                 .select("template", (F.col("documents") >= least_documents).alias("many"), F.xxhash64(F.col("first").isNull(), "first").alias("first")))
+                 .select("template", (F.col("documents") >= many).alias("many"), F.xxhash64(F.col("first").isNull(), "first").alias("first")))
     found = parsed.select("document", F.explode("templates").alias("template")).join(stored(recurring, "recurring-templates"), "template")
     marks = found.groupBy(F.col("document").alias("__document")).agg(F.collect_set(F.struct("template", "many", "first")).alias("__found"))
     rows = df.drop("n_recurring", "n_dropped")

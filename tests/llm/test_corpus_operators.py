@@ -152,6 +152,34 @@ def test_recurring_lines_keep_their_first_place(spark):
     assert [r.text for r in rows[6:]] == texts[6:]
 
 
+def test_lines_that_say_something_else_stay(spark):
+    """Lines with the same first and last words, and with other words or only other numbers between them."""
+    frame = lambda between: f"On Monday the mayor {between} and nobody was hurt badly"
+    news = [frame(x) for x in ("a young teacher won the national chess prize", "heavy rain closed two roads and one bridge",
+                               "the old market square got five new trees", "no train left the north station before noon")]
+    notes = [frame(f"opened bridge number {k} for cars and for bikes") for k in range(4)]
+    texts = [f"{' '.join(words(8, k, 9999))}\n{a}\n{b}" for k, (a, b) in enumerate(zip(news, notes))]
+    rows = [r.text for r in boilerplate.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [texts[0], *(t.rsplit("\n", 1)[0] for t in texts[1:])]
+    rare = boilerplate.drop_recurring_lines(documents(spark, [f"{t}\nHe said yes." for t in news]), least_share=1.5)
+    assert rare.agg(F.sum("n_dropped")).first()[0] == 0
+
+
+def test_random_lines_recur_as_defined(spark):
+    """Short made-up lines against a count of the documents that hold them, numbers apart."""
+    r = random.Random(12)
+    line = lambda: " ".join([r.choice(["the", "old", "7", "12", "house", "stands"]) for _ in range(4)] + ["near", "here", "still", "today"])
+    own = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(9)) for _ in range(9))
+    texts = ["\n".join([own(), *(line() for _ in range(r.randrange(4)))]) for k in range(120)]
+    form = lambda x: re.sub(r"\d+", "#", x)
+    holders = {}
+    for k, t in enumerate(texts):
+        for x in t.split("\n"):
+            holders.setdefault(form(x), set()).add(k)
+    expected = ["\n".join(x for x in t.split("\n") if len(holders[form(x)]) < 3 or min(holders[form(x)]) == k) for k, t in enumerate(texts)]
+    assert [x.text for x in boilerplate.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == expected
+
+
 def test_passages_within_lines_and_mostly_shared_documents(spark):
     sentence = lambda k, n=9: " ".join(words(n, k, 9999)) + "."
     passage = " ".join(sentence(k) for k in range(3))
