@@ -17,7 +17,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainscope.llm.texts import Scratch, fold, mix, slices, stored, table, text_bytes, word_hashes, words
@@ -51,32 +52,40 @@ def _unstepped(data: bytes) -> np.ndarray:
 
 
 def _blocks(df: DataFrame, identifier: str, text: str, held_out: str) -> DataFrame:
-    """One row per block: its documents, their lengths, distinct tokens as hashes, and the texts as places in these; and its numbers of tokens."""
+    """One row per block: its documents, their lengths, distinct tokens as hashes, and the texts as places in these; and its numbers of tokens.
+
+    The texts for learning the weights are in blocks of their own.
+    """
     kind = df.schema[identifier].dataType.simpleString()
 
     def split(batches):
         for batch in batches:
             for start, length in slices(batch.column(2), BLOCK_BYTES):
-                part = batch.slice(start, length)
-                data, offsets = text_bytes(part.column(2))
-                starts, ends, begins = words(data, offsets)
-                own = word_hashes(data, starts, ends) & ~_ODD
-                tokens = np.full(len(own) + length, _END)
-                tokens[np.arange(len(own)) + np.repeat(np.arange(length), np.diff(begins))] = own
-                distinct, places = np.unique(tokens, return_inverse=True)
-                lengths = np.diff(begins) + 1
-                held_out = part.column(1).to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)), pa.array([held_out], pa.list_(pa.bool_())),
-                     pa.array([part.column(3).to_pylist()], pa.list_(pa.bool_())), pa.array([lengths.astype(np.int32).tobytes()]), pa.array([_steps(distinct)]), pa.array([_packed(places.astype(np.int32))]),
-                     pa.array([len(tokens)]), pa.array([int(lengths[~np.array(held_out, bool)].sum())]),
-                     pa.array([int(lengths[np.array(part.column(3).to_pylist(), bool)].sum())])],
-                    ["ids", "held_out", "for_weights", "lengths", "distinct", "places", "tokens", "training_tokens", "weight_tokens"])
+                whole = batch.slice(start, length)
+                chosen = whole.column(3)
+                for for_weights in (False, True):
+                    part = whole.filter(pc.equal(chosen, for_weights))
+                    if not len(part):
+                        continue
+                    data, offsets = text_bytes(part.column(2))
+                    starts, ends, begins = words(data, offsets)
+                    own = word_hashes(data, starts, ends) & ~_ODD
+                    tokens = np.full(len(own) + len(part), _END)
+                    tokens[np.arange(len(own)) + np.repeat(np.arange(len(part)), np.diff(begins))] = own
+                    distinct, places = np.unique(tokens, return_inverse=True)
+                    lengths = np.diff(begins) + 1
+                    held_out = part.column(1).to_pylist()
+                    yield pa.RecordBatch.from_pydict({
+                        "ids": pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)),
+                        "held_out": pa.array([held_out], pa.list_(pa.bool_())), "for_weights": [for_weights],
+                        "lengths": [lengths.astype(np.int32).tobytes()], "distinct": [_steps(distinct)],
+                        "places": [_packed(places.astype(np.int32))], "tokens": [len(tokens)],
+                        "training_tokens": [int(lengths[~np.array(held_out, bool)].sum())]})
 
     for_weights = ~F.coalesce(held_out, F.lit(False)) & (F.pmod(F.xxhash64(F.lower(text)), F.lit(WEIGHT_PARTS)) == 0)
     rows = df.select(identifier, held_out, text, for_weights)
-    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, for_weights array<boolean>, lengths binary, "
-                                 "distinct binary, places binary, tokens long, training_tokens long, weight_tokens long")
+    return rows.mapInArrow(split, f"ids array<{kind}>, held_out array<boolean>, for_weights boolean, lengths binary, "
+                                 "distinct binary, places binary, tokens long, training_tokens long")
 
 
 def _one_by_one(batch: pa.RecordBatch):
@@ -99,7 +108,7 @@ def _keys(lengths: bytes, distinct: bytes, places: bytes, held_out: list) -> tup
 def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
     """For each block and range, the training counts of its distinct keys in order; and the range's distinct tokens.
 
-    ``apart`` has the counts in the texts for learning the weights, for keys that the block's own such texts use.
+    ``apart`` has the counts in the texts for learning the weights, for the blocks of these.
     """
     shift = np.uint64(64 - (ranges.bit_length() - 1))
 
@@ -107,38 +116,37 @@ def _counts(blocks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for row in _one_by_one(batch):
                 block, for_weights, *data = row.values()
-                keys, own, pair, training, length = _keys(*data)
-                count, apart = ((np.bincount(own[chosen], minlength=len(keys)) + np.bincount(pair[chosen], minlength=len(keys))).astype(np.int32)
-                                for chosen in (training, np.repeat(np.array(for_weights, bool), length)))
+                keys, own, pair, training, _ = _keys(*data)
+                count = (np.bincount(own[training], minlength=len(keys)) + np.bincount(pair[training], minlength=len(keys))).astype(np.int32)
                 part = (keys >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(keys), np.int64)
                 cuts = np.searchsorted(part, np.arange(ranges + 1))
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
-                    "part": full, "block": [block] * len(full), "keys": [_steps(keys[cuts[i]:cuts[i + 1]]) for i in full],
-                    "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full],
-                    "apart": [_packed(apart[cuts[i]:cuts[i + 1]]) for i in full]})
+                    "part": full, "block": [block] * len(full), "for_weights": [for_weights] * len(full),
+                    "keys": [_steps(keys[cuts[i]:cuts[i + 1]]) for i in full],
+                    "counts": [_packed(count[cuts[i]:cuts[i + 1]]) for i in full]})
 
     def add(asked: pd.DataFrame) -> pd.DataFrame:
         keys = [_unstepped(k) for k in asked["keys"]]
+        sizes = [len(k) for k in keys]
         counts = np.concatenate([_unpacked(c, np.int32) for c in asked["counts"]])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        apart = np.concatenate([_unpacked(c, np.int32) for c in asked["apart"]])
-        total, total_apart = np.bincount(place, counts, len(distinct)), np.bincount(place, apart, len(distinct))
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        answers = np.split(total[place].astype(np.int64), cuts)
-        answers_apart = np.split(np.where(apart > 0, total_apart[place], 0).astype(np.int64), cuts)
+        chosen = np.repeat(asked["for_weights"].to_numpy(bool), sizes)
+        total, apart = np.bincount(place, counts, len(distinct)), np.bincount(place[chosen], counts[chosen], len(distinct))
+        answer = lambda sums: np.split(sums[place].astype(np.int64), np.cumsum(sizes)[:-1])
         known = np.zeros(len(asked), np.int64)
         known[0] = np.count_nonzero(total[distinct & _ODD == 0])
-        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "counts": [_packed(a) for a in answers],
-                             "apart": [_packed(a) for a in answers_apart], "known": known})
+        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "for_weights": asked["for_weights"],
+                             "counts": [_packed(a) for a in answer(total)],
+                             "apart": [_packed(a) if own else None for own, a in zip(asked["for_weights"], answer(apart))], "known": known})
 
     asked = blocks.select("block", "for_weights", "lengths", "distinct", "places", "held_out").mapInArrow(
-        ask, "part long, block long, keys binary, counts binary, apart binary")
-    return asked.groupBy("part").applyInPandas(add, "block long, part long, counts binary, apart binary, known long")
+        ask, "part long, block long, for_weights boolean, keys binary, counts binary")
+    return asked.groupBy("part").applyInPandas(add, "block long, part long, for_weights boolean, counts binary, apart binary, known long")
 
 
 def _estimates(row: dict, tokens: int, weight_tokens: int = 0) -> tuple[np.ndarray, ...]:
-    """Per token: context bucket, bigram and unigram estimates, the token's count and whether it is for learning the weights; the lengths.
+    """Per token: context bucket, bigram and unigram estimates and the token's count; the lengths.
 
     With ``weight_tokens``, their number, the estimates are those without the texts for learning the weights.
     """
@@ -151,8 +159,7 @@ def _estimates(row: dict, tokens: int, weight_tokens: int = 0) -> tuple[np.ndarr
     context = np.concatenate([counts[np.searchsorted(keys, [_END])], count[:-1]])
     # Buckets are those of all counts, so that the most frequent contexts have weights too.
     bucket = np.minimum(np.log2(context * (max(tokens, 1) / rest) + 1).astype(int), CONTEXTS - 1)
-    for_weights = np.repeat(np.array(row["for_weights"], bool), length)
-    return bucket, np.minimum(counts[pair] / np.maximum(context, 1), 1.0), count / rest, count, for_weights, length
+    return bucket, np.minimum(counts[pair] / np.maximum(context, 1), 1.0), count / rest, count, length
 
 
 def _level(p: np.ndarray) -> np.ndarray:
@@ -187,24 +194,27 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
     kind = df.schema[identifier].dataType.simpleString()
     with Scratch(df.sparkSession, "language-model") as keep:
         blocks = keep(_blocks(df, identifier, text, held_out).withColumn("block", F.monotonically_increasing_id()), "blocks")
-        size, tokens, weight_tokens = (n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("training_tokens"), F.sum("weight_tokens")).first())
+        size, tokens, weight_tokens = (n or 0 for n in blocks.agg(
+            F.sum("tokens"), F.sum("training_tokens"), F.sum(F.when(F.col("for_weights"), F.col("tokens")))).first())
         ranges = 1 << max(0, int(np.ceil(np.log2(max(1, size / TOKENS_PER_RANGE)))))
-        # The counts are large: they go straight to their blocks and are stored with them only.
-        answers = _counts(blocks, ranges).groupBy("block").agg(F.collect_list(F.struct("part", "counts", "apart")).alias("answers"),
-                                                               F.sum("known").alias("known"))
-        counted = keep(blocks.join(answers.hint("merge"), "block"), "counted-blocks")
-        known = counted.agg(F.sum("known")).first()[0] or 0
+        answers = keep(_counts(blocks, ranges), "counts")
+        known = answers.agg(F.sum("known")).first()[0] or 0
+
+        def counted(chosen: Column, *columns: str) -> DataFrame:
+            """Blocks with their counts.  Both uses need other columns and rows, so nothing is stored in between."""
+            grouped = answers.where(chosen).groupBy("block").agg(F.collect_list(F.struct("part", *columns)).alias("answers"))
+            return blocks.where(chosen).join(grouped.hint("merge"), "block")
+
         uniform = 1 / (known + 1)
 
         def tally(batches):
             for batch in batches:
                 for row in _one_by_one(batch):
-                    bucket, pair, single, _, for_weights, _ = _estimates(row, tokens, weight_tokens)
-                    place = ((bucket * LEVELS + _level(pair)) * LEVELS + _level(single))[for_weights]
-                    n = np.bincount(place)
+                    bucket, pair, single, _, _ = _estimates(row, tokens, weight_tokens)
+                    n = np.bincount((bucket * LEVELS + _level(pair)) * LEVELS + _level(single))
                     yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(n), "n": n[n > 0]})
 
-        cells = counted.mapInArrow(tally, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        cells = counted(F.col("for_weights"), "counts", "apart").mapInArrow(tally, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
         place = cells["place"].to_numpy(np.int64)
         chance = lambda level: np.where(level > 0, 10.0 ** ((level - LEVELS + 1) / 6), 0.0)
         weights = learn_weights(place // LEVELS ** 2, chance(place // LEVELS % LEVELS), chance(place % LEVELS), cells["n"].to_numpy(float), uniform)
@@ -212,7 +222,7 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
         def score(batches):
             for batch in batches:
                 for row in _one_by_one(batch):
-                    bucket, pair, single, count, _, length = _estimates(row, tokens)
+                    bucket, pair, single, count, length = _estimates(row, tokens)
                     w = weights[bucket]
                     begins = np.cumsum(length) - length
                     total = lambda x: np.add.reduceat(x, begins)
@@ -224,7 +234,7 @@ def text_log_probabilities(df: DataFrame, identifier: str = "doc_id", text: str
                         [identifier, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
         id_type = lambda batch: batch.schema.field("ids").type.value_type
-        return stored(counted.mapInArrow(score, f"`{identifier}` {kind}, held_out boolean, n_tokens long, n_known long, "
+        return stored(counted(F.lit(True), "counts").mapInArrow(score, f"`{identifier}` {kind}, held_out boolean, n_tokens long, n_known long, "
                                                 "train_tokens long, base_score double, score double"), "log-probabilities")
 
 
