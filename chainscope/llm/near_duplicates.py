@@ -9,7 +9,7 @@ Documents with equal shingle sets are one node from the start.  Within a band's
 bucket a few nodes, the pivots, are compared with the others; more pivots
 follow only where the bucket isn't one group yet.  So a bucket of thousands of
 copies needs about one comparison a copy.  Pairs of different groups are left
-out only if too few of their shingles occur in any other text of the buckets.
+out only if they have none of their rarest shingles in common, as no linked pair does.
 """
 
 from __future__ import annotations
@@ -154,11 +154,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, stored) -> DataFr
     return both.select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(compare, "a long, b long")
 
 
-def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``crowd`` with what rules out pairs before their sets are read.
 
-    ``shared`` counts the shingles that a node has in common with any other of
-    the crowd; no pair has more in common than that.  ``before`` holds the
+    ``rare`` holds the shingles of which a linked pair has one in common at
+    least: with all shingles ordered from rare to common, those at the start of
+    a set that are more than the pair may lack.  Shingles that no other node of
+    the crowd has come first and are left out.  Near copies that aren't linked
+    differ in most of these, so few of them meet.  ``before`` holds the
     node's bands before this one: a pair that shares one of them is met there.
     """
 
@@ -171,12 +174,13 @@ def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found))], ["node", "shingle"])
 
     members = sets.join(crowd.select("node").distinct(), "node").select("node", "s")
-    alone = (members.mapInArrow(spread, "node long, shingle long")
-             .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-             .groupBy("node").agg(F.count("*").alias("alone")))
-    return (crowd.join(alone, "node", "left").join(nodes.select("node", "bands"), "node")
-            .withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0)))
-            .withColumn("before", F.slice("bands", 1, F.col("place"))).drop("alone", "bands"))
+    rows = members.mapInArrow(spread, "node long, shingle long")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared = rows.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
+    lacking = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    rare = F.slice("shared.shingle", F.lit(1), F.greatest(lacking, F.lit(0)).cast("int"))
+    return (crowd.join(shared, "node").withColumn("rare", rare).where(F.size("rare") > 0).drop("shared")
+            .join(nodes.select("node", "bands"), "node").withColumn("before", F.slice("bands", 1, F.col("place"))).drop("bands"))
 
 
 def near_duplicates(df: DataFrame, identifier: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -235,11 +239,10 @@ def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFram
         if crowd.isEmpty():
             return groups
         if not done:
-            crowd = keep(_with_bounds(crowd, nodes, sets), "buckets")
+            crowd = keep(_with_bounds(crowd, nodes, sets, percent), "buckets")
         a, b = crowd.where(F.col("turn") < pivots / F.col("size")).alias("a"), crowd.alias("b")
         pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near
-                       & (F.least("a.shared", "b.shared") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
-                       & ~F.arrays_overlap("a.before", "b.before"))
+                       & ~F.arrays_overlap("a.before", "b.before") & F.arrays_overlap("a.rare", "b.rare"))
         done, pivots = pivots, pivots * MORE_PIVOTS
 
 

@@ -100,14 +100,15 @@ def test_copies_do_not_raise_the_weight_of_bigrams(spark):
     assert new[0] > 1.03 * new[1]
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("copies, edits", [(12, 5), (60, 4)])
+def test_groups_equal_those_of_all_pairs(spark, copies, edits):
     r = random.Random(8)
     texts = []
-    for k in range(12):
+    for k in range(12 if copies < 50 else 4):
         base = words(60, k, 5000)
-        for _ in range(12):
+        for _ in range(copies):
             copy = list(base)
-            for _ in range(r.randrange(5)):
+            for _ in range(r.randrange(edits)):
                 copy[r.randrange(60)] = f"x{r.randrange(9999)}"
             texts.append(" ".join(copy))
     texts += ["one two", "One  TWO", None, "", "", texts[0]]
