@@ -157,7 +157,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, stored) -> DataFr
 def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``crowd`` with what rules out pairs before their sets are read.
 
-    ``rare`` holds the shingles of which a linked pair has one in common at
+    ``shared`` counts the shingles that a node has in common with any other of
+    the crowd; no pair has more in common than that.  ``rare`` holds the shingles of which a linked pair has one in common at
     least: with all shingles ordered from rare to common, those at the start of
     a set that are more than the pair may lack.  Shingles that no other node of
     the crowd has come first and are left out.  Near copies that aren't linked
@@ -179,7 +180,7 @@ def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame, percent: i
     shared = rows.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
     lacking = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
     rare = F.slice("shared.shingle", F.lit(1), F.greatest(lacking, F.lit(0)).cast("int"))
-    return (crowd.join(shared, "node").withColumn("rare", rare).where(F.size("rare") > 0).drop("shared")
+    return (crowd.join(shared, "node").withColumn("rare", rare).where(F.size("rare") > 0).withColumn("shared", F.size("shared"))
             .join(nodes.select("node", "bands"), "node").withColumn("before", F.slice("bands", 1, F.col("place"))).drop("bands"))
 
 
@@ -242,6 +243,7 @@ def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFram
             crowd = keep(_with_bounds(crowd, nodes, sets, percent), "buckets")
         a, b = crowd.where(F.col("turn") < pivots / F.col("size")).alias("a"), crowd.alias("b")
         pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near
+                       & (F.least("a.shared", "b.shared") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
                        & ~F.arrays_overlap("a.before", "b.before") & F.arrays_overlap("a.rare", "b.rare"))
         done, pivots = pivots, pivots * MORE_PIVOTS
 
