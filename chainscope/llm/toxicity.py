@@ -8,9 +8,10 @@ look-alikes or set apart.  A set of landmark words spans the feature space
 
 Labels belong to whole texts.  The insults to learn from are the fewest words
 that explain the labels: those that together stand in as many toxic texts as
-possible and hardly in others.  As the decision is a sum over subsequences, the
-trained machine is folded into one weight per subsequence, and a text is scored
-by table lookups.
+possible and hardly in others.  The machine then reads the harmless texts again,
+and the words it takes for insults there are added to the others.  As the
+decision is a sum over subsequences, the trained machine is folded into one
+weight per subsequence, and a text is scored by table lookups.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def _characters() -> np.ndarray:
 
 
 _CODES = _characters()
+# A character for each code, which has that code again when it is read.
+_LETTERS = {code: chr(code + 96) if code < 27 else chr(128 + code - 27) for code in range(1, 59)}
 
 
 def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +73,11 @@ def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, zeros, np.concatenate([[0], np.cumsum(new)])[begins]
 
 
+def _spellings(out: np.ndarray) -> list[str]:
+    """The words of ``_spelled`` as strings: without digits and signs that stand for nothing, and in one spelling."""
+    return out.astype(np.uint8).tobytes().decode("latin-1").translate(_LETTERS).split("\0")[1:-1]
+
+
 def _subsequences(out: np.ndarray, zeros: np.ndarray):
     """For every pattern the subsequence at each place, and its weight: 0 where it would leave the word."""
     reach = np.repeat(zeros[1:], np.diff(zeros)) - np.arange(zeros[-1])
@@ -116,14 +124,18 @@ def _similarities(strings: list[str], landmarks: list[str]) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def fit_machine(strings: list[str], is_insult: np.ndarray, landmarks: list[str], penalty: float = 0.01) -> tuple[np.ndarray, float]:
-    """Weights per subsequence and bias of a squared-hinge machine in the landmarks' feature space."""
+def fit_machine(strings: list[str], is_insult: np.ndarray, uses: np.ndarray, landmarks: list[str],
+                penalty: float = 0.01) -> tuple[np.ndarray, float]:
+    """Weights per subsequence and bias of a squared-hinge machine in the landmarks' feature space.
+
+    A string counts by its ``uses``, and both kinds of strings weigh the same in all.
+    """
     values, vectors = np.linalg.eigh(_similarities(landmarks, landmarks).astype(float))
     good = values > 1e-3 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
     x = np.column_stack([_similarities(strings, landmarks) @ root, np.ones(len(strings))])
     y = np.where(is_insult, 1.0, -1.0)
-    cost = np.where(is_insult, 0.5 / max(1, is_insult.sum()), 0.5 / max(1, (~is_insult).sum()))
+    cost = np.where(is_insult, 0.5 * uses / max(1, uses[is_insult].sum()), 0.5 * uses / max(1, uses[~is_insult].sum()))
     ridge = penalty * np.diag(np.append(np.ones(x.shape[1] - 1), 1e-6)) / len(landmarks)
     v = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps; the active set settles after a few
@@ -162,33 +174,73 @@ def _signs(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     return result
 
 
-def _explaining_words(rows: DataFrame, most: int) -> tuple[list[str], list[str]]:
-    """Words that explain the toxic texts, and words of the others; from rows of ``id``, ``text`` and ``toxic``."""
-    found = rows.select("id", "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")).where("word != ''")
+def _explaining_words(rows: DataFrame, most: int) -> tuple[dict[str, float], dict[str, float]]:
+    """Words that explain the toxic texts, and words of the others, with their weights; from rows of ``id``, ``text`` and ``toxic``.
+
+    A word explains toxic texts if it is ten times as frequent in them, and if
+    chance would not give any of all words so many of them.
+    """
+
+    def distinct(texts: pa.Array) -> list:
+        out, _, begins = _spelled(texts)
+        found = _spellings(out)
+        return [pa.array([sorted({w for w in found[a:b] if w}) for a, b in zip(begins[:-1], begins[1:])], pa.list_(pa.string()))]
+
+    lists = map_texts(rows, "text", distinct, [T.StructField("words", T.ArrayType(T.StringType()))], keep=["id", "toxic"])
+    found = stored(lists.select("id", "toxic", F.explode("words").alias("word")), "labelled-words")
     counts = stored(found.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")), "word-counts")
     bad, good = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    share, own = bad / max(1, bad + good), F.col("bad") / (F.col("bad") + F.col("good"))
     rate = F.col("bad") * max(1, good) / ((F.col("good") + 0.5) * max(1, bad))
-    likely = counts.where((F.col("bad") >= 2) & (rate >= 10)).orderBy(F.desc("bad"), "word").limit(most).select("word")
+    surprise = F.col("bad") * F.log(own / share) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - own) / (1 - share))).otherwise(0)
+    likely = counts.where((F.col("bad") >= 2) & (rate >= 10) & (surprise > float(np.log(max(1, counts.count())))))
+    likely = likely.orderBy(F.desc("bad"), "word").limit(most).select("word")
     pairs = found.where("toxic").join(F.broadcast(likely), "word").select("word", "id").toPandas()
     texts_of = {w: set(g) for w, g in pairs.groupby("word")["id"]}
-    open_texts, chosen = set().union(*texts_of.values()) if texts_of else set(), []
+    open_texts, chosen = set().union(*texts_of.values()) if texts_of else set(), {}
+    largest = max(map(len, texts_of.values()), default=0)
     for word in sorted(texts_of, key=lambda w: (-len(texts_of[w]), w)):
         gain = len(texts_of[word] & open_texts)
-        if gain >= 2 or gain >= 0.5 * len(texts_of[word]) > 0.5:
-            chosen.append(word)
+        if gain >= 2 or gain >= 0.5 * len(texts_of[word]) or len(texts_of[word]) >= 0.2 * largest:
+            chosen[word] = float(len(texts_of[word]))
             open_texts -= texts_of[word]
-        elif len(texts_of[word]) >= 0.2 * len(texts_of[chosen[0]]):
-            chosen.append(word)
-    others = counts.where("good > 0 and bad <= good").orderBy(F.desc("good"), F.xxhash64("word")).limit(most).select("word")
-    rare = counts.where("good > 0 and bad = 0").orderBy(F.xxhash64("word")).limit(most).select("word")
-    return chosen, [r[0] for r in others.union(rare).distinct().collect()]
+    others = counts.where("good > 0 and bad <= good").orderBy(F.desc("good"), F.xxhash64("word")).limit(most)
+    rare = counts.where("good > 0 and bad = 0").orderBy(F.xxhash64("word")).limit(most)
+    return chosen, {r.word: 1 + float(np.log1p(r.good)) for r in others.union(rare).collect()}
+
+
+def _mistaken_words(rows: DataFrame, weights: np.ndarray, bias: float, most: int) -> dict[str, float]:
+    """The words of harmless texts that the machine finds most like insults, up to three of each text."""
+
+    def highest(texts: pa.Array) -> list:
+        out, _, _ = _spelled(texts)
+        found, (scores, begins) = _spellings(out), word_scores(texts, weights, bias)
+        result = []
+        for a, b in zip(begins[:-1], begins[1:]):
+            best: list[str] = []
+            for k in a + np.argsort(-scores[a:b], kind="stable"):
+                if scores[k] <= -0.5 or len(best) == 3:
+                    break
+                if found[k] and found[k] not in best:
+                    best.append(found[k])
+            result.append(best)
+        return [pa.array(result, pa.list_(pa.string()))]
+
+    lists = map_texts(rows.where("not toxic"), "text", highest, [T.StructField("words", T.ArrayType(T.StringType()))], keep=[])
+    counts = lists.select(F.explode("words").alias("word")).groupBy("word").count()
+    return {r[0]: 1.0 + r[1] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()}
 
 
 def fit_toxicity_model(df: DataFrame, labels: DataFrame, identifier: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                       texts_per_label: int = 6_000, words_per_label: int = 6_000, landmarks: int = 256) -> ToxicityModel | None:
-    """Learns from about ``texts_per_label`` texts with each label; None if a label has no text.
+                       texts_per_label: int = 6_000, words_per_label: int = 6_000, landmarks: int = 256,
+                       rereadings: int = 3) -> ToxicityModel | None:
+    """Learns from about ``texts_per_label`` texts with each label.
 
     The sample is chosen by a hash of the id.  Null texts and labels are not used.
+    Of its words the machine learns from up to ``words_per_label`` insults, from twice as many
+    others, and from as many again at each of ``rereadings``.  A quarter
+    of the texts is kept from it, to learn how likely its decisions are right.
+    None if a label has no text or no word tells toxic texts apart.
     """
     known = labels.where(F.col(toxic).isNotNull()).groupBy(F.col(identifier).alias("id")).agg((F.max(toxic) == 1).alias("toxic"))
     known = stored(known.join(df.where(F.col(text).isNotNull()).select(F.col(identifier).alias("id")), "id"), "labelled")
@@ -199,14 +251,26 @@ def fit_toxicity_model(df: DataFrame, labels: DataFrame, identifier: str = "doc_
     sample = known.where(chance < F.when(F.col("toxic"), texts_per_label / counts[True]).otherwise(texts_per_label / counts[False]))
     rows = df.select(F.col(identifier).alias("id"), F.col(text).alias("text")).where("text is not null")
     rows = stored(rows.join(F.broadcast(sample.distinct()), "id"), "labelled-texts")
-    insults, others = _explaining_words(rows, words_per_label)
+    left_out = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("calibration")), F.lit(4)) == 0
+    learned = rows.where(~left_out)
+    insults, others = _explaining_words(learned, words_per_label)
     if not insults or not others:
         return None
-    strings, is_insult = insults + others, np.arange(len(insults) + len(others)) < len(insults)
     spread = lambda w, n: [w[i] for i in np.unique(np.linspace(0, len(w) - 1, min(n, len(w))).astype(int))]
-    weights, bias = fit_machine(strings, is_insult, spread(insults, landmarks // 2) + spread(others, landmarks // 2))
+    marks = spread(list(insults), landmarks // 2) + spread(list(others), landmarks // 2)
+    for reading in range(rereadings + 1):
+        strings = [*insults, *others]
+        uses = np.array([*insults.values(), *others.values()])
+        weights, bias = fit_machine(strings, np.arange(len(strings)) < len(insults), uses, marks)
+        if reading == rereadings:
+            break
+        mistaken = {w: n for w, n in _mistaken_words(learned, weights, bias, words_per_label).items() if w not in others and w not in insults}
+        if not mistaken:
+            break
+        others |= mistaken
+        marks += spread(list(mistaken), landmarks // 4)
 
-    signs = map_texts(rows, "text", lambda t: [pa.array(list(_signs(t, weights, bias)), pa.list_(pa.float64()))],
+    signs = map_texts(rows.where(left_out), "text", lambda t: [pa.array(list(_signs(t, weights, bias)), pa.list_(pa.float64()))],
                       [T.StructField("signs", T.ArrayType(T.DoubleType()))], keep=["toxic"]).toPandas()
     x = np.column_stack([np.stack(signs["signs"]), np.ones(len(signs))])
     y = signs["toxic"].to_numpy(bool)
