@@ -3,8 +3,9 @@
 Every document of a source has an expected number of copies.  The expected
 copies are summed up along the source, one random offset is added, and a
 document is emitted once for each whole number that the running total passes
-at it.  A source thereby gives its target within about one document per run
-of similar sizes, and no document more copies than its expectation rounded up.
+at it.  So no document gets more copies than its expectation rounded up.  How
+near a source comes to its target depends on the order of its documents and on
+the offset; a few random ones of both are tried, and the nearest are used.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ UNIT_BITS = 24
 # The running total is built from the totals of small buckets of rows, and
 # those from the totals of parts of many buckets, so that a source that holds most
 # of the rows is summed by many tasks.
-ROWS_PER_BUCKET = 64
+ROWS_PER_BUCKET = 256
 BUCKETS_PER_PART = 4096
-BANDS_PER_DOUBLING = 4
 
 
 def text_size(text: str) -> F.Column:
@@ -58,35 +58,61 @@ def _running(df: DataFrame, keys: list[str], by: list[str], value: str, name: st
     return df.withColumn(name, F.coalesce(F.sum(value).over(before), F.lit(0)))
 
 
-def systematic_sample(df: DataFrame, expected: str, group: str, size: str, order: list[str], seed: int = 17) -> DataFrame:
+def _positions(df: DataFrame, buckets: DataFrame, sums_of: DataFrame) -> DataFrame:
+    """Adds ``__at``: the units of all rows before each in its group, in the random order number ``__order``.
+
+    ``sums_of`` holds the rows of ``df`` with the columns that are summed only.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = rows.join(buckets, "__group").withColumn("__turn", F.xxhash64("__row", "__order"))
+        return rows.withColumn("__bucket", F.pmod("__turn", "__buckets")).drop("__buckets")
+
+    keys = ["__group", "__order", "__part"]
+    sums = placed(sums_of).groupBy("__group", "__order", "__bucket").agg(F.sum("__units").alias("__sum"))
+    sums = stored(sums.withColumn("__part", F.floor(F.col("__bucket") / BUCKETS_PER_PART)), "bucket-sums")
+    parts = _running(sums.groupBy(keys).agg(F.sum("__sum").alias("__sum")), keys[:2], keys[2:], "__sum", "__start").drop("__sum")
+    starts = (_running(sums, keys, ["__bucket"], "__sum", "__inner").join(parts, keys)
+              .select("__group", "__order", "__bucket", (F.col("__start") + F.col("__inner")).alias("__base")))
+    keys = ["__group", "__order", "__bucket"]
+    found = _running(placed(df).join(stored(starts, "bucket-starts"), keys), keys, ["__turn"], "__units", "__before")
+    return found.withColumn("__at", F.col("__base") + F.col("__before")).drop("__base", "__before", "__turn", "__bucket")
+
+
+def _copies(offset: F.Column) -> F.Column:
+    """The whole numbers that the running total passes at a row."""
+    at = F.col("__at") + offset
+    return F.shiftright(at + F.col("__units"), UNIT_BITS) - F.shiftright(at, UNIT_BITS)
+
+
+def systematic_sample(df: DataFrame, expected: str, group: str, size: str, identity: list[str], seed: int = 17,
+                      orders: int = 8, offsets: int = 16) -> DataFrame:
     """Adds ``copies``: how often each row is emitted, ``expected`` times on average.
 
     ``group`` names the column within which totals are summed; null is a group
-    of its own.  Rows are taken in bands of like ``size``, so large and small
-    ones are sampled evenly.  ``order`` should tell rows apart; rows alike in
-    it are interchangeable.  A null or negative expectation counts as 0.
-    ``df`` is read three times.
+    of its own.  Of ``orders`` random orders and ``offsets`` offsets each group
+    takes those with which the ``size`` of all copies comes nearest to what is
+    expected.  ``identity`` should tell rows apart; rows alike in it are
+    interchangeable.  A null or negative expectation counts as 0.  ``df`` is read twice.
     """
-    tag = F.xxhash64(F.lit(seed), F.col(group).isNull(), F.col(group))
     units = F.greatest(F.lit(0), F.coalesce(F.round(F.col(expected) * (1 << UNIT_BITS)), F.lit(0))).cast("long")
-    band = F.floor(F.log2(F.coalesce(F.col(size), F.lit(0)) + 1) * BANDS_PER_DOUBLING).cast("int")
-    marked = df.withColumn("__group", tag).withColumn("__band", band).withColumn("__units", units)
-    buckets = stored(marked.groupBy("__group", "__band").agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).alias("__buckets")), "bucket-counts")
-    placed = (marked.join(buckets, ["__group", "__band"])
-              .withColumn("__bucket", F.pmod(F.xxhash64(F.lit(seed), *order), F.col("__buckets"))).drop("__buckets"))
-    part = F.floor(F.col("__bucket") / BUCKETS_PER_PART)
-    sums = placed.groupBy("__group", "__band", "__bucket").agg(F.sum("__units").alias("__sum")).withColumn("__part", part)
-    sums = stored(sums, "bucket-sums")
-    keys = ["__group", "__band", "__part"]
-    parts = _running(sums.groupBy(keys).agg(F.sum("__sum").alias("__sum")), keys[:1], keys[1:], "__sum", "__start").drop("__sum")
-    offset = F.pmod(F.xxhash64(F.col("__group"), F.lit("offset")), F.lit(1 << UNIT_BITS))
-    starts = (_running(sums, keys, ["__bucket"], "__sum", "__inner").join(parts, keys)
-              .select("__group", "__band", "__bucket", (F.col("__start") + F.col("__inner") + offset).alias("__base")))
-    keys = ["__group", "__band", "__bucket"]
-    running = _running(placed.join(stored(starts, "bucket-starts"), keys), keys, order, "__units", "__before")
-    at = F.col("__base") + F.col("__before")
-    copies = F.shiftright(at + F.col("__units"), UNIT_BITS) - F.shiftright(at, UNIT_BITS)
-    return running.withColumn("copies", copies).drop(*keys, "__units", "__base", "__before")
+    marked = df.withColumns({"__group": F.xxhash64(F.lit(seed), F.col(group).isNull(), F.col(group)), "__units": units,
+                             "__row": F.xxhash64(F.lit(seed), *identity)})
+    slim = stored(marked.select("__group", "__units", "__row", F.coalesce(F.col(size), F.lit(0)).alias("__size")), "expected-copies")
+    buckets = stored(slim.groupBy("__group").agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).alias("__buckets")), "bucket-counts")
+
+    tried = slim.withColumn("__order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
+    first = F.pmod(F.xxhash64("__group", "__order"), F.lit(1 << UNIT_BITS))
+    offset = [F.pmod(first + (k << UNIT_BITS) // offsets, F.lit(1 << UNIT_BITS)) for k in range(offsets)]
+    wanted = F.sum(F.col("__size") * (F.col("__units") / (1 << UNIT_BITS)))
+    taken = [F.sum(F.col("__size") * _copies(o)).alias(f"__taken{k}") for k, o in enumerate(offset)]
+    totals = _positions(tried, buckets, tried).groupBy("__group", "__order").agg(F.round(wanted).alias("__wanted"), *taken)
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"__taken{k}") - F.col("__wanted")).alias("off"), "__order", o.alias("__offset"))
+                                    for k, o in enumerate(offset)]))
+    chosen = stored(totals.groupBy("__group").agg(F.min(nearest).alias("best")).select("__group", "best.__order", "best.__offset"), "offsets")
+
+    found = _positions(marked.join(chosen, "__group"), buckets, slim.join(chosen, "__group"))
+    return found.withColumn("copies", _copies(F.col("__offset"))).drop("__group", "__units", "__row", "__order", "__offset", "__at")
 
 
 def mix_sources(df: DataFrame, text: str = "text", source: str = "source", identifier: str = "doc_id",

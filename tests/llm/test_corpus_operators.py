@@ -50,7 +50,20 @@ def test_mix_meets_targets_and_repeats(spark):
                                          F.first("source_size").alias("size"), F.max("copies").alias("most")).collect()
     assert sum(t.target for t in totals) == pytest.approx(1.5 * sum(t.size for t in totals))
     for t in totals:
-        assert abs(t.taken - t.target) < 0.03 * t.target and t.most <= 2 and t.target <= 2 * t.size
+        assert abs(t.taken - t.target) < 0.005 * t.target and t.most <= 2 and t.target <= 2 * t.size
+
+
+def test_one_long_document_does_not_spoil_the_mix(spark):
+    r = random.Random(6)
+    rows = [(i, " ".join(["a"] * (5000 if i == 7 else r.randrange(1, 900))), f"s{i % 2}") for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df, weights=(5, 1)).collect()
+    for name in ("s0", "s1"):
+        own = [x for x in mixed if x.source == name]
+        assert abs(sum(x["size"] * x.copies for x in own) - own[0].target) < 0.03 * own[0].target
+        share = own[0].target / own[0].source_size
+        assert all(math.floor(share) <= x.copies <= math.ceil(share) for x in own)
+    assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
 def test_token_counts_equal_the_library(spark):
