@@ -5,7 +5,7 @@ article share a few paths, and these hold much text and punctuation a block;
 menus and notices don't.  The ratios of text and punctuation are summed by
 path, smoothed over neighbouring blocks, fused and compared with a threshold.
 The page's article or main element is the article; without one it is the part
-of the page that holds most of the accepted text.
+of the page that holds most of the accepted text, with the title above it.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from chainscope.llm.texts import map_texts, table
 
-# A comment, declaration or tag; the last form is one that the page's end cuts off.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.S)
+# A comment, declaration or tag, which the page's end may cut off.  Quotes hold a value together right after an equals sign only.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements that run on within a line of text.
@@ -39,9 +39,13 @@ BESIDE_NAMES = frozenset("ad ads adsense advert advertisement advertising advert
                          "commentlist comments consent cookie cookies copyright discussion disqus dialog footer form gdpr header login masthead "
                          "menu modal nav navbar navigation newsletter notice popup promo promotion recommended related reply replies respond "
                          "search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split())
-# Those for texts by readers, which are as long and as full of punctuation as an article.
-READERS_NAMES = frozenset("comment commentlist comments disqus replies reply respond".split())
-# A part with such a name is the article's own from so many characters in punctuated blocks on, or from this share of the page's.
+# Those for texts by readers and advertisers, which are as long and as full of punctuation as an article.
+FOREIGN_NAMES = frozenset("ad ads adsense advert advertisement advertising comment commentlist comments consent cookie cookies disqus gdpr newsletter "
+                          "popup promo promotion replies reply respond share sharing sidebar signup sponsor sponsored subscribe".split())
+# Names that say what else is on the page, not what the part itself is.
+ABOUT_OTHERS = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+")
+# A part with another of these names is the article's own from so many characters in punctuated blocks on, or from this share of the page's,
+# unless most of it is links.
 MUCH_TEXT, MUCH_OF_PAGE, NEARLY_ALL = 500, 1 / 6, 0.9
 # Start tags that end an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -51,24 +55,30 @@ NEVER_BESIDE = frozenset("html body main p h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
-def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's text blocks in order, each with its path; without hidden parts and parts beside the article."""
-    found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+def _blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The page's text blocks in order, each with its path and its characters in links; without hidden parts and parts beside the article."""
+    found: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]] = []
     path: list[tuple[str, bool, tuple[int, ...]]] = []  # label, whether its text is left out, and the named parts it is in
-    readers: list[bool] = []  # for each part named as beside the article: whether the name is one for readers' texts
+    foreign: list[bool] = []  # for each part named as beside the article: whether the name is one for readers' or advertisers' texts
     holds_title: list[bool] = []  # and whether the page's title or article is in it
     text: list[str] = []
+    links: list[str] = []
+    in_link = False
 
     def close() -> None:
         line = " ".join(unescape("".join(text)).split())
+        linked = len(" ".join(unescape("".join(links)).split()))
         text.clear()
+        links.clear()
         if line and not (path and path[-1][1]):
-            found.append((tuple(label for label, *_ in path), line, path[-1][2] if path else ()))
+            found.append((tuple(label for label, *_ in path), line, linked, path[-1][2] if path else ()))
 
     at, end = 0, len(html)
     while at < end:
         m = MARKUP.search(html, at)
         text.append(html[at:m.start() if m else end])
+        if in_link:
+            links.append(text[-1])
         if not m:
             break
         at = m.end()
@@ -79,6 +89,7 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             stop = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
             at = stop.end() if stop else end
         elif tag in INLINE:
+            in_link = not closing if tag == "a" else in_link
             text.append(" " if tag in ("br", "img") else "")
         elif closing:
             close()
@@ -95,30 +106,33 @@ def _blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             inner = any(label.split(".")[0] in ("article", "main") for label, *_ in path)
             aside = tag in HIDDEN or tag in BESIDE or (tag == "header" and not inner)
             parts = path[-1][2] if path else ()
-            hints = set() if tag in NEVER_BESIDE else BESIDE_NAMES.intersection(re.split(r"[^a-z]+", names))
+            hints = set() if tag in NEVER_BESIDE else BESIDE_NAMES.intersection(re.split(r"[^a-z]+", ABOUT_OTHERS.sub(" ", names)))
             if tag == "article":
                 hints = {"comment"} if "comment" in names else set()
             if tag in ("h1", "main", "article") and not hints:
                 for part in parts:
                     holds_title[part] = True
             if hints:
-                parts = (*parts, len(readers))
-                readers.append(not READERS_NAMES.isdisjoint(hints))
+                parts = (*parts, len(foreign))
+                foreign.append(not FOREIGN_NAMES.isdisjoint(hints))
                 holds_title.append(False)
             label = tag if tag in TEXT_PARTS else ".".join([tag, *re.sub(r"\d+", "0", names).split()])
             path.append((label, aside or bool(path and path[-1][1]), parts))
     close()
 
-    prose = [0] * len(readers)
+    prose, size, in_links = ([0] * len(foreign) for _ in range(3))
     whole = 0
-    for _, line, parts in found:
-        if PUNCTUATION.search(line):
-            whole += len(line)
-            for part in parts:
-                prose[part] += len(line)
-    own = [title or (n > NEARLY_ALL * whole if by_readers else n >= min(MUCH_TEXT, MUCH_OF_PAGE * whole) and n > 0)
-           for title, by_readers, n in zip(holds_title, readers, prose)]
-    return [(labels, line) for labels, line, parts in found if all(own[part] for part in parts)]
+    for _, line, linked, parts in found:
+        punctuated = len(line) if PUNCTUATION.search(line) else 0
+        whole += punctuated
+        for part in parts:
+            prose[part] += punctuated
+            size[part] += len(line)
+            in_links[part] += linked
+    least = min(MUCH_TEXT, MUCH_OF_PAGE * whole)
+    own = [title or (n > NEARLY_ALL * whole if other else n >= least and n > 0 and 2 * k <= m)
+           for title, other, n, m, k in zip(holds_title, foreign, prose, size, in_links)]
+    return [(labels, line, linked) for labels, line, linked, parts in found if all(own[part] for part in parts)]
 
 
 def main_text(html: str | None, threshold: float = 0.25) -> str:
@@ -126,17 +140,18 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
     blocks = _blocks(html or "")
     if not blocks:
         return ""
-    totals: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, line in blocks:
+    totals: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    for path, line, linked in blocks:
         total = totals[path]
         total[0] += len(line)
         total[1] += len(PUNCTUATION.findall(line))
         total[2] += 1
-    ratio = [totals[path][0] / totals[path][2] * (1 + totals[path][1] / totals[path][2]) for path, _ in blocks]
+        total[3] += linked
+    ratio = [totals[path][0] / totals[path][2] * (1 + totals[path][1] / totals[path][2]) for path, *_ in blocks]
     padded = [ratio[0], *ratio, ratio[-1]]
     smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
     fused: dict[tuple, float] = defaultdict(float)
-    for (path, _), r, s in zip(blocks, ratio, smooth):
+    for (path, *_), r, s in zip(blocks, ratio, smooth):
         fused[path] += (r * s) ** 0.5 / totals[path][2]
     least = threshold * max(fused.values())
 
@@ -155,9 +170,17 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
         if fused[path] >= least or in_article(path):
             held[place(path)] += total[0]
     article = max(held, key=lambda p: (in_article(p), held[p]))
-    kept = [line for path, line in blocks if place(path) == article or (fused[path] >= least and path[:len(article)] == article)
-            or (fused[path] >= least and article[:-1] == place(path)[:-1] and not in_article(article))]
-    return "\n\n".join(kept)
+    whole_page = not article or article[-1].split(".")[0] in ("html", "body")
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        own = place(path)
+        if own == article or (fused[path] >= least and not in_article(article) and own[:-1] == article[:-1]):
+            return True
+        return path[:len(article)] == article and (fused[path] >= least or not (whole_page or 2 * totals[path][3] > totals[path][0]))
+
+    kept = [k for k, (path, *_) in enumerate(blocks) if belongs(path)]
+    titles = [k for k in range(kept[0]) if "h1" in blocks[k][0] and place(blocks[k][0]) == article[:len(place(blocks[k][0]))]]
+    return "\n\n".join(blocks[k][1] for k in titles[-1:] + kept)
 
 
 def extract_text(df: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

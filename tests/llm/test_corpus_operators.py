@@ -233,6 +233,24 @@ def test_all_parts_of_an_article_stay():
     assert pages.main_text(f"<div class='content has-sidebar'><p>{p(1)}<p>{p(2)}</div>") == f"{p(1)}\n\n{p(2)}"
 
 
+def test_quotes_within_values_and_titles_above_the_article():
+    p = lambda k: f"Part {k} has a sentence, or two, that say something. They belong to the article, all of them."
+    assert pages.main_text(f"<article><p title=it's>{p(1)}<p title='a > b'>{p(2)}<p class=\"x>y\">isn't cut</article>") == f"{p(1)}\n\n{p(2)}\n\nisn't cut"
+    page = f"<body><div class=menu><a>Home</a></div><h1>Title</h1><div class=text><div class=intro><p>In short.</div><p>{p(1)}<p>{p(2)}<p>{p(3)}</div></body>"
+    assert pages.main_text(page).split("\n\n") == ["Title", "In short.", p(1), p(2), p(3)]
+
+
+@pytest.mark.parametrize("beside", [
+    "<div class=sponsored><p>Buy this chair, it is the best. Our chairs are made by hand, and you will like them, we are sure.</div>",
+    "<div id=cookie-notice><p>We use cookies, as all do. By reading on, you agree to them, and to our terms, which are long.</div>",
+    "<section class='newsletter box'><p>Get our letter, once a week. No spam, ever. You can leave at any time, of course.</section>",
+    "<div class=related-posts><ul><li><a href=1>How to sit, and why it matters.</a><li><a href=2>Ten chairs, tested by us.</a></ul></div>"])
+def test_boxes_inside_the_article_go(beside):
+    p = lambda k: f"Part {k} has a sentence, or two, that say something. They belong to the article."
+    for tag in ("article", "main"):
+        assert pages.main_text(f"<body><{tag}><h1>Title</h1><p>{p(1)}{beside}<p>{p(2)}</{tag}></body>") == f"Title\n\n{p(1)}\n\n{p(2)}"
+
+
 def test_languages(spark):
     samples = {"aa": "the quick brown fox jumps over this lazy dog", "bb": "der schnelle braune fuchs springt über den faulen hund"}
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), k) for i, (k, t) in enumerate(list(samples.items()) * 40)]
