@@ -159,8 +159,10 @@ def contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", ident
     consecutive benchmark words), ``items`` (the ids of the benchmark texts
     concerned; a null id isn't listed) and ``contaminated``: whether words were
     hit and make up ``least_share`` of the document.  Every row of ``df`` is
-    returned once, repeated rows and null ids included.
+    returned once, repeated rows and null ids included.  The added columns
+    replace those of the same name.
     """
+    keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in ("n_words", "n_hit", "items", "contaminated")]
     index = build_index(df, text, keep)
     spans = find_phrases(index, benchmark, identifier, benchmark_text, window)
     covered = F.aggregate(

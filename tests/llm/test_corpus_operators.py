@@ -30,7 +30,8 @@ def test_exact_phrases_and_near_ones(spark):
     item = words(20, 1)
     texts = [" ".join(words(30, 2) + item[3:17] + words(5, 3)), " ".join(item[:12]), " ".join(words(40, 4)), None, "", " ".join(item[3:17]).upper()]
     bench = spark.createDataFrame([(7, " ".join(item)), (8, "Two, words!"), (9, None), (None, "")], "item_id long, text string")
-    rows = decontamination.contamination(documents(spark, [*texts, "x two words y"]), bench, keep=["doc_id"]).orderBy("doc_id").collect()
+    df = documents(spark, [*texts, "x two words y"]).withColumns({"N_words": F.lit("clash"), "items": F.lit(1)})
+    rows = decontamination.contamination(df, bench).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows] == [
         (49, 14, [7], True), (12, 0, [], False), (40, 0, [], False), (0, 0, [], False), (0, 0, [], False), (14, 14, [7], True), (4, 2, [8], True)]
     index = decontamination.build_index(documents(spark, ["a b x c d", "a b c d", "d c b a"]))
