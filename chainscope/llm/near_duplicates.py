@@ -35,6 +35,8 @@ MOST_DIFFERENT = 52
 # Expected pivots of a bucket in the second round, and how many times more there are in each later one.
 PIVOTS, MORE_PIVOTS = 8, 64
 _AT_ONCE = 8192
+# Numbers of 64 bits in the map of the cells that a set's shingles fall in.
+MAP_WORDS = 16
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +160,9 @@ def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame, percent: i
     """``crowd`` with what rules out pairs before their sets are read.
 
     ``shared`` counts the shingles that a node has in common with any other of
-    the crowd; no pair has more in common than that.  ``rare`` holds the shingles of which a linked pair has one in common at
+    the crowd; no pair has more in common than that.  ``cells`` maps where these
+    fall, and ``crowded`` counts those that fall in a cell with another: a pair has at most
+    as many in common as it has cells, and the ``crowded`` ones of either.  ``rare`` holds the shingles of which a linked pair has one in common at
     least: with all shingles ordered from rare to common, those at the start of
     a set that are more than the pair may lack.  Shingles that no other node of
     the crowd has come first and are left out.  Near copies that aren't linked
@@ -177,7 +181,12 @@ def _with_bounds(crowd: DataFrame, nodes: DataFrame, sets: DataFrame, percent: i
     members = sets.join(crowd.select("node").distinct(), "node").select("node", "s")
     rows = members.mapInArrow(spread, "node long, shingle long")
     common = rows.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = rows.join(common, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
+    cell = F.shiftright("shingle", 20).bitwiseAND(F.lit(64 * MAP_WORDS - 1))
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    maps = F.array(*[F.bit_or(F.when(F.shiftright("cell", 6) == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(MAP_WORDS)])
+    shared = rows.join(common, "shingle").withColumn("cell", cell).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"), maps.alias("cells"))
+    shared = shared.withColumn("crowded", F.size("shared") - sum(F.bit_count(F.col("cells")[k]) for k in range(MAP_WORDS)))
     lacking = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
     rare = F.slice("shared.shingle", F.lit(1), F.greatest(lacking, F.lit(0)).cast("int"))
     return (crowd.join(shared, "node").withColumn("rare", rare).where(F.size("rare") > 0).withColumn("shared", F.size("shared"))
@@ -241,10 +250,12 @@ def _groups(nodes: DataFrame, prints: DataFrame, percent: int, keep) -> DataFram
             return groups
         if not done:
             crowd = keep(_with_bounds(crowd, nodes, sets, percent), "buckets")
+        common = sum(F.bit_count(F.col("a.cells")[k].bitwiseAND(F.col("b.cells")[k])) for k in range(MAP_WORDS)) + F.least("a.crowded", "b.crowded")
         a, b = crowd.where(F.col("turn") < pivots / F.col("size")).alias("a"), crowd.alias("b")
         pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.turn") < F.col("b.turn")) & (F.col("a.root") != F.col("b.root")) & near
                        & (F.least("a.shared", "b.shared") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
-                       & ~F.arrays_overlap("a.before", "b.before") & F.arrays_overlap("a.rare", "b.rare"))
+                       & ~F.arrays_overlap("a.before", "b.before") & F.arrays_overlap("a.rare", "b.rare")
+                       & (common * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent))
         done, pivots = pivots, pivots * MORE_PIVOTS
 
 
