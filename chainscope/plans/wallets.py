@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainscope.functions.hashing import short_key
 from chainscope.functions.text import contains_address
 from chainscope.functions.time import utc_month
 from chainscope.operators import activity as act
@@ -21,10 +22,13 @@ def cluster_addresses(vout: DataFrame, vin: DataFrame) -> DataFrame:
     Addresses whose coin one transaction spends belong to one wallet, and so
     do all that a chain of such transactions links.  A wallet is named after
     its smallest address.  Each address of a transaction is linked with one
-    centre, not with all others.
+    centre, not with all others.  Short keys stand for the transactions, whose
+    hashes would make up most of what is shuffled and stored.
     """
-    spent = vin.where(F.col("vout").isNotNull()).select("txid", "tx_hash", "vout").distinct()
-    together = stored(fl.resolve_inputs(spent, vout.where(F.col("address").isNotNull())).select("txid", "address").distinct(), "spenders")
+    spent = (vin.where(F.col("vout").isNotNull())
+             .select(short_key("txid").alias("txid"), short_key("tx_hash").alias("tx_hash"), "vout").distinct())
+    outputs = vout.where(F.col("address").isNotNull()).withColumn("hash", short_key("hash"))
+    together = stored(fl.resolve_inputs(spent, outputs).select("txid", "address").distinct(), "spenders")
     shared = together.groupBy("txid").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("txid")
     together = stored(together.join(shared, "txid"), "joint-spenders")
     # Numbers are short and exact; they stand for addresses of up to thousands of characters.

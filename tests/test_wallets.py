@@ -53,3 +53,12 @@ def test_wallets_equal_the_definition(spark, seed):
     expected = {(a, min(g := whole.get(a, {a})), len(g)) for a in every}
     rows = wallets.cluster_addresses(spark.createDataFrame(vout + vout[:50], VOUT), spark.createDataFrame(vin, VIN)).collect()
     assert len(rows) == len(every) and {tuple(x) for x in rows} == expected
+
+
+def test_transactions_are_stored_by_short_keys(spark, monkeypatch):
+    types, store = [], wallets.stored
+    monkeypatch.setattr(wallets, "stored", lambda df, name: types.extend(df.dtypes) or store(df, name))
+    vout = spark.createDataFrame([("t" * 64, Decimal(1), n, a) for n, a in enumerate("abc")], VOUT)
+    vin = spark.createDataFrame([("s" * 64, "t" * 64, n) for n in (0, 2)], VIN)
+    assert {tuple(x) for x in wallets.cluster_addresses(vout, vin).collect()} == {("a", "a", 2), ("c", "a", 2), ("b", "b", 1)}
+    assert ("txid", "binary") in types and {column for column, kind in types if kind == "string"} == {"address"}
