@@ -4,16 +4,20 @@
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) per group;
 * heavy hitters: every value above a share ``s`` of all rows also exceeds
   ``s`` of the rows of at least one partition (pigeonhole), so each partition
-  proposes at most ``1/s`` local candidates from its own counts; only those
+  proposes at most ``1/s`` local candidates from a Misra-Gries summary of its
+  rows, which holds ``1/s`` counters however many values there are; only those
   candidates are then counted exactly.  The shuffle carries candidates, not
   the long tail of rare values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +38,30 @@ def quantiles(df: DataFrame, group: str, value: str, probs: list[float],
 
 
 def _local_candidates(share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
+    """Every value with more than ``share`` of a partition's rows, and at most ``1/share`` values in all.
+
+    After each batch only the largest counters stay, less the largest of the
+    others.  ``missed`` sums what was taken off, so no count is short by more.
+    """
+    most = math.ceil(1 / share)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[str, int] = {}
+        total = missed = 0
         for batch in batches:
-            col = batch["value"].dropna()
-            total += len(col)
-            found = col.value_counts()
-            counts = found if counts is None else counts.add(found, fill_value=0)
-        keep = [] if counts is None else list(counts[counts > share * total].index)
-        yield pd.DataFrame({"value": pd.Series(keep, dtype="object")})
+            total += batch.num_rows
+            found = batch.column(0).value_counts()
+            values, counts = found.field(0), found.field(1).to_numpy()
+            # A value without a counter that isn't among the batch's largest would lose all it has below.
+            chosen = pc.is_in(values, pa.array(list(counters), values.type)).to_numpy(zero_copy_only=False).copy()
+            chosen[np.argsort(-counts, kind="stable")[:most + 1]] = True
+            for value, n in zip(values.filter(pa.array(chosen)).to_pylist(), counts[chosen].tolist()):
+                counters[value] = counters.get(value, 0) + n
+            if len(counters) > most:
+                least = sorted(counters.values(), reverse=True)[most]
+                counters = {value: n - least for value, n in counters.items() if n > least}
+                missed += least
+        yield pa.RecordBatch.from_pydict({"value": pa.array([v for v, n in counters.items() if n + missed > share * total], pa.string())})
     return run
 
 
@@ -54,7 +72,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     then counted over the whole column with a semi-join.
     """
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    candidates = values.mapInPandas(_local_candidates(share), "value string").distinct()
+    candidates = values.mapInArrow(_local_candidates(share), "value string").distinct()
     total = values.agg(F.count(F.lit(1))).scalar()
     # Candidates are few (at most 1/share per partition) and are the hot
     # values by construction: stored, so that the planner broadcasts them and

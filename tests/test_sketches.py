@@ -1,7 +1,11 @@
 """Approximate reports stay within their stated bounds of the exact answers."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from chainscope.operators.sketches import _local_candidates
 from chainscope.plans import sketches
 from chainscope.plans.activity import sql_month
 from chainscope.sqlcheck import duckdb_rows
@@ -41,3 +45,17 @@ def test_hot_addresses_exact_counts(spark, sf01):
         SELECT address, k FROM c WHERE k > 0.01 * (SELECT sum(k) FROM c)""")
     assert got == dict(rows)
     assert len(got) >= 1
+
+
+def test_candidates_need_memory_for_few_values():
+    def batches():
+        for k in range(60):
+            rare = [f"rare {k} {i}" for i in range(4_000)]
+            yield pa.RecordBatch.from_pydict({"value": rare + ["early"] * (900 if k < 30 else 0) + ["late"] * (900 if k >= 30 else 0) + ["even"] * 450})
+
+    tracemalloc.start()
+    found = [v for batch in _local_candidates(0.05)(batches()) for v in batch.column(0).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {"early", "late", "even"} <= set(found) and len(found) <= 20
+    assert peak < 5_000_000
