@@ -201,8 +201,9 @@ def drop_recurring_lines(df: DataFrame, identifier: str = "doc_id", text: str =
     # Merged by hint, so that small and large collections run by the same plan.
     joined = rows.join(stored(marks, "recurring-lines").hint("merge"), _document(identifier, text) == F.col("__document"), "left")
     marked = F.col("__found").isNotNull()
-    joined = joined.withColumn("__clean", clean(F.when(marked, F.col(text)), F.xxhash64(F.col(identifier).isNull(), identifier),
-                                                 "__found.template", "__found.many", "__found.first"))
+    # Spark would run a deterministic function a second time for a filter on its result.
+    joined = joined.withColumn("__clean", clean.asNondeterministic()(F.when(marked, F.col(text)), F.xxhash64(F.col(identifier).isNull(), identifier),
+                                                                      "__found.template", "__found.many", "__found.first"))
     return joined.select(*[F.when(F.col("__clean.n_dropped") > 0, F.col("__clean.text")).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`")
                            for c in rows.columns], "__clean.n_recurring", "__clean.n_dropped")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainscope.llm.texts import fold, map_texts, table
+from chainscope.llm.texts import fold, map_texts, slices, table
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -82,9 +82,9 @@ def fit_language_model(df: DataFrame, text: str = "text", lang: str = "lang", id
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
-            codes, begins, _ = _ngrams(batch.column(1))
-            for i, label in enumerate(batch.column(0).to_pylist()):
+        for part in (batch.slice(*run) for batch in batches for run in slices(batch.column(1))):
+            codes, begins, _ = _ngrams(part.column(1))
+            for i, label in enumerate(part.column(0).to_pylist()):
                 own = total.setdefault(label, np.zeros(FEATURES, np.int64))
                 for order in ORDERS:
                     own += np.bincount(_hashed(codes[begins[i]:begins[i + 1] + 1], order), minlength=FEATURES)

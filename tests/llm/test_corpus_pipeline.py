@@ -45,3 +45,10 @@ def test_one_text_of_each_group_stays_whatever_the_ids(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == [(0, text(1)), (0, text(2)), (0, text(3)), (5, text(4)), (5, text(5))]
+
+
+def test_each_text_is_cleaned_once(spark):
+    docs = spark.createDataFrame([(i, f"one line of text {i}", "en", "web", 18) for i in range(4)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    plan = corpus_pipeline.remove_recurring_lines(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
