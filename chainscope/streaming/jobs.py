@@ -176,10 +176,27 @@ def run_daily_features_stream(spark: SparkSession, transactions: str, vout: str,
 
 # ---------------------------------------------------------------- donor totals
 
-def _contributions(targets: DataFrame, inputs: DataFrame, spent: DataFrame) -> DataFrame:
+def _kept(rows: DataFrame) -> DataFrame:
+    """``rows``, computed and cached: the planner then knows how few they are, and
+    broadcasts them to the ledger's rows instead of shuffling those."""
+    rows = rows.persist()
+    rows.count()
+    return rows
+
+
+def _payments(targets: DataFrame) -> DataFrame:
+    """Per transaction that pays the target: how many of its outputs do."""
+    return targets.groupBy(F.col("hash").alias("pay_hash")).agg(F.count(F.lit(1)).alias("w"))
+
+
+def _funding(inputs: DataFrame, payments: DataFrame) -> DataFrame:
+    """The inputs of the paying transactions, each with its number of target outputs."""
+    return (inputs.join(payments, inputs["txid"] == payments["pay_hash"])
+            .select(inputs["tx_hash"], inputs["vout"], payments["w"]))
+
+
+def _contributions(funding: DataFrame, spent: DataFrame) -> DataFrame:
     """Per donor address: value and pairs over (target output, input, spent output) matches."""
-    weights = targets.groupBy(F.col("hash").alias("pay_hash")).agg(F.count(F.lit(1)).alias("w"))
-    funding = inputs.join(weights, inputs["txid"] == weights["pay_hash"])
     s = spent.select(F.col("hash").alias("s_hash"), F.col("n").alias("s_n"), "address", "value")
     matched = funding.join(s, (funding["tx_hash"] == s["s_hash"]) & (funding["vout"] == s["s_n"]))
     return (matched.where(F.col("address").isNotNull()).groupBy("address")
@@ -198,8 +215,9 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
     them over batches gives the full total in any arrival order.
 
     Stored rows are bucketed by the key each case looks them up by: outputs
-    by hash, target outputs by hash, inputs both by spending and by spent
-    transaction.  Each case reads only the buckets its batch keys touch.
+    by hash, inputs both by spending and by spent transaction.  Each case reads
+    only the buckets its keys touch.  The target outputs, few beside the ledger,
+    are read whole, and each case meets them before it looks for spent outputs.
     """
     arrivals = (_tagged(_stream(spark, vout, VOUT_SCHEMA, files_per_batch), "vout",
                         ["hash", "value", "n", "address"])
@@ -220,23 +238,16 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
         new_i = batch.where(F.col("table") == "vin").select("vin.*")
         new_t = new_v.where(contains_address("address", target)).select("hash")
 
-        def spent_for(found: DataFrame) -> DataFrame:
-            keys = found.select(F.col("tx_hash").alias("hash"))
-            return outputs.before(batch_id, new_v, keys=keys).unionByName(new_v)
-
-        # A new target output, with any input and any spent output.
-        i1 = inputs_by_payer.before(batch_id, new_i, keys=new_t.select("hash")).unionByName(new_i)
-        i1 = i1.join(new_t.select(F.col("hash").alias("txid")).distinct(), "txid", "left_semi").persist()
-        c1 = _contributions(new_t, i1, spent_for(i1))
-        # An earlier target output, with a new input and any spent output.
-        t2 = target_outputs.before(batch_id, new_t, keys=new_i.select("txid"))
-        c2 = _contributions(t2, new_i, spent_for(new_i))
+        new_payments = _kept(_payments(new_t))
+        old_payments = _kept(_payments(target_outputs.before(batch_id, new_t)))
+        # A new target output with any input, or an earlier one with a new input; any spent output.
+        inputs = inputs_by_payer.before(batch_id, new_i, keys=new_payments.select("pay_hash")).unionByName(new_i)
+        funding = _kept(_funding(inputs, new_payments).unionByName(_funding(new_i, old_payments)))
+        spent = outputs.before(batch_id, new_v, keys=funding.select("tx_hash")).unionByName(new_v)
         # Earlier target outputs and inputs, with a newly arrived spent output.
-        i3 = inputs_by_spent.before(batch_id, new_i, keys=new_v.select("hash"))
-        i3 = i3.join(new_v.select(F.col("hash").alias("tx_hash")).distinct(), "tx_hash", "left_semi").persist()
-        t3 = target_outputs.before(batch_id, new_t, keys=i3.select("txid"))
-        c3 = _contributions(t3, i3, new_v)
-        change = reduce(DataFrame.unionByName, [c1, c2, c3]).groupBy("address").agg(
+        old_inputs = inputs_by_spent.before(batch_id, new_i, keys=new_v.select("hash"))
+        old_funding = _kept(_funding(old_inputs, old_payments))
+        change = _contributions(funding, spent).unionByName(_contributions(old_funding, new_v)).groupBy("address").agg(
             F.sum("btc").alias("btc"), F.sum("pairs").alias("pairs")).persist()
         for store, rows in ((outputs, new_v), (target_outputs, new_t), (inputs_by_payer, new_i),
                             (inputs_by_spent, new_i), (deltas, change)):
@@ -248,7 +259,7 @@ def run_donations_stream(spark: SparkSession, vout: str, vin: str, target: str,
                       .join(changed, "address", "left_semi").groupBy("address")
                       .agg(F.coalesce(F.sum("btc"), F.lit(0)).cast("decimal(30,8)").alias("total_btc")))
             out.merge(totals, changed, f"batch-{batch_id}")
-        for df in (i1, i3, change, batch):
+        for df in (new_payments, old_payments, funding, old_funding, change, batch):
             df.unpersist()
 
     _run(arrivals, apply, f"{root}/_checkpoint")

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainscope.sources import attempts
 from chainscope.streaming import jobs
@@ -42,6 +43,35 @@ def test_donations_any_arrival_order(spark, tmp_path):
     assert got == {"{A}": d("100.00000000")}
 
 
+@pytest.fixture()
+def settings(spark):
+    """Sets Spark settings for one test."""
+    before = {}
+
+    def change(**values):
+        for name, value in values.items():
+            key = f"spark.sql.{name.replace('__', '.')}"
+            before[key] = spark.conf.get(key)
+            spark.conf.set(key, value)
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_donations_leave_the_ledger_unshuffled(spark, settings, tmp_path):
+    settings(autoBroadcastJoinThreshold="20000")
+    ids = spark.range(50_000).withColumn("hash", F.sha2(F.col("id").cast("string"), 256))
+    ids.select("hash", F.lit(1).cast("decimal(20,8)").alias("value"), F.lit(0).alias("n"),
+               F.when(F.col("id") < 5, "{T}").otherwise("{A}").alias("address")).write.parquet(str(tmp_path / "vout"))
+    outputs = spark.read.parquet(str(tmp_path / "vout"))
+    inputs = outputs.select(F.col("hash").alias("txid"), F.col("hash").alias("tx_hash"), F.col("n").alias("vout"))
+    payments = jobs._kept(jobs._payments(outputs.where("address = '{T}'").select("hash")))
+    totals = jobs._contributions(jobs._kept(jobs._funding(inputs, payments)), outputs)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [tuple(r) for r in totals.collect()] == [("{T}", Decimal(5), 5)]
+
+
 def test_raw_lines_header_arriving_late(spark, tmp_path):
     src, root = str(tmp_path / "in"), str(tmp_path / "out")
     schema = jobs.LINES_SCHEMA
