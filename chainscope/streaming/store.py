@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from chainscope.sources import attempts
 
 DEFAULT_BUCKETS = 32
-WRITERS_PER_BUCKET = 4
 
 
 def bucket_of(cols: list[Column], buckets: int) -> Column:
@@ -44,10 +43,9 @@ class BatchStore:
         return bool(attempts.finished_attempts(self.spark, f"{self.root}/batch={batch_id}"))
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        # Clustering by bucket writes few files per bucket per batch; the salt
-        # (the source partition) spreads a hot bucket over several writers.
-        salt = F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_BUCKET))
-        rows = df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets)).repartition("bucket", salt)
+        # Clustering by bucket writes few files per bucket per batch; a bucket
+        # larger than the advisory partition size is spread over several writers.
+        rows = df.withColumn("bucket", bucket_of([F.col(k) for k in self.key], self.buckets)).hint("rebalance", "bucket")
         attempts.write_attempt(rows, f"{self.root}/batch={batch_id}", ("bucket",))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:

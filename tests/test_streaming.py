@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainscope.sources import attempts
 from chainscope.streaming import jobs
+from chainscope.streaming.store import BatchStore
 
 
 def _land(spark, rows, schema, folder):
@@ -72,6 +73,14 @@ def test_donations_leave_the_ledger_unshuffled(spark, settings, tmp_path):
     assert [tuple(r) for r in totals.collect()] == [("{T}", Decimal(5), 5)]
 
 
+def test_a_large_bucket_is_written_by_many_tasks(spark, settings, tmp_path):
+    settings(adaptive__advisoryPartitionSizeInBytes="20k")
+    store = BatchStore(spark, str(tmp_path / "rows"), ["key"], 1)
+    store.append(spark.range(0, 160_000, 1, 16).select(F.lit("k").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("text")), 0)
+    sizes = [r["count"] for r in store.rows().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 160_000 and max(sizes) <= 20_000
+
+
 def test_raw_lines_header_arriving_late(spark, tmp_path):
     src, root = str(tmp_path / "in"), str(tmp_path / "out")
     schema = jobs.LINES_SCHEMA
